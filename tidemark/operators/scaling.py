@@ -35,7 +35,8 @@ def minmax_scaled(value_col="value", vmin_col="vmin", vmax_col="vmax"):
 
 def minmax_inverse(value_col="value", vmin_col="vmin", vmax_col="vmax"):
     """Undo min-max scaling: ``x * (vmax - vmin) + vmin``."""
-    return F.col(value_col) * (F.col(vmax_col) - F.col(vmin_col)) + F.col(vmin_col)
+    x = F.col(value_col) if isinstance(value_col, str) else value_col
+    return x * (F.col(vmax_col) - F.col(vmin_col)) + F.col(vmin_col)
 
 
 def max_scaled(value_col="value", vmin_col="vmin", vmax_col="vmax"):
