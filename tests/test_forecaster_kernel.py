@@ -1,0 +1,86 @@
+"""The forecaster kernel's hand-written gradients against finite differences, and its invariants."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from tidemark.models.forecaster import (Adam, ForecasterConfig, backward, forward, graph, init_params,
+                                        macro_mse_loss, make_batch)
+
+CFG = ForecasterConfig(n_vars=5, n_patches=3, hidden=8, te_dim=4, node_dim=3, ff_dim=16, dropout=0.0)
+
+
+def _samples(rng, n):
+    out = []
+    for i in range(n):
+        k = int(rng.integers(0, 9)) if i else 0  # the first sample has no history at all
+        q = int(rng.integers(1, 6))
+        out.append(dict(h_n=rng.integers(0, CFG.n_vars, k), h_m=rng.integers(0, CFG.n_patches, k),
+                        h_t=rng.random(k) * 0.5, h_v=rng.random(k),
+                        q_n=rng.integers(0, CFG.n_vars, q), q_t=0.5 + rng.random(q) * 0.5, q_y=rng.random(q)))
+    return out
+
+
+def _loss(p, batch):
+    yhat, _ = forward(p, CFG, batch)
+    return macro_mse_loss(yhat, batch.q_y, batch.q_n, CFG.n_vars)[0]
+
+
+def test_gradients_match_finite_differences():
+    rng = np.random.default_rng(0)
+    p = init_params(CFG, seed=3)
+    batch = make_batch(_samples(rng, 4), CFG.n_vars, CFG.n_patches)
+    yhat, caches = forward(p, CFG, batch)
+    _, dy = macro_mse_loss(yhat, batch.q_y, batch.q_n, CFG.n_vars)
+    grads = backward(p, CFG, batch, caches, dy)
+    eps = 1e-6
+    for name, value in p.items():
+        flat = value.reshape(-1)
+        for idx in rng.choice(flat.size, size=min(4, flat.size), replace=False):
+            old = flat[idx]
+            flat[idx] = old + eps
+            up = _loss(p, batch)
+            flat[idx] = old - eps
+            down = _loss(p, batch)
+            flat[idx] = old
+            numeric = (up - down) / (2 * eps)
+            analytic = grads[name].reshape(-1)[idx]
+            assert abs(numeric - analytic) <= 1e-5 + 1e-4 * abs(numeric), (name, idx, numeric, analytic)
+
+
+def test_graph_rows_sum_to_one_and_samples_are_independent():
+    rng = np.random.default_rng(1)
+    p = init_params(CFG, seed=4)
+    samples = _samples(rng, 3)
+    adj = graph(p, CFG, make_batch(samples, CFG.n_vars, CFG.n_patches))
+    assert np.allclose(adj.sum(axis=-1), 1.0) and (adj >= 0).all()
+    alone, _ = forward(p, CFG, make_batch(samples[1:2], CFG.n_vars, CFG.n_patches))
+    together, _ = forward(p, CFG, make_batch(samples, CFG.n_vars, CFG.n_patches))
+    n0 = len(samples[0]["q_n"])
+    assert np.allclose(alone, together[n0:n0 + len(alone)])
+
+
+def test_adam_reduces_loss_on_a_fixed_batch():
+    rng = np.random.default_rng(2)
+    p = init_params(CFG, seed=5)
+    batch = make_batch(_samples(rng, 6), CFG.n_vars, CFG.n_patches)
+    opt, state = Adam(lr=1e-2), {}
+    first = _loss(p, batch)
+    for _ in range(60):
+        yhat, caches = forward(p, CFG, batch)
+        _, dy = macro_mse_loss(yhat, batch.q_y, batch.q_n, CFG.n_vars)
+        opt.step(p, backward(p, CFG, batch, caches, dy), state)
+    assert _loss(p, batch) < 0.5 * first
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_dropout_only_in_training(seed):
+    rng = np.random.default_rng(seed)
+    p = init_params(ForecasterConfig(n_vars=5, n_patches=3, hidden=8, te_dim=4, node_dim=3, ff_dim=16), seed=1)
+    cfg = ForecasterConfig(n_vars=5, n_patches=3, hidden=8, te_dim=4, node_dim=3, ff_dim=16)
+    batch = make_batch(_samples(rng, 2), 5, 3)
+    a, _ = forward(p, cfg, batch)
+    b, _ = forward(p, cfg, batch)
+    c, _ = forward(p, cfg, batch, np.random.default_rng(9))
+    assert np.array_equal(a, b) and not np.array_equal(a, c)
