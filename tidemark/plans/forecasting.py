@@ -1,0 +1,405 @@
+"""Training, evaluation and inference jobs of the patch-and-variable-graph forecaster.
+
+Samples come from the record-file preset (24 h history in three 8-hour patches, min-max scaled
+values, times divided by the fitted maximum). Each record is packed into one row of ragged
+arrays, so a Python worker receives whole samples through Arrow batches.
+
+Training is data-parallel: training records are hashed into shards of bounded size; every epoch
+each shard runs Adam over its own records (``applyInPandas``, one group per shard) starting
+from the broadcast weights, and the driver averages the returned weights and optimiser moments
+by sample count (federated averaging; with one shard this is plain sequential Adam). Only
+parameter-sized results reach the driver. Validation macro MSE is aggregated by Spark from
+per-variable sums. Weights, optimiser state and per-epoch history are written every epoch, so a
+stopped run resumes from its last completed epoch; the best epoch's weights are kept.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+import time
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.hashing import seeded_hash, three_way_split
+from tidemark.functions.vocab import RECORD_VARIABLES_SORTED
+from tidemark.models import store
+from tidemark.models.forecaster import (Adam, ForecasterConfig, backward, encode, forward, graph, init_params,
+                                        macro_mse_loss, make_batch)
+from tidemark.operators import metrics
+from tidemark.plans import records
+from tidemark.session import input_path, path_has_success, table_path, write_table
+
+VARIABLES = RECORD_VARIABLES_SORTED
+N_VARS = len(VARIABLES)
+QUERY_GRID_HOURS = [24.0 + 24.0 * i / 9 for i in range(10)]
+
+
+@dataclass(frozen=True)
+class TrainSettings:
+    hidden: int = 64
+    te_dim: int = 10
+    node_dim: int = 10
+    ff_dim: int = 2048
+    dropout: float = 0.1
+    lr: float = 1e-3
+    weight_decay: float = 0.0
+    batch_size: int = 32
+    max_epochs: int = 1000
+    patience: int = 10
+    seed: int = 1
+    shard_size: int = 512
+    dtype: str = "float32"
+
+    def config(self) -> ForecasterConfig:
+        n_patches = records_patches()
+        return ForecasterConfig(n_vars=N_VARS, n_patches=n_patches, hidden=self.hidden, te_dim=self.te_dim,
+                                node_dim=self.node_dim, ff_dim=self.ff_dim, dropout=self.dropout)
+
+
+def records_patches() -> int:
+    return int(math.ceil((records.HISTORY_HOURS - records.PATCH_HOURS) / records.STRIDE_HOURS)) + 1
+
+
+# ---------------------------------------------------------------------------------------------
+# Packing
+
+PACKED_SCHEMA_COLUMNS = ["record_id", "split", "h_n", "h_m", "h_t", "h_v", "q_n", "q_t", "q_y"]
+
+
+def pack_samples(samples: DataFrame) -> DataFrame:
+    """One row per record: history (variable index, patch, time, value) and target arrays, time-ordered."""
+    index = F.create_map(*[x for i, v in enumerate(VARIABLES) for x in (F.lit(v), F.lit(i))])
+    s = samples.withColumn("_n", F.element_at(index, F.col("variable")))
+    hist = F.when(F.col("role") == "history", F.struct(
+        F.col("t_scaled").alias("t"), F.col("_n").alias("n"), F.col("patch_ids")[0].alias("m"),
+        F.col("value_scaled").alias("v")))
+    tgt = F.when(F.col("role") == "target", F.struct(
+        F.col("t_scaled").alias("t"), F.col("_n").alias("n"), F.col("value_scaled").alias("v")))
+    packed = s.groupBy("record_id", "split").agg(F.array_sort(F.collect_list(hist)).alias("h"),
+                                                 F.array_sort(F.collect_list(tgt)).alias("q"))
+    return packed.select(
+        "record_id", "split",
+        F.transform("h", lambda x: x["n"]).alias("h_n"), F.transform("h", lambda x: x["m"]).alias("h_m"),
+        F.transform("h", lambda x: x["t"]).alias("h_t"), F.transform("h", lambda x: x["v"]).alias("h_v"),
+        F.transform("q", lambda x: x["n"]).alias("q_n"), F.transform("q", lambda x: x["t"]).alias("q_t"),
+        F.transform("q", lambda x: x["v"]).alias("q_y"))
+
+
+def packed_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Packed samples of the record-file preset, stored once per input."""
+    src = input_path(base_dir, records.TABLE)
+    path = table_path(spark, "forecaster_packed", src, records.HISTORY_HOURS, records.PATCH_HOURS)
+    if path_has_success(spark, path):
+        return spark.read.parquet(path)
+    return write_table(pack_samples(records.physionet_samples(spark, base_dir)), path)
+
+
+def _to_samples(pdf: pd.DataFrame, with_targets: bool = True) -> list[dict]:
+    out = []
+    for row in pdf.itertuples(index=False):
+        s = dict(h_n=row.h_n, h_m=row.h_m, h_t=row.h_t, h_v=row.h_v, q_n=row.q_n, q_t=row.q_t)
+        if with_targets:
+            s["q_y"] = row.q_y
+        out.append(s)
+    return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Task-side functions
+
+def _train_shard(pdf: pd.DataFrame, bc_state, cfg: ForecasterConfig, hp: TrainSettings, epoch: int) -> pd.DataFrame:
+    state = bc_state.value
+    params = {k: v.copy() for k, v in state["params"].items()}
+    opt_state = {k: v.copy() for k, v in state["adam"].items()}
+    pdf = pdf.sort_values("record_id", kind="stable").reset_index(drop=True)
+    shard = int(pdf["shard"].iloc[0])
+    rng = np.random.default_rng([hp.seed, epoch, shard])
+    order = rng.permutation(len(pdf))
+    opt = Adam(lr=hp.lr, weight_decay=hp.weight_decay)
+    samples = _to_samples(pdf)
+    losses = []
+    for start in range(0, len(order), hp.batch_size):
+        batch = make_batch([samples[i] for i in order[start:start + hp.batch_size]], cfg.n_vars, cfg.n_patches,
+                           dtype=np.dtype(hp.dtype))
+        if batch.q_n.size == 0:
+            continue
+        yhat, caches = forward(params, cfg, batch, rng)
+        loss, dy = macro_mse_loss(yhat, batch.q_y, batch.q_n, cfg.n_vars)
+        opt.step(params, backward(params, cfg, batch, caches, dy), opt_state)
+        losses.append(loss)
+    blob = pickle.dumps({"params": params, "adam": opt_state}, protocol=pickle.HIGHEST_PROTOCOL)
+    return pd.DataFrame({"shard": [shard], "n": [len(pdf)], "loss_sum": [float(np.sum(losses))],
+                         "n_batches": [len(losses)], "blob": [blob]})
+
+
+def _shard_trainer(bc_state, cfg: ForecasterConfig, hp: TrainSettings, epoch: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _train_shard(pdf, bc_state, cfg, hp, epoch)
+    return run
+
+
+def _error_rows(bc_params, cfg: ForecasterConfig, batch_size: int = 64):
+    """mapInPandas function: per (split, variable) error sums of the model on the targets."""
+    def run(batches):
+        params = bc_params.value
+        for pdf in batches:
+            for split, part in pdf.groupby("split"):
+                sums = np.zeros((cfg.n_vars, 6))
+                samples = _to_samples(part)
+                for start in range(0, len(samples), batch_size):
+                    batch = make_batch(samples[start:start + batch_size], cfg.n_vars, cfg.n_patches,
+                                       dtype=params["t_bias"].dtype)
+                    if batch.q_n.size == 0:
+                        continue
+                    yhat, _ = forward(params, cfg, batch)
+                    err = yhat - batch.q_y
+                    nz = batch.q_y != 0
+                    ape = np.where(nz, np.abs(err) / np.where(nz, batch.q_y, 1.0), 0.0)
+                    for col, vals in enumerate((np.ones_like(err), err * err, np.abs(err), nz.astype(float),
+                                                ape, np.abs(ape))):
+                        sums[:, col] += np.bincount(batch.q_n, weights=vals, minlength=cfg.n_vars)
+                keep = sums[:, 0] > 0
+                yield pd.DataFrame({"split": split, "variable": np.flatnonzero(keep).astype(np.int32),
+                                    "n": sums[keep, 0].astype(np.int64), "sum_sq": sums[keep, 1],
+                                    "sum_abs": sums[keep, 2], "n_nonzero": sums[keep, 3].astype(np.int64),
+                                    "sum_ape": sums[keep, 4], "sum_ape_abs": sums[keep, 5]})
+    return run
+
+
+ERROR_SCHEMA = ("split string, variable int, n long, sum_sq double, sum_abs double, n_nonzero long, "
+                "sum_ape double, sum_ape_abs double")
+
+
+def macro_by_split(spark: SparkSession, packed: DataFrame, params: dict, cfg: ForecasterConfig) -> DataFrame:
+    """Macro MSE/RMSE/MAE/MAPE per split of the model on the packed targets (Spark aggregates)."""
+    bc = spark.sparkContext.broadcast(params)
+    sums = packed.mapInPandas(_error_rows(bc, cfg), ERROR_SCHEMA)
+    sums = sums.groupBy("split", "variable").agg(*[F.sum(c).alias(c) for c in
+                                                   ("n", "sum_sq", "sum_abs", "n_nonzero", "sum_ape", "sum_ape_abs")])
+    return metrics.macro_errors(sums, ["split"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Training driver
+
+def _model_paths(spark: SparkSession, base_dir: str, hp: TrainSettings) -> dict[str, str]:
+    src = input_path(base_dir, records.TABLE)
+    root = table_path(spark, "forecaster_model", src, records.HISTORY_HOURS, records.PATCH_HOURS,
+                      sorted(asdict(hp).items()))
+    return {k: f"{root}/{k}" for k in ("weights", "config", "ranges", "history", "state", "state_arrays",
+                                       "best_arrays", "report")}
+
+
+def train(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSettings()) -> dict:
+    """Train (or resume, or reuse) the forecaster; returns the model's config record."""
+    paths = _model_paths(spark, base_dir, hp)
+    done = store.read_record(spark, paths["config"])
+    if done is not None:
+        return done
+    cfg = hp.config()
+    packed = packed_samples(spark, base_dir)
+    src = input_path(base_dir, records.TABLE)
+    ranges = spark.read.parquet(table_path(spark, "record_ranges", src))
+    time_max = float(ranges.agg(F.max("time_max")).collect()[0][0])
+    n_train = packed.filter(F.col("split") == "train").count()
+    n_shards = max(1, math.ceil(n_train / hp.shard_size))
+    train_df = (packed.filter(F.col("split") == "train")
+                .withColumn("shard", F.pmod(seeded_hash("record_id", hp.seed), F.lit(n_shards)).cast("int"))
+                .repartition(n_shards, "shard").persist(StorageLevel.MEMORY_AND_DISK))
+    val_df = packed.filter(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
+
+    state = store.read_record(spark, paths["state"])
+    if state is None:
+        params, adam_state = init_params(cfg, hp.seed, np.dtype(hp.dtype)), {}
+        state = {"epoch": -1, "best_epoch": -1, "best_val_mse": None, "history": []}
+        best = params
+    else:
+        arrays = store.read_arrays(spark, paths["state_arrays"])
+        params = {k[2:]: v for k, v in arrays.items() if k.startswith("p:")}
+        adam_state = {k[2:]: v for k, v in arrays.items() if k.startswith("a:")}
+        best = store.read_arrays(spark, paths["best_arrays"])
+
+    schema = "shard int, n long, loss_sum double, n_batches long, blob binary"
+    for epoch in range(state["epoch"] + 1, hp.max_epochs):
+        started = time.time()
+        bc = spark.sparkContext.broadcast({"params": params, "adam": adam_state})
+        results = (train_df.groupBy("shard")
+                   .applyInPandas(_shard_trainer(bc, cfg, hp, epoch), schema).collect())
+        bc.unpersist()
+        shards = [(r["n"], pickle.loads(r["blob"])) for r in results]
+        params = store.average([(n, s["params"]) for n, s in shards])
+        adam_state = store.average([(n, s["adam"]) for n, s in shards]) if shards[0][1]["adam"] else {}
+        train_loss = sum(r["loss_sum"] for r in results) / max(1, sum(r["n_batches"] for r in results))
+        trained_at = time.time()
+        val = macro_by_split(spark, val_df, params, cfg).collect()
+        validated_at = time.time()
+        val_mse = float(val[0]["mse"]) if val else float("nan")
+        improved = state["best_val_mse"] is None or val_mse < state["best_val_mse"]
+        if improved:
+            state["best_val_mse"], state["best_epoch"], best = val_mse, epoch, params
+            store.write_arrays(spark, best, paths["best_arrays"])
+        state["epoch"] = epoch
+        store.write_arrays(spark, {**{"p:" + k: v for k, v in params.items()},
+                                   **{"a:" + k: v for k, v in adam_state.items()}}, paths["state_arrays"])
+        state["history"].append({"epoch": epoch, "train_loss": train_loss, "val_mse": val_mse,
+                                 "epoch_seconds": time.time() - started, "train_seconds": trained_at - started,
+                                 "val_seconds": validated_at - trained_at})
+        store.write_record(spark, state, paths["state"])
+        if epoch - state["best_epoch"] >= hp.patience:
+            break
+    train_df.unpersist()
+    val_df.unpersist()
+
+    store.write_arrays(spark, best, paths["weights"])
+    write_table(ranges, paths["ranges"])
+    run_id = paths["weights"].split("/")[-2]
+    history = pd.DataFrame(state["history"]).assign(run_id=run_id)
+    spark.createDataFrame(history[["run_id", "epoch", "train_loss", "val_mse", "epoch_seconds", "train_seconds",
+                                   "val_seconds"]]) \
+        .write.mode("overwrite").parquet(paths["history"])
+    config = {"settings": asdict(hp), "n_vars": cfg.n_vars, "n_patches": cfg.n_patches, "variables": VARIABLES,
+              "time_max": time_max, "best_epoch": state["best_epoch"], "best_val_mse": state["best_val_mse"],
+              "epochs_run": state["epoch"] + 1, "n_shards": n_shards, "run_id": run_id}
+    store.write_record(spark, config, paths["config"])
+    return config
+
+
+def load_model(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSettings()):
+    """Read the saved model (training it first when no finished model exists)."""
+    config = train(spark, base_dir, hp)
+    paths = _model_paths(spark, base_dir, hp)
+    params = store.read_arrays(spark, paths["weights"])
+    s = config["settings"]
+    cfg = ForecasterConfig(n_vars=config["n_vars"], n_patches=config["n_patches"], hidden=s["hidden"],
+                           te_dim=s["te_dim"], node_dim=s["node_dim"], ff_dim=s["ff_dim"], dropout=s["dropout"])
+    return params, cfg, config
+
+
+# ---------------------------------------------------------------------------------------------
+# Jobs
+
+def _split_report(spark: SparkSession, base_dir: str, params, cfg) -> DataFrame:
+    packed = packed_samples(spark, base_dir).filter(F.col("split").isin("val", "test"))
+    return macro_by_split(spark, packed, params, cfg)
+
+
+def train_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train with early stopping on validation macro MSE; report the saved model on val and test."""
+    params, cfg, config = load_model(spark, base_dir)
+    report = _split_report(spark, base_dir, params, cfg)
+    return report.select("split", F.col("n_rows").cast("long").alias("n_targets"), "mse", "mae",
+                         F.lit(int(config["best_epoch"])).alias("best_epoch"))
+
+
+def evaluate_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved model's macro MSE, RMSE, MAE and MAPE on the validation and test records."""
+    params, cfg, _ = load_model(spark, base_dir)
+    report = _split_report(spark, base_dir, params, cfg)
+    return report.select("split", F.col("n_rows").cast("long").alias("n_targets"), "mse", "rmse", "mae", "mape")
+
+
+def test_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every test record of the record files (any line), with its packed history when it has one."""
+    ids = (records.lines(spark, base_dir).select("record_id").distinct()
+           .withColumn("split", three_way_split("record_id")).filter(F.col("split") == "test"))
+    packed = packed_samples(spark, base_dir).drop("split")
+    empty_i = F.array().cast("array<int>")
+    empty_d = F.array().cast("array<double>")
+    return (ids.join(packed, "record_id", "left")
+            .select("record_id", "split",
+                    *[F.coalesce(F.col(c), empty_i).alias(c) for c in ("h_n", "h_m", "q_n")],
+                    *[F.coalesce(F.col(c), empty_d).alias(c) for c in ("h_t", "h_v", "q_t", "q_y")]))
+
+
+def _grid_predictions(bc_params, cfg: ForecasterConfig, grid_scaled: list[float], grid_hours: list[float],
+                      batch_size: int = 32):
+    def run(batches):
+        params = bc_params.value
+        grid = np.asarray(grid_scaled)
+        for pdf in batches:
+            samples = _to_samples(pdf, with_targets=False)
+            ids = pdf["record_id"].tolist()
+            for start in range(0, len(samples), batch_size):
+                chunk = samples[start:start + batch_size]
+                for s in chunk:
+                    s["q_n"] = np.repeat(np.arange(cfg.n_vars), grid.size)
+                    s["q_t"] = np.tile(grid, cfg.n_vars)
+                batch = make_batch(chunk, cfg.n_vars, cfg.n_patches, with_targets=False, dtype=params["t_bias"].dtype)
+                yhat, _ = forward(params, cfg, batch)
+                per = cfg.n_vars * grid.size
+                yield pd.DataFrame({
+                    "record_id": np.repeat(ids[start:start + len(chunk)], per),
+                    "variable": np.tile(np.repeat(np.asarray(VARIABLES), grid.size), len(chunk)),
+                    "t": np.tile(np.asarray(grid_hours), cfg.n_vars * len(chunk)),
+                    "yhat": yhat})
+    return run
+
+
+def forecast_at_query_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every variable of each test record at 10 evenly spaced hours from 24 to 48 (scaled units)."""
+    params, cfg, config = load_model(spark, base_dir)
+    grid_scaled = [h / config["time_max"] for h in QUERY_GRID_HOURS]
+    bc = spark.sparkContext.broadcast(params)
+    return test_records(spark, base_dir).mapInPandas(
+        _grid_predictions(bc, cfg, grid_scaled, QUERY_GRID_HOURS),
+        "record_id string, variable string, t double, yhat double")
+
+
+def _graph_rows(bc_params, cfg: ForecasterConfig, batch_size: int = 16):
+    def run(batches):
+        params = bc_params.value
+        names = np.asarray(VARIABLES)
+        n, m = cfg.n_vars, cfg.n_patches
+        for pdf in batches:
+            samples = _to_samples(pdf, with_targets=False)
+            ids = np.asarray(pdf["record_id"].tolist())
+            for start in range(0, len(samples), batch_size):
+                chunk = samples[start:start + batch_size]
+                adj = graph(params, cfg, make_batch(chunk, n, m, with_targets=False, dtype=params["t_bias"].dtype))
+                b = len(chunk)
+                yield pd.DataFrame({
+                    "record_id": np.repeat(ids[start:start + b], m * n * n),
+                    "patch_id": np.tile(np.repeat(np.arange(m, dtype=np.int32), n * n), b),
+                    "src": np.tile(np.repeat(names, n), b * m),
+                    "dst": np.tile(names, b * m * n),
+                    "weight": adj.reshape(-1)})
+    return run
+
+
+def variable_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned weighted graph between variables per test record and patch (outgoing weights sum to 1)."""
+    params, cfg, _ = load_model(spark, base_dir)
+    bc = spark.sparkContext.broadcast(params)
+    return test_records(spark, base_dir).mapInPandas(
+        _graph_rows(bc, cfg), "record_id string, patch_id int, src string, dst string, weight double")
+
+
+def _embedding_rows(bc_params, cfg: ForecasterConfig, batch_size: int = 32):
+    def run(batches):
+        params = bc_params.value
+        for pdf in batches:
+            samples = _to_samples(pdf, with_targets=False)
+            ids = np.asarray(pdf["record_id"].tolist())
+            for start in range(0, len(samples), batch_size):
+                chunk = samples[start:start + batch_size]
+                enc, _ = encode(params, cfg, make_batch(chunk, cfg.n_vars, cfg.n_patches, with_targets=False,
+                                                        dtype=params["t_bias"].dtype))
+                b = len(chunk)
+                yield pd.DataFrame({"record_id": np.repeat(ids[start:start + b], cfg.n_vars),
+                                    "variable": np.tile(np.asarray(VARIABLES), b),
+                                    "embedding": list(enc.reshape(b * cfg.n_vars, -1))})
+    return run
+
+
+def embed_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One learned vector per test record and variable: the model's encoding of its history."""
+    params, cfg, _ = load_model(spark, base_dir)
+    bc = spark.sparkContext.broadcast(params)
+    return test_records(spark, base_dir).mapInPandas(
+        _embedding_rows(bc, cfg), "record_id string, variable string, embedding array<double>")

@@ -103,3 +103,18 @@ def input_path(base_dir: str, table: str) -> str:
 def read_input(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read a named Parquet input table below ``base_dir``."""
     return spark.read.parquet(input_path(base_dir, table))
+
+
+def ship_package(spark: SparkSession, workdir: str) -> str:
+    """Zip this package into ``workdir`` and add it to the session's Python path on every executor.
+
+    Clusters usually ship the package at submit time (``--py-files``); this does the same for a
+    session started from a plain Python process.
+    """
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(workdir, "tidemark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    return archive
