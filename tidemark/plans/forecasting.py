@@ -72,25 +72,39 @@ def records_patches() -> int:
 PACKED_SCHEMA_COLUMNS = ["record_id", "split", "h_n", "h_m", "h_t", "h_v", "q_n", "q_t", "q_y"]
 
 
-def pack_samples(samples: DataFrame) -> DataFrame:
-    """One row per record: history (variable index, patch, time, value) and target arrays, time-ordered."""
-    index = F.create_map(*[x for i, v in enumerate(VARIABLES) for x in (F.lit(v), F.lit(i))])
-    s = samples.withColumn("_n", F.element_at(index, F.col("variable")))
+def pack_long(rows: DataFrame, id_col: str = "record_id") -> DataFrame:
+    """Pack long sample rows into one row per sample of time-ordered ragged arrays.
+
+    ``rows`` has ``id_col, split, role, n`` (variable index), ``m`` (patch, history only),
+    ``t_scaled`` and ``value_scaled``. Per sample the lists are bounded by its distinct cells.
+    """
     hist = F.when(F.col("role") == "history", F.struct(
-        F.col("t_scaled").alias("t"), F.col("_n").alias("n"), F.col("patch_ids")[0].alias("m"),
+        F.col("t_scaled").alias("t"), F.col("n").alias("n"), F.col("m").alias("m"),
         F.col("value_scaled").alias("v")))
     tgt = F.when(F.col("role") == "target", F.struct(
-        F.col("t_scaled").alias("t"), F.col("_n").alias("n"), F.col("value_scaled").alias("v")))
-    packed = s.groupBy("record_id", "split").agg(F.array_sort(F.collect_list(hist)).alias("h"),
-                                                 F.array_sort(F.collect_list(tgt)).alias("q"))
+        F.col("t_scaled").alias("t"), F.col("n").alias("n"), F.col("value_scaled").alias("v")))
+    packed = rows.groupBy(id_col, "split").agg(F.array_sort(F.collect_list(hist)).alias("h"),
+                                               F.array_sort(F.collect_list(tgt)).alias("q"))
     return packed.select(
-        "record_id", "split",
+        id_col, "split",
         F.transform("h", lambda x: x["n"]).alias("h_n"), F.transform("h", lambda x: x["m"]).alias("h_m"),
         F.transform("h", lambda x: x["t"]).alias("h_t"), F.transform("h", lambda x: x["v"]).alias("h_v"),
         F.transform("q", lambda x: x["n"]).alias("q_n"), F.transform("q", lambda x: x["t"]).alias("q_t"),
         F.transform("q", lambda x: x["v"]).alias("q_y"))
 
 
+def variable_index(names: list[str], col: str = "variable"):
+    """0-based index of a variable name in ``names``."""
+    return F.element_at(F.create_map(*[x for i, v in enumerate(names) for x in (F.lit(v), F.lit(i))]), F.col(col))
+
+
+def pack_samples(samples: DataFrame) -> DataFrame:
+    """One row per record: history (variable index, patch, time, value) and target arrays, time-ordered."""
+    rows = samples.select("record_id", "split", "role", variable_index(VARIABLES).alias("n"),
+                          F.col("patch_ids")[0].alias("m"), "t_scaled", "value_scaled")
+    return pack_long(rows)
+
+
 def packed_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Packed samples of the record-file preset, stored once per input."""
     src = input_path(base_dir, records.TABLE)
@@ -196,20 +210,17 @@ def _model_paths(spark: SparkSession, base_dir: str, hp: TrainSettings) -> dict[
                                        "best_arrays", "report")}
 
 
-def train(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSettings()) -> dict:
-    """Train (or resume, or reuse) the forecaster; returns the model's config record."""
-    paths = _model_paths(spark, base_dir, hp)
-    done = store.read_record(spark, paths["config"])
-    if done is not None:
-        return done
-    cfg = hp.config()
-    packed = packed_samples(spark, base_dir)
-    src = input_path(base_dir, records.TABLE)
-    ranges = spark.read.parquet(table_path(spark, "record_ranges", src))
-    time_max = float(ranges.agg(F.max("time_max")).collect()[0][0])
+def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp: TrainSettings,
+               paths: dict[str, str], id_col: str = "record_id") -> dict:
+    """Shard-averaged Adam with early stopping on validation macro MSE over packed samples.
+
+    ``packed`` has one row per sample with ``split`` and the ragged arrays of ``pack_samples``.
+    Writes the best weights, per-epoch history and resumable state under ``paths``; returns the
+    training summary.
+    """
     n_train = packed.filter(F.col("split") == "train").count()
     n_shards = max(1, math.ceil(n_train / hp.shard_size))
-    train_df = (packed.filter(F.col("split") == "train")
+    train_df = (packed.filter(F.col("split") == "train").withColumnRenamed(id_col, "record_id")
                 .withColumn("shard", F.pmod(seeded_hash("record_id", hp.seed), F.lit(n_shards)).cast("int"))
                 .repartition(n_shards, "shard").persist(StorageLevel.MEMORY_AND_DISK))
     val_df = packed.filter(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
@@ -221,8 +232,8 @@ def train(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSettings(
         best = params
     else:
         arrays = store.read_arrays(spark, paths["state_arrays"])
-        params = {k[2:]: v for k, v in arrays.items() if k.startswith("p:")}
-        adam_state = {k[2:]: v for k, v in arrays.items() if k.startswith("a:")}
+        params = {k[2:]: v.astype(hp.dtype) for k, v in arrays.items() if k.startswith("p:")}
+        adam_state = {k[2:]: v.astype(hp.dtype) for k, v in arrays.items() if k.startswith("a:")}
         best = store.read_arrays(spark, paths["best_arrays"])
 
     schema = "shard int, n long, loss_sum double, n_batches long, blob binary"
@@ -257,15 +268,29 @@ def train(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSettings(
     val_df.unpersist()
 
     store.write_arrays(spark, best, paths["weights"])
-    write_table(ranges, paths["ranges"])
     run_id = paths["weights"].split("/")[-2]
     history = pd.DataFrame(state["history"]).assign(run_id=run_id)
     spark.createDataFrame(history[["run_id", "epoch", "train_loss", "val_mse", "epoch_seconds", "train_seconds",
                                    "val_seconds"]]) \
         .write.mode("overwrite").parquet(paths["history"])
-    config = {"settings": asdict(hp), "n_vars": cfg.n_vars, "n_patches": cfg.n_patches, "variables": VARIABLES,
-              "time_max": time_max, "best_epoch": state["best_epoch"], "best_val_mse": state["best_val_mse"],
-              "epochs_run": state["epoch"] + 1, "n_shards": n_shards, "run_id": run_id}
+    return {"settings": asdict(hp), "n_vars": cfg.n_vars, "n_patches": cfg.n_patches,
+            "best_epoch": state["best_epoch"], "best_val_mse": state["best_val_mse"],
+            "epochs_run": state["epoch"] + 1, "n_shards": n_shards, "run_id": run_id}
+
+
+def train(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSettings()) -> dict:
+    """Train (or resume, or reuse) the record-file forecaster; returns the model's config record."""
+    paths = _model_paths(spark, base_dir, hp)
+    done = store.read_record(spark, paths["config"])
+    if done is not None:
+        return done
+    packed = packed_samples(spark, base_dir)
+    src = input_path(base_dir, records.TABLE)
+    ranges = spark.read.parquet(table_path(spark, "record_ranges", src))
+    time_max = float(ranges.agg(F.max("time_max")).collect()[0][0])
+    summary = fit_packed(spark, packed, hp.config(), hp, paths)
+    write_table(ranges, paths["ranges"])
+    config = {**summary, "variables": VARIABLES, "time_max": time_max}
     store.write_record(spark, config, paths["config"])
     return config
 
@@ -274,6 +299,11 @@ def load_model(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSett
     """Read the saved model (training it first when no finished model exists)."""
     config = train(spark, base_dir, hp)
     paths = _model_paths(spark, base_dir, hp)
+    return model_from(spark, paths, config)
+
+
+def model_from(spark: SparkSession, paths: dict[str, str], config: dict):
+    """Weights, kernel config and training record of a saved model."""
     params = store.read_arrays(spark, paths["weights"])
     s = config["settings"]
     cfg = ForecasterConfig(n_vars=config["n_vars"], n_patches=config["n_patches"], hidden=s["hidden"],
