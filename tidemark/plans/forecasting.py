@@ -101,7 +101,7 @@ def variable_index(names: list[str], col: str = "variable"):
 def pack_samples(samples: DataFrame) -> DataFrame:
     """One row per record: history (variable index, patch, time, value) and target arrays, time-ordered."""
     rows = samples.select("record_id", "split", "role", variable_index(VARIABLES).alias("n"),
-                          F.col("patch_ids")[0].alias("m"), "t_scaled", "value_scaled")
+                          F.get(F.col("patch_ids"), 0).alias("m"), "t_scaled", "value_scaled")
     return pack_long(rows)
 
 

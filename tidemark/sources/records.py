@@ -27,7 +27,7 @@ def read_record_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     reads it; the id is the file stem and the set is the parent folder. The header is line 0 and
     is dropped, so ``line_no`` counts data lines from 1 in file order.
     """
-    raw = (spark.read.option("wholetext", "true").text(paths)
+    raw = (spark.read.text(paths, wholetext=True)
            .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path")))
     stem = F.regexp_extract("path", r"([^/]+)\.[^./]*$", 1)
     folder = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)
