@@ -57,3 +57,21 @@ def test_chart_csv_requires_id_column(spark):
     assert df.columns == ["icustayid", "hr"] and df.count() == 2
     with pytest.raises(ValueError):
         read_chart_csv(spark, f"{root}/bad.csv")
+
+
+def test_wide_export_csv_pairs_and_ingest(spark):
+    from tidemark.functions.timeparse import duration_to_hours
+    from tidemark.sources.wide import merged_observations, read_wide_csv, value_mask_pairs
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up admission export: unsorted rows, a repeated time, a real 0 with mask 1, a mask of 2
+    _write(f"{root}/adm.csv", ",HADM_ID,TIME_STAMP,Value0,Mask0,Value1,Mask1\n"
+                              "0,7,1 days 01:30:00,5.0,1,0.0,1\n"
+                              "1,7,0 days 00:00:00,3.0,1,9.0,0\n"
+                              "2,7,1 days 01:30:00,7.0,1,4.0,2\n")
+    df = read_wide_csv(spark, f"{root}/adm.csv", "HADM_ID", index_col="_c0")
+    pairs = value_mask_pairs(df)
+    assert pairs == [("value_0", "mask_0"), ("value_1", "mask_1")] and "row_idx" in df.columns
+    obs = {(r["t"], r["variable"]): (r["value"], r["n_rows"])
+           for r in merged_observations(df, "hadm_id", duration_to_hours("time_stamp"), pairs).collect()}
+    assert obs == {(25.5, "value_0"): (6.0, 2), (25.5, "value_1"): (0.0, 1), (0.0, "value_0"): (3.0, 1)}

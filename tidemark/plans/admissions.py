@@ -14,7 +14,7 @@ from tidemark.functions.timeparse import duration_to_hours
 from tidemark.operators import scaling
 from tidemark.operators.ranking import global_rank
 from tidemark.operators.windows import patch_ids
-from tidemark.session import input_path, read_input, reuse_or_write, table_path, write_table
+from tidemark.session import input_path, input_version, read_input, reuse_or_write, stored, table_path, write_table
 from tidemark.sources import wide
 
 TABLE = "admission_rows"
@@ -48,8 +48,11 @@ def rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (admission, hour, variable) observations, merged once per input version and stored."""
     df = rows(spark, base_dir)
-    return wide.merged_observations(df, "hadm_id", duration_to_hours("time_stamp"), wide.value_mask_pairs(df))
+    return stored(spark, "admission_observations_store", input_path(base_dir, TABLE),
+                  lambda: wide.merged_observations(df, "hadm_id", duration_to_hours("time_stamp"),
+                                                   wide.value_mask_pairs(df)))
 
 
 INGEST_ADMISSION_CSV_SQL = ADMISSION_OBSERVATIONS_SQL
@@ -61,8 +64,7 @@ def ingest_admission_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     df = rows(spark, base_dir)
     pairs = wide.value_mask_pairs(df)
     write_table(wide.mask_violations(df, pairs), table_path(spark, "admission_mask_report", src))
-    obs = wide.merged_observations(df, "hadm_id", duration_to_hours("time_stamp"), pairs)
-    return write_table(obs, table_path(spark, "admission_observations", src))
+    return observations(spark, base_dir)
 
 
 ADMISSION_COHORT_SAMPLES_SQL = f"""
@@ -124,7 +126,7 @@ def prepare_admission_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     Writes the splits, ranges and samples tables; stored samples are reused on rerun.
     """
     src = input_path(base_dir, TABLE)
-    params = (src, HISTORY_HOURS, PATCH_HOURS)
+    params = (src, input_version(spark, src), HISTORY_HOURS, PATCH_HOURS)
 
     def build():
         obs = observations(spark, base_dir).withColumn("split", three_way_split(F.col("hadm_id").cast("string")))

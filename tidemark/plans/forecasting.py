@@ -33,7 +33,7 @@ from tidemark.models.forecaster import (Adam, ForecasterConfig, backward, encode
                                         macro_mse_loss, make_batch)
 from tidemark.operators import metrics
 from tidemark.plans import records
-from tidemark.session import input_path, path_has_success, table_path, write_table
+from tidemark.session import input_path, input_version, path_has_success, table_path, write_table
 
 VARIABLES = RECORD_VARIABLES_SORTED
 N_VARS = len(VARIABLES)
@@ -108,7 +108,8 @@ def pack_samples(samples: DataFrame) -> DataFrame:
 def packed_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Packed samples of the record-file preset, stored once per input."""
     src = input_path(base_dir, records.TABLE)
-    path = table_path(spark, "forecaster_packed", src, records.HISTORY_HOURS, records.PATCH_HOURS)
+    path = table_path(spark, "forecaster_packed", src, input_version(spark, src), records.HISTORY_HOURS,
+                      records.PATCH_HOURS)
     if path_has_success(spark, path):
         return spark.read.parquet(path)
     return write_table(pack_samples(records.physionet_samples(spark, base_dir)), path)
@@ -204,7 +205,8 @@ def macro_by_split(spark: SparkSession, packed: DataFrame, params: dict, cfg: Fo
 
 def _model_paths(spark: SparkSession, base_dir: str, hp: TrainSettings) -> dict[str, str]:
     src = input_path(base_dir, records.TABLE)
-    root = table_path(spark, "forecaster_model", src, records.HISTORY_HOURS, records.PATCH_HOURS,
+    root = table_path(spark, "forecaster_model", src, input_version(spark, src), records.HISTORY_HOURS,
+                      records.PATCH_HOURS,
                       sorted(asdict(hp).items()))
     return {k: f"{root}/{k}" for k in ("weights", "config", "ranges", "history", "state", "state_arrays",
                                        "best_arrays", "report")}

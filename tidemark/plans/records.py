@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import hash_bucket, seeded_hash, three_way_split
 from tidemark.functions.vocab import RECORD_ID_PARAMETER, RECORD_VARIABLES, RECORD_VARIABLES_SORTED
 from tidemark.operators import scaling
+from tidemark.operators.quantiles import exact_quantiles
 from tidemark.operators.ranking import global_rank
 from tidemark.operators.windows import patch_ids, time_point_rank, with_lag
-from tidemark.session import input_path, read_input, reuse_or_write, table_path, write_table
+from tidemark.session import input_path, input_version, read_input, reuse_or_write, stored, table_path, write_table
 from tidemark.sources.records import classify_lines, quarantined_lines, record_observations
 
 TABLE = "chart_events"
@@ -53,8 +54,12 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, base_dir: str, quantum: float | None = None) -> DataFrame:
-    """Merged observations of all record files (see ``sources.records.record_observations``)."""
-    return record_observations(lines(spark, base_dir), quantum)
+    """Merged observations of all record files (see ``sources.records.record_observations``).
+
+    The merge runs once per input version and time grid; later jobs read the stored table.
+    """
+    return stored(spark, "record_observations_store", input_path(base_dir, TABLE),
+                  lambda: record_observations(lines(spark, base_dir), quantum), quantum)
 
 
 def with_split(df: DataFrame, id_col: str = "record_id") -> DataFrame:
@@ -76,9 +81,8 @@ def ingest_record_files(spark: SparkSession, base_dir: str) -> DataFrame:
     copy of each row.
     """
     src = input_path(base_dir, TABLE)
-    raw = lines(spark, base_dir)
-    write_table(quarantined_lines(raw), table_path(spark, "record_quarantine", src))
-    return write_table(record_observations(raw), table_path(spark, "record_observations", src))
+    write_table(quarantined_lines(lines(spark, base_dir)), table_path(spark, "record_quarantine", src))
+    return observations(spark, base_dir)
 
 
 QUANTIZE_OBSERVATIONS_SQL = f"""
@@ -137,7 +141,7 @@ def approx_record_counts_per_variable(spark: SparkSession, base_dir: str,
     The sketch is merged map-side, so the shuffle carries one small sketch per variable and task
     instead of the record ids.
     """
-    known = classify_lines(lines(spark, base_dir)).filter(F.col("status") == "known")
+    known = lines(spark, base_dir).filter(F.col("parameter").isin(RECORD_VARIABLES))
     return (known.groupBy(F.col("parameter").alias("variable"))
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.approx_count_distinct("record_id", rsd=rsd).cast("long").alias("approx_records")))
@@ -221,7 +225,7 @@ def physionet_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     Also writes the splits, ranges and unranged-variable report next to the samples.
     """
     src = input_path(base_dir, TABLE)
-    params = (src, HISTORY_HOURS, PATCH_HOURS, STRIDE_HOURS)
+    params = (src, input_version(spark, src), HISTORY_HOURS, PATCH_HOURS, STRIDE_HOURS)
 
     def build():
         obs = observations(spark, base_dir)
@@ -280,22 +284,29 @@ FROM cells
 def patch_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """History observation count of every record x variable x patch cell, empty cells included.
 
-    The cell grid is the record list crossed with a fixed 41 x 3 table (broadcast), then the
-    counts are joined on; the per-record maximum is a window over that record's 123 cells.
+    Counts are aggregated per cell, then gathered into one map per record (at most 41 x 3
+    entries); the fixed cell grid is expanded from that map in place, so no join between the
+    record list and the grid, and no window, is needed.
     """
     samples = physionet_samples(spark, base_dir)
     m = 3
-    grid = samples.sparkSession.createDataFrame(
-        [(v, p) for v in RECORD_VARIABLES for p in range(m)], "variable string, patch_id int")
-    entities = samples.select("record_id").distinct()
+    grid = F.array(*[F.struct(F.lit(v).alias("variable"), F.lit(p).alias("patch_id"))
+                     for v in RECORD_VARIABLES for p in range(m)])
     counts = (samples.filter(F.col("role") == "history")
               .select("record_id", "variable", F.explode("patch_ids").alias("patch_id"))
-              .groupBy("record_id", "variable", "patch_id").agg(F.count(F.lit(1)).alias("n")))
-    cells = (entities.crossJoin(F.broadcast(grid))
-             .join(counts, ["record_id", "variable", "patch_id"], "left")
-             .select("record_id", "variable", "patch_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_obs")))
-    return (cells.withColumn("nonempty", F.col("n_obs") > 0)
-                 .withColumn("record_max", F.max("n_obs").over(Window.partitionBy("record_id"))))
+              .groupBy("record_id", F.concat_ws("|", "variable", F.col("patch_id").cast("string")).alias("cell"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    per_record = counts.groupBy("record_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("cells"), F.max("n").alias("record_max"))
+    entities = samples.select("record_id").distinct().join(per_record, "record_id", "left")
+    cell = F.transform(grid, lambda g: F.struct(
+        g["variable"].alias("variable"), g["patch_id"].alias("patch_id"),
+        F.coalesce(F.element_at(F.col("cells"), F.concat_ws("|", g["variable"], g["patch_id"].cast("string"))),
+                   F.lit(0)).cast("long").alias("n_obs")))
+    return (entities.select("record_id", F.coalesce("record_max", F.lit(0)).cast("long").alias("record_max"),
+                            F.inline(cell))
+            .select("record_id", "variable", "patch_id", "n_obs", (F.col("n_obs") > 0).alias("nonempty"),
+                    "record_max"))
 
 
 def _cell_map(df: DataFrame, key_cols: list[str], var_col: str, value_col: str) -> DataFrame:
@@ -572,3 +583,32 @@ def last_value_forecast_errors(spark: SparkSession, base_dir: str, quantum: floa
             .agg(F.count(F.lit(1)).alias("n"),
                  F.avg(F.pow(F.col("yhat") - F.col("y"), 2)).alias("mse"),
                  F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae")))
+
+
+VARIABLE_GAP_PROFILE_SQL = f"""
+WITH obs AS ({OBSERVATIONS_SQL}),
+g AS (SELECT variable, record_id, t - lag(t) OVER (PARTITION BY record_id, variable ORDER BY t) AS gap FROM obs)
+SELECT variable, count(gap) AS n_gaps, count(DISTINCT record_id) FILTER (WHERE gap IS NOT NULL) AS n_records,
+       avg(gap) AS mean_gap, quantile_cont(gap, 0.25) AS p25_gap, quantile_cont(gap, 0.5) AS median_gap,
+       quantile_cont(gap, 0.9) AS p90_gap
+FROM g GROUP BY variable HAVING count(gap) > 0
+"""
+
+
+def variable_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours between consecutive observations of each variable within a record.
+
+    Per variable: number of gaps, records with at least two observations, mean and exact
+    quartile/90th-percentile gap. Useful to choose patch sizes: a patch much shorter than the
+    typical gap is mostly empty. The lag is a window over (record, variable), bounded by a record's
+    distinct times; quantiles use distributed ranking, not a per-variable buffer.
+    """
+    gaps = (with_lag(observations(spark, base_dir), ["record_id", "variable"], "t", ["t"])
+            .select("variable", "record_id", (F.col("t") - F.col("prev_t")).alias("gap"))
+            .filter(F.col("gap").isNotNull()))
+    summary = gaps.groupBy("variable").agg(F.count(F.lit(1)).alias("n_gaps"),
+                                           F.countDistinct("record_id").alias("n_records"),
+                                           F.avg("gap").alias("mean_gap"))
+    quart = exact_quantiles(gaps, "variable", "gap", {"p25_gap": 0.25, "median_gap": 0.5, "p90_gap": 0.9})
+    return summary.join(quart.drop("n"), "variable").select(
+        "variable", "n_gaps", "n_records", "mean_gap", "p25_gap", "median_gap", "p90_gap")

@@ -28,7 +28,7 @@ from tidemark.functions.vocab import CHART_FEATURES, CHART_LABEL
 from tidemark.models import mlp, store
 from tidemark.operators import metrics
 from tidemark.plans import charts
-from tidemark.session import input_path, path_has_success, table_path, write_table
+from tidemark.session import input_path, input_version, table_path, write_table
 
 HIDDEN = [64, 32]
 DROPOUT = 0.3
@@ -47,7 +47,8 @@ def stay_split():
 
 
 def _paths(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    root = table_path(spark, "risk_model", input_path(base_dir, charts.TABLE), HIDDEN, DROPOUT, EPOCHS, BATCH,
+    src = input_path(base_dir, charts.TABLE)
+    root = table_path(spark, "risk_model", src, input_version(spark, src), HIDDEN, DROPOUT, EPOCHS, BATCH,
                       LEARNING_RATE, SEED, SHARD_ROWS)
     return {k: f"{root}/{k}" for k in ("weights", "scaler", "report")}
 

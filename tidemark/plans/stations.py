@@ -13,7 +13,7 @@ from tidemark.functions.hashing import three_way_split
 from tidemark.functions.vocab import STATION_VALUE_COLUMNS
 from tidemark.operators import scaling
 from tidemark.operators.windows import explode_chunks, single_patch_id, span_chunk_count
-from tidemark.session import input_path, read_input, table_path, write_table
+from tidemark.session import input_path, read_input, stored, table_path, write_table
 from tidemark.sources import wide
 
 TABLE = "station_rows"
@@ -36,9 +36,11 @@ def rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (station, month, variable) observations, merged once per input version and stored."""
     df = rows(spark, base_dir)
     t = F.col("time") * SPAN_MONTHS / TIME_UNITS
-    return wide.merged_observations(df, "station_id", t, wide.value_mask_pairs(df))
+    return stored(spark, "station_observations_store", input_path(base_dir, TABLE),
+                  lambda: wide.merged_observations(df, "station_id", t, wide.value_mask_pairs(df)))
 
 
 INGEST_STATION_CSV_SQL = STATION_OBSERVATIONS_SQL
@@ -46,8 +48,7 @@ INGEST_STATION_CSV_SQL = STATION_OBSERVATIONS_SQL
 
 def ingest_station_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long monthly observations per station and variable; writes the observations table."""
-    return write_table(observations(spark, base_dir),
-                       table_path(spark, "station_observations", input_path(base_dir, TABLE)))
+    return observations(spark, base_dir)
 
 
 PACK_STATION_SERIES_SQL = f"""

@@ -118,3 +118,16 @@ def ship_package(spark: SparkSession, workdir: str) -> str:
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     return archive
+
+
+def input_version(spark: SparkSession, path: str) -> int:
+    """Modification time of an input file or folder, so stored results are rebuilt when it changes."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else 0
+
+
+def stored(spark: SparkSession, name: str, src: str, build, *params) -> DataFrame:
+    """Result of ``build()`` written once per input version and parameters, then read back."""
+    return reuse_or_write(build, spark, table_path(spark, name, src, input_version(spark, src), *params))

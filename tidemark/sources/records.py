@@ -66,9 +66,10 @@ def record_observations(lines: DataFrame, quantum: float | None = None) -> DataF
     number) count once; readings of one variable at one (snapped) time are averaged. A -1
     placeholder is kept as an ordinary reading.
     """
-    known = (classify_lines(lines, quantum)
-             .filter(F.col("status") == "known")
-             .select("record_id", "line_no", "t", F.col("parameter").alias("variable"), "value"))
+    known = (lines.filter(F.col("parameter").isin(RECORD_VARIABLES))
+             .select("record_id", "line_no",
+                     timeparse.quantize(timeparse.clock_to_hours("time_text"), quantum).alias("t"),
+                     F.col("parameter").alias("variable"), "value"))
     return merge_readings(known, OBSERVATION_KEY, line_cols=["line_no"])
 
 

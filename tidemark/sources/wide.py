@@ -8,12 +8,35 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.merge import merge_readings
 
 
+def read_wide_csv(spark: SparkSession, path: str, id_col: str, index_col: str | None = None) -> DataFrame:
+    """Read a headed wide export (``Value<k>``/``Mask<k>`` pairs) with inferred types.
+
+    Column names are lower-cased and ``ValueK`` becomes ``value_K`` (likewise masks), so the
+    result has the layout the ingestion jobs read. A leading index column is kept as
+    ``row_idx`` when ``index_col`` names it; the id column must exist.
+    """
+    df = spark.read.csv(path, header=True, inferSchema=True)
+    renamed = []
+    for c in df.columns:
+        m = re.fullmatch(r"(?i)(value|mask)_?(\w+)", c)
+        if c == index_col:
+            renamed.append(F.col(f"`{c}`").alias("row_idx"))
+        elif m:
+            renamed.append(F.col(f"`{c}`").cast("double").alias(f"{m.group(1).lower()}_{m.group(2)}"))
+        else:
+            renamed.append(F.col(f"`{c}`").alias(c.lower()))
+    out = df.select(*renamed)
+    if id_col.lower() not in out.columns:
+        raise ValueError(f"export at {path} has no id column {id_col!r}")
+    return out
+
+
 def value_mask_pairs(df: DataFrame, value_prefix: str = "value_", mask_prefix: str = "mask_") -> list[tuple[str, str]]:
     """``(value column, mask column)`` pairs found by prefix, in the order of their suffix."""
     pairs = []
