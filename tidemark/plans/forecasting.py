@@ -4,9 +4,9 @@ Samples come from the record-file preset (24 h history in three 8-hour patches,
 values, times divided by the fitted maximum). Each record is packed into one row of ragged
 arrays, so a Python worker receives whole samples through Arrow batches.
 
-Training is data-parallel: training records are hashed into shards of bounded size; every epoch
-each shard runs Adam over its own records (``applyInPandas``, one group per shard) starting
-from the broadcast weights, and the driver averages the returned weights and optimiser moments
+Training is data-parallel: training records are hashed into exactly as many partitions as shards
+(each of bounded size); every epoch each partition runs Adam over its own records in one task
+(``mapInPandas``) starting from the broadcast weights, and the driver averages the returned weights and optimiser moments
 by sample count (federated averaging; with one shard this is plain sequential Adam). Only
 parameter-sized results reach the driver. Validation macro MSE is aggregated by Spark from
 per-variable sums. Weights, optimiser state and per-epoch history are written every epoch, so a
@@ -128,12 +128,12 @@ def _to_samples(pdf: pd.DataFrame, with_targets: bool = True) -> list[dict]:
 # ---------------------------------------------------------------------------------------------
 # Task-side functions
 
-def _train_shard(pdf: pd.DataFrame, bc_state, cfg: ForecasterConfig, hp: TrainSettings, epoch: int) -> pd.DataFrame:
+def _train_shard(pdf: pd.DataFrame, bc_state, cfg: ForecasterConfig, hp: TrainSettings, epoch: int,
+                 shard: int) -> pd.DataFrame:
     state = bc_state.value
     params = {k: v.copy() for k, v in state["params"].items()}
     opt_state = {k: v.copy() for k, v in state["adam"].items()}
     pdf = pdf.sort_values("record_id", kind="stable").reset_index(drop=True)
-    shard = int(pdf["shard"].iloc[0])
     rng = np.random.default_rng([hp.seed, epoch, shard])
     order = rng.permutation(len(pdf))
     opt = Adam(lr=hp.lr, weight_decay=hp.weight_decay)
@@ -154,8 +154,14 @@ def _train_shard(pdf: pd.DataFrame, bc_state, cfg: ForecasterConfig, hp: TrainSe
 
 
 def _shard_trainer(bc_state, cfg: ForecasterConfig, hp: TrainSettings, epoch: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _train_shard(pdf, bc_state, cfg, hp, epoch)
+    """mapInPandas function: one partition is one shard; it is gathered and trained in one task."""
+    def run(batches):
+        from pyspark import TaskContext
+
+        parts = [b for b in batches if len(b)]
+        if parts:
+            yield _train_shard(pd.concat(parts, ignore_index=True), bc_state, cfg, hp, epoch,
+                               TaskContext.get().partitionId())
     return run
 
 
@@ -222,10 +228,12 @@ def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp
     """
     n_train = packed.filter(F.col("split") == "train").count()
     n_shards = max(1, math.ceil(n_train / hp.shard_size))
+    # exactly n_shards partitions of hashed records; each partition is one shard and one task
     train_df = (packed.filter(F.col("split") == "train").withColumnRenamed(id_col, "record_id")
-                .withColumn("shard", F.pmod(seeded_hash("record_id", hp.seed), F.lit(n_shards)).cast("int"))
-                .repartition(n_shards, "shard").persist(StorageLevel.MEMORY_AND_DISK))
-    val_df = packed.filter(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
+                .repartition(n_shards, seeded_hash("record_id", hp.seed)).persist(StorageLevel.MEMORY_AND_DISK))
+    parallelism = spark.sparkContext.defaultParallelism
+    val_df = (packed.filter(F.col("split") == "val").repartition(parallelism, id_col)
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
     state = store.read_record(spark, paths["state"])
     if state is None:
@@ -242,8 +250,7 @@ def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp
     for epoch in range(state["epoch"] + 1, hp.max_epochs):
         started = time.time()
         bc = spark.sparkContext.broadcast({"params": params, "adam": adam_state})
-        results = (train_df.groupBy("shard")
-                   .applyInPandas(_shard_trainer(bc, cfg, hp, epoch), schema).collect())
+        results = train_df.mapInPandas(_shard_trainer(bc, cfg, hp, epoch), schema).collect()
         bc.unpersist()
         shards = [(r["n"], pickle.loads(r["blob"])) for r in results]
         params = store.average([(n, s["params"]) for n, s in shards])

@@ -4,9 +4,9 @@ Stays (never rows) are split by the seeded hash of the stay id: bucket < 64 trai
 validation, else test. Features are standardised with means and population deviations fitted
 on train+validation stays; missing cells become 0 (the mean) after scaling.
 
-The network is trained like the forecaster: stays are hashed into shards of bounded size, each
-epoch every shard runs Adam over its rows (``applyInPandas``), and the driver averages the
-parameter-sized results. Scoring and attributions run in Arrow-batched Python on executors with
+The network is trained like the forecaster: stays are hashed into as many partitions as shards of
+bounded size, each epoch every partition runs Adam over its rows in one task (``mapInPandas``),
+and the driver averages the parameter-sized results. Scoring and attributions run in Arrow-batched Python on executors with
 broadcast weights; accuracy and AUC are Spark aggregates.
 """
 
@@ -63,12 +63,19 @@ def standardized(rows: DataFrame, stats: list) -> DataFrame:
 
 
 def _train_shard_fn(bc_state, epoch: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    """mapInPandas function: one partition is one shard, trained in one task."""
+    def run(batches):
+        from pyspark import TaskContext
+
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        shard = TaskContext.get().partitionId()
         state = bc_state.value
         params = {k: v.copy() for k, v in state["params"].items()}
         opt_state = {k: v.copy() for k, v in state["adam"].items()}
         pdf = pdf.sort_values(["_key"], kind="stable").reset_index(drop=True)
-        shard = int(pdf["shard"].iloc[0])
         rng = np.random.default_rng([SEED, epoch, shard])
         x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
         y = pdf["label"].to_numpy(dtype=np.float64)
@@ -82,8 +89,8 @@ def _train_shard_fn(bc_state, epoch: int):
             opt.step(params, mlp.backward(params, cache, dlog), opt_state)
             losses.append(loss)
         blob = pickle.dumps({"params": params, "adam": opt_state}, protocol=pickle.HIGHEST_PROTOCOL)
-        return pd.DataFrame({"shard": [shard], "n": [len(pdf)], "loss_sum": [float(np.sum(losses))],
-                             "n_batches": [len(losses)], "blob": [blob]})
+        yield pd.DataFrame({"shard": [shard], "n": [len(pdf)], "loss_sum": [float(np.sum(losses))],
+                            "n_batches": [len(losses)], "blob": [blob]})
     return run
 
 
@@ -118,14 +125,14 @@ def train(spark: SparkSession, base_dir: str) -> dict:
     train_df = (data.filter(F.col("split") == "train")
                 .select(F.concat_ws("|", stay_text, F.col("charttime").cast("string"), F.col("bloc").cast("string"),
                                     F.col("x").cast("string")).alias("_key"),
-                        F.pmod(seeded_hash(stay_text, SEED), F.lit(n_shards)).cast("int").alias("shard"), "x", "label")
-                .repartition(n_shards, "shard").persist(StorageLevel.MEMORY_AND_DISK))
+                        seeded_hash(stay_text, SEED).alias("_stay_hash"), "x", "label")
+                .repartition(n_shards, "_stay_hash").persist(StorageLevel.MEMORY_AND_DISK))
     params, adam_state = mlp.init_params([len(CHART_FEATURES), *HIDDEN, 1], SEED), {}
     schema = "shard int, n long, loss_sum double, n_batches long, blob binary"
     history = []
     for epoch in range(EPOCHS):
         bc = spark.sparkContext.broadcast({"params": params, "adam": adam_state})
-        results = train_df.groupBy("shard").applyInPandas(_train_shard_fn(bc, epoch), schema).collect()
+        results = train_df.mapInPandas(_train_shard_fn(bc, epoch), schema).collect()
         bc.unpersist()
         shards = [(r["n"], pickle.loads(r["blob"])) for r in results]
         params = store.average([(n, s["params"]) for n, s in shards])
