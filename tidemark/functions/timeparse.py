@@ -58,8 +58,13 @@ def ticks_to_ms(tick_col, origin_col) -> Column:
 
 
 def epoch_seconds_to_text(col, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Epoch seconds to calendar text in UTC (the session time zone)."""
-    return F.date_format(F.timestamp_seconds(_c(col)), fmt)
+    """Epoch seconds to UTC calendar text, whatever the session time zone is.
+
+    The instant is taken as wall time in the session zone, converted to UTC wall time, and
+    formatted without a zone.
+    """
+    local_wall = F.timestamp_seconds(_c(col)).cast("timestamp_ntz")
+    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local_wall), fmt)
 
 
 def canonical_id(col) -> Column:

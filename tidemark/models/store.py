@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import SparkSession
 
 from tidemark.session import path_has_success
@@ -19,9 +18,9 @@ WEIGHTS_SCHEMA = "name string, shape array<int>, values array<double>"
 
 
 def write_arrays(spark: SparkSession, arrays: dict[str, np.ndarray], path: str) -> None:
-    rows = pd.DataFrame({"name": list(arrays),
-                         "shape": [list(np.shape(a)) for a in arrays.values()],
-                         "values": [np.asarray(a, dtype=np.float64).ravel() for a in arrays.values()]})
+    """Write named arrays as (name, shape, values) rows; plain Python values work with or without Arrow."""
+    rows = [(name, [int(x) for x in np.shape(a)], np.asarray(a, dtype=np.float64).ravel().tolist())
+            for name, a in arrays.items()]
     spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 

@@ -278,9 +278,10 @@ def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp
 
     store.write_arrays(spark, best, paths["weights"])
     run_id = paths["weights"].split("/")[-2]
-    history = pd.DataFrame(state["history"]).assign(run_id=run_id)
-    spark.createDataFrame(history[["run_id", "epoch", "train_loss", "val_mse", "epoch_seconds", "train_seconds",
-                                   "val_seconds"]]) \
+    history = [(run_id, int(h["epoch"]), float(h["train_loss"]), float(h["val_mse"]), float(h["epoch_seconds"]),
+                float(h["train_seconds"]), float(h["val_seconds"])) for h in state["history"]]
+    spark.createDataFrame(history, "run_id string, epoch int, train_loss double, val_mse double, "
+                                   "epoch_seconds double, train_seconds double, val_seconds double") \
         .write.mode("overwrite").parquet(paths["history"])
     return {"settings": asdict(hp), "n_vars": cfg.n_vars, "n_patches": cfg.n_patches,
             "best_epoch": state["best_epoch"], "best_val_mse": state["best_val_mse"],
