@@ -100,7 +100,7 @@ def shapley_permutation(p, x: np.ndarray, baseline: np.ndarray, n_perm: int = 32
 
 
 class Adam:
-    """Adam (Keras defaults: epsilon 1e-7) on dicts of arrays."""
+    """Adam (epsilon 1e-7) on dicts of arrays."""
 
     def __init__(self, lr=1e-3, beta1=0.9, beta2=0.999, eps=1e-7):
         self.lr, self.beta1, self.beta2, self.eps = lr, beta1, beta2, eps

@@ -2,7 +2,7 @@
 
 Lookups, per-stay summaries, missing-data profiling, cleaning and standardisation all run for
 every stay at once as grouped aggregates and windows keyed by the stay, never by collecting one
-stay to the driver. The ``*_SQL`` constants state each result in SQL for DuckDB.
+stay to the Spark driver. The ``*_SQL`` constants state each result in SQL for DuckDB.
 """
 
 from __future__ import annotations

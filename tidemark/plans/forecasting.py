@@ -6,9 +6,9 @@ arrays, so a Python worker receives whole samples through Arrow batches.
 
 Training is data-parallel: training records are hashed into exactly as many partitions as shards
 (each of bounded size); every epoch each partition runs Adam over its own records in one task
-(``mapInPandas``) starting from the broadcast weights, and the driver averages the returned weights and optimiser moments
+(``mapInPandas``) starting from the broadcast weights, and the Spark driver averages the returned weights and optimiser moments
 by sample count (federated averaging; with one shard this is plain sequential Adam). Only
-parameter-sized results reach the driver. Validation macro MSE is aggregated by Spark from
+parameter-sized results reach the Spark driver. Validation macro MSE is aggregated by Spark from
 per-variable sums. Weights, optimiser state and per-epoch history are written every epoch, so a
 stopped run resumes from its last completed epoch; the best epoch's weights are kept.
 """

@@ -6,7 +6,7 @@ on train+validation stays; missing cells become 0 (the mean) after scaling.
 
 The network is trained like the forecaster: stays are hashed into as many partitions as shards of
 bounded size, each epoch every partition runs Adam over its rows in one task (``mapInPandas``),
-and the driver averages the parameter-sized results. Scoring and attributions run in Arrow-batched Python on executors with
+and the Spark driver averages the parameter-sized results. Scoring and attributions run in Arrow-batched Python on executors with
 broadcast weights; accuracy and AUC are Spark aggregates.
 """
 
