@@ -43,12 +43,18 @@ def test_shapley_attributions_add_up_to_prediction_minus_baseline():
 
 
 def test_forecaster_training_and_graph_laws(spark, small_dir):
-    hp = forecasting.TrainSettings(max_epochs=2, patience=1, hidden=16, ff_dim=32)
     packed = forecasting.packed_samples(spark, small_dir)
     paths = {k: f"{spark.conf.get('spark.checkpoint.dir')}/law-test/{k}"
-             for k in ("weights", "history", "state", "state_arrays", "best_arrays")}
+             for k in ("weights", "history", "state")}
+    # a run stopped after one epoch resumes from its stored state instead of starting over
+    first = forecasting.TrainSettings(max_epochs=1, patience=5, hidden=16, ff_dim=32)
+    forecasting.fit_packed(spark, packed, first.config(), first, {**paths, "weights": paths["weights"] + "-1",
+                                                                 "history": paths["history"] + "-1"})
+    hp = forecasting.TrainSettings(max_epochs=2, patience=5, hidden=16, ff_dim=32)
     summary = forecasting.fit_packed(spark, packed, hp.config(), hp, paths)
     assert summary["epochs_run"] == 2
+    history = spark.read.parquet(paths["history"]).orderBy("epoch").collect()
+    assert [r["epoch"] for r in history] == [0, 1]
     params, cfg, _ = forecasting.model_from(spark, paths, summary)
     report = forecasting.macro_by_split(spark, packed.filter(F.col("split").isin("val", "test")), params, cfg)
     rows = report.collect()

@@ -14,7 +14,8 @@ from tidemark.functions.timeparse import duration_to_hours
 from tidemark.operators import scaling
 from tidemark.operators.ranking import global_rank
 from tidemark.operators.windows import patch_ids
-from tidemark.session import input_path, input_version, read_input, reuse_or_write, stored, table_path, write_table
+from tidemark.session import (input_key, input_path, input_version, read_input, reuse_or_write, stored,
+                              table_path, write_table)
 from tidemark.sources import wide
 
 TABLE = "admission_rows"
@@ -63,7 +64,7 @@ def ingest_admission_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     src = input_path(base_dir, TABLE)
     df = rows(spark, base_dir)
     pairs = wide.value_mask_pairs(df)
-    write_table(wide.mask_violations(df, pairs), table_path(spark, "admission_mask_report", src))
+    write_table(wide.mask_violations(df, pairs), table_path(spark, "admission_mask_report", input_key(spark, src)))
     return observations(spark, base_dir)
 
 
@@ -130,9 +131,9 @@ def prepare_admission_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def build():
         obs = observations(spark, base_dir).withColumn("split", three_way_split(F.col("hadm_id").cast("string")))
-        write_table(obs.select("hadm_id", "split").distinct(), table_path(spark, "admission_splits", src))
+        write_table(obs.select("hadm_id", "split").distinct(), table_path(spark, "admission_splits", input_key(spark, src)))
         ranges = write_table(scaling.fit_ranges(obs.filter(F.col("split").isin("train", "val"))),
-                             table_path(spark, "admission_ranges", src))
+                             table_path(spark, "admission_ranges", input_key(spark, src)))
         t = F.col("t")
         return (obs.join(F.broadcast(ranges), "variable")
                 .select("hadm_id", "split", "variable", "t",

@@ -16,7 +16,7 @@ from tidemark.functions.vocab import CHART_FEATURES, CHART_LABEL
 from tidemark.operators import scaling
 from tidemark.operators.quantiles import approx_quantiles, exact_quantiles
 from tidemark.operators.ranking import global_rank
-from tidemark.session import input_path, read_input, table_path, write_table
+from tidemark.session import input_key, input_path, read_input, table_path, write_table
 from tidemark.sources.charts import canonical_scores, present_count, unpivot_features
 
 TABLE = "chart_rows"
@@ -284,7 +284,7 @@ def clean_chart_missing(spark: SparkSession, base_dir: str,
     filled = kept.crossJoin(F.broadcast(means)).select(
         *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) if c in CHART_FEATURES else F.col(c)
           for c in rows.columns])
-    return write_table(filled, table_path(spark, "chart_cleaned", input_path(base_dir, TABLE), min_present))
+    return write_table(filled, table_path(spark, "chart_cleaned", input_key(spark, input_path(base_dir, TABLE)), min_present))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -317,7 +317,7 @@ def standardize_chart_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = chart(spark, base_dir)
     stats = write_table(fit_chart_standardizer(rows),
-                        table_path(spark, "chart_standardizer", input_path(base_dir, TABLE)))
+                        table_path(spark, "chart_standardizer", input_key(spark, input_path(base_dir, TABLE))))
     long = unpivot_features(rows, ["icustayid", "charttime", "bloc"]).filter(F.col("value").isNotNull())
     return (long.join(F.broadcast(stats), "feature")
             .select("icustayid", "charttime", "bloc", "feature",

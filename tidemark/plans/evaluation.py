@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidemark.functions.vocab import RECORD_VARIABLES, SERIES_VARIABLES
 from tidemark.operators import metrics, scaling
 from tidemark.plans import records
-from tidemark.session import input_path, read_input, table_path
+from tidemark.session import input_key, input_path, path_has_success, read_input, table_path
 
 FORECASTS = "forecasts"
 CLASS_OUTPUTS = "class_outputs"
@@ -183,8 +183,9 @@ def export_forecast_table(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = (read_input(spark, base_dir, FORECASTS)
             .groupBy(*keys).pivot("variable", SERIES_VARIABLES).agg(F.avg("yhat")))
     wide = wide.select(*keys, *SERIES_VARIABLES)
-    path = table_path(spark, "forecast_export_csv", input_path(base_dir, FORECASTS))
-    wide.write.mode("overwrite").option("header", "true").csv(path)
+    path = table_path(spark, "forecast_export_csv", input_key(spark, input_path(base_dir, FORECASTS)))
+    if not path_has_success(spark, path):
+        wide.write.mode("overwrite").option("header", "true").csv(path)
     schema = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("record_id", T.StringType()),
                            T.StructField("t", T.DoubleType()), T.StructField("draw", T.IntegerType())]
                           + [T.StructField(v, T.DoubleType()) for v in SERIES_VARIABLES])

@@ -15,6 +15,7 @@ stopped run resumes from its last completed epoch; the best epoch's weights are
 
 from __future__ import annotations
 
+import json
 import math
 import pickle
 import time
@@ -33,7 +34,8 @@ from tidemark.models.forecaster import (Adam, ForecasterConfig, backward, encode
                                         macro_mse_loss, make_batch)
 from tidemark.operators import metrics
 from tidemark.plans import records
-from tidemark.session import input_path, input_version, path_has_success, table_path, write_table
+from tidemark.session import (input_key, input_path, input_version, latest_version, path_has_success, table_path,
+                              write_table)
 
 VARIABLES = RECORD_VARIABLES_SORTED
 N_VARS = len(VARIABLES)
@@ -108,7 +110,7 @@ def pack_samples(samples: DataFrame) -> DataFrame:
 def packed_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Packed samples of the record-file preset, stored once per input."""
     src = input_path(base_dir, records.TABLE)
-    path = table_path(spark, "forecaster_packed", src, input_version(spark, src), records.HISTORY_HOURS,
+    path = table_path(spark, "forecaster_packed", input_key(spark, src), input_version(spark, src), records.HISTORY_HOURS,
                       records.PATCH_HOURS)
     if path_has_success(spark, path):
         return spark.read.parquet(path)
@@ -211,11 +213,24 @@ def macro_by_split(spark: SparkSession, packed: DataFrame, params: dict, cfg: Fo
 
 def _model_paths(spark: SparkSession, base_dir: str, hp: TrainSettings) -> dict[str, str]:
     src = input_path(base_dir, records.TABLE)
-    root = table_path(spark, "forecaster_model", src, input_version(spark, src), records.HISTORY_HOURS,
+    root = table_path(spark, "forecaster_model", input_key(spark, src), input_version(spark, src), records.HISTORY_HOURS,
                       records.PATCH_HOURS,
                       sorted(asdict(hp).items()))
-    return {k: f"{root}/{k}" for k in ("weights", "config", "ranges", "history", "state", "state_arrays",
-                                       "best_arrays", "report")}
+    return {k: f"{root}/{k}" for k in ("weights", "config", "ranges", "history", "state", "report")}
+
+
+def _write_epoch(spark: SparkSession, path: str, params: dict, adam_state: dict, state: dict) -> None:
+    """One table per epoch: weights (``p:``), optimiser moments (``a:``) and the training record."""
+    record = np.frombuffer(json.dumps(state).encode("utf-8"), dtype=np.uint8)
+    store.write_arrays(spark, {**{"p:" + k: v for k, v in params.items()},
+                               **{"a:" + k: v for k, v in adam_state.items()}, "record": record}, path)
+
+
+def _read_epoch(spark: SparkSession, path: str, hp: TrainSettings):
+    arrays = store.read_arrays(spark, path)
+    params = {k[2:]: v.astype(hp.dtype) for k, v in arrays.items() if k.startswith("p:")}
+    adam_state = {k[2:]: v.astype(hp.dtype) for k, v in arrays.items() if k.startswith("a:")}
+    return params, adam_state, json.loads(arrays["record"].tobytes().decode("utf-8"))
 
 
 def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp: TrainSettings,
@@ -235,16 +250,16 @@ def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp
     val_df = (packed.filter(F.col("split") == "val").repartition(parallelism, id_col)
               .persist(StorageLevel.MEMORY_AND_DISK))
 
-    state = store.read_record(spark, paths["state"])
-    if state is None:
+    # resume from the newest complete epoch folder: it holds the weights, the optimiser moments
+    # and the training record of that epoch
+    latest = latest_version(spark, paths["state"])
+    if latest is None:
         params, adam_state = init_params(cfg, hp.seed, np.dtype(hp.dtype)), {}
         state = {"epoch": -1, "best_epoch": -1, "best_val_mse": None, "history": []}
         best = params
     else:
-        arrays = store.read_arrays(spark, paths["state_arrays"])
-        params = {k[2:]: v.astype(hp.dtype) for k, v in arrays.items() if k.startswith("p:")}
-        adam_state = {k[2:]: v.astype(hp.dtype) for k, v in arrays.items() if k.startswith("a:")}
-        best = store.read_arrays(spark, paths["best_arrays"])
+        params, adam_state, state = _read_epoch(spark, latest[1], hp)
+        best = _read_epoch(spark, f"{paths['state']}/v={state['best_epoch']}", hp)[0]
 
     schema = "shard int, n long, loss_sum double, n_batches long, blob binary"
     for epoch in range(state["epoch"] + 1, hp.max_epochs):
@@ -263,14 +278,11 @@ def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp
         improved = state["best_val_mse"] is None or val_mse < state["best_val_mse"]
         if improved:
             state["best_val_mse"], state["best_epoch"], best = val_mse, epoch, params
-            store.write_arrays(spark, best, paths["best_arrays"])
         state["epoch"] = epoch
-        store.write_arrays(spark, {**{"p:" + k: v for k, v in params.items()},
-                                   **{"a:" + k: v for k, v in adam_state.items()}}, paths["state_arrays"])
         state["history"].append({"epoch": epoch, "train_loss": train_loss, "val_mse": val_mse,
                                  "epoch_seconds": time.time() - started, "train_seconds": trained_at - started,
                                  "val_seconds": validated_at - trained_at})
-        store.write_record(spark, state, paths["state"])
+        _write_epoch(spark, f"{paths['state']}/v={epoch}", params, adam_state, state)
         if epoch - state["best_epoch"] >= hp.patience:
             break
     train_df.unpersist()
@@ -280,9 +292,9 @@ def fit_packed(spark: SparkSession, packed: DataFrame, cfg: ForecasterConfig, hp
     run_id = paths["weights"].split("/")[-2]
     history = [(run_id, int(h["epoch"]), float(h["train_loss"]), float(h["val_mse"]), float(h["epoch_seconds"]),
                 float(h["train_seconds"]), float(h["val_seconds"])) for h in state["history"]]
-    spark.createDataFrame(history, "run_id string, epoch int, train_loss double, val_mse double, "
-                                   "epoch_seconds double, train_seconds double, val_seconds double") \
-        .write.mode("overwrite").parquet(paths["history"])
+    write_table(spark.createDataFrame(history, "run_id string, epoch int, train_loss double, val_mse double, "
+                                               "epoch_seconds double, train_seconds double, val_seconds double"),
+                paths["history"])
     return {"settings": asdict(hp), "n_vars": cfg.n_vars, "n_patches": cfg.n_patches,
             "best_epoch": state["best_epoch"], "best_val_mse": state["best_val_mse"],
             "epochs_run": state["epoch"] + 1, "n_shards": n_shards, "run_id": run_id}
@@ -296,7 +308,7 @@ def train(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSettings(
         return done
     packed = packed_samples(spark, base_dir)
     src = input_path(base_dir, records.TABLE)
-    ranges = spark.read.parquet(table_path(spark, "record_ranges", src))
+    ranges = spark.read.parquet(table_path(spark, "record_ranges", input_key(spark, src)))
     time_max = float(ranges.agg(F.max("time_max")).collect()[0][0])
     summary = fit_packed(spark, packed, hp.config(), hp, paths)
     write_table(ranges, paths["ranges"])
@@ -313,8 +325,8 @@ def load_model(spark: SparkSession, base_dir: str, hp: TrainSettings = TrainSett
 
 
 def model_from(spark: SparkSession, paths: dict[str, str], config: dict):
-    """Weights, kernel config and training record of a saved model."""
-    params = store.read_arrays(spark, paths["weights"])
+    """Weights (as float64 for scoring), kernel config and training record of a saved model."""
+    params = {k: v.astype(np.float64) for k, v in store.read_arrays(spark, paths["weights"]).items()}
     s = config["settings"]
     cfg = ForecasterConfig(n_vars=config["n_vars"], n_patches=config["n_patches"], hidden=s["hidden"],
                            te_dim=s["te_dim"], node_dim=s["node_dim"], ff_dim=s["ff_dim"], dropout=s["dropout"])

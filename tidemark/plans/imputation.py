@@ -23,7 +23,7 @@ from tidemark.models.forecaster import ForecasterConfig, forward, make_batch
 from tidemark.operators import scaling
 from tidemark.plans import charts
 from tidemark.plans.forecasting import TrainSettings, fit_packed, model_from, pack_long, variable_index
-from tidemark.session import input_path, input_version, table_path, write_table
+from tidemark.session import input_key, input_path, input_version, table_path, write_table
 from tidemark.sources.charts import present_count, unpivot_features
 
 N_PATCHES = 3
@@ -67,10 +67,9 @@ def _scaled(cells: DataFrame, ranges: DataFrame, time_max: float) -> DataFrame:
 
 def _paths(spark: SparkSession, base_dir: str) -> dict[str, str]:
     src = input_path(base_dir, charts.TABLE)
-    root = table_path(spark, "chart_imputer", src, input_version(spark, src), N_PATCHES, HOLDOUT_BUCKETS,
+    root = table_path(spark, "chart_imputer", input_key(spark, src), input_version(spark, src), N_PATCHES, HOLDOUT_BUCKETS,
                       sorted(asdict(SETTINGS).items()))
-    return {k: f"{root}/{k}" for k in ("weights", "config", "ranges", "history", "state", "state_arrays",
-                                       "best_arrays", "imputed")}
+    return {k: f"{root}/{k}" for k in ("weights", "config", "ranges", "history", "state", "imputed")}
 
 
 def train_imputer(spark: SparkSession, base_dir: str) -> dict:

@@ -17,7 +17,8 @@ from tidemark.operators import scaling
 from tidemark.operators.quantiles import exact_quantiles
 from tidemark.operators.ranking import global_rank
 from tidemark.operators.windows import patch_ids, time_point_rank, with_lag
-from tidemark.session import input_path, input_version, read_input, reuse_or_write, stored, table_path, write_table
+from tidemark.session import (input_key, input_path, input_version, read_input, reuse_or_write, stored,
+                              table_path, write_table)
 from tidemark.sources.records import classify_lines, quarantined_lines, record_observations
 
 TABLE = "chart_events"
@@ -81,7 +82,7 @@ def ingest_record_files(spark: SparkSession, base_dir: str) -> DataFrame:
     copy of each row.
     """
     src = input_path(base_dir, TABLE)
-    write_table(quarantined_lines(lines(spark, base_dir)), table_path(spark, "record_quarantine", src))
+    write_table(quarantined_lines(lines(spark, base_dir)), table_path(spark, "record_quarantine", input_key(spark, src)))
     return observations(spark, base_dir)
 
 
@@ -158,7 +159,7 @@ SELECT DISTINCT record_id, {_split_sql('record_id')} AS split FROM chart_events
 def assign_entity_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train/val/test (60/20/20) per record by seeded hash of the id; writes the splits table."""
     splits = with_split(lines(spark, base_dir).select("record_id").distinct())
-    return write_table(splits, table_path(spark, "record_splits", input_path(base_dir, TABLE)))
+    return write_table(splits, table_path(spark, "record_splits", input_key(spark, input_path(base_dir, TABLE))))
 
 
 VARIABLE_RANGES_SQL = f"""
@@ -178,7 +179,7 @@ def fit_record_ranges(obs: DataFrame) -> DataFrame:
 def variable_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-variable min/max and overall max time on train+val records; writes the ranges table."""
     ranges = fit_record_ranges(observations(spark, base_dir))
-    return write_table(ranges, table_path(spark, "record_ranges", input_path(base_dir, TABLE)))
+    return write_table(ranges, table_path(spark, "record_ranges", input_key(spark, input_path(base_dir, TABLE))))
 
 
 def build_samples(obs: DataFrame, ranges: DataFrame, history: float = HISTORY_HOURS,
@@ -229,8 +230,8 @@ def physionet_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def build():
         obs = observations(spark, base_dir)
-        ranges = write_table(fit_record_ranges(obs), table_path(spark, "record_ranges", src))
-        write_table(with_split(obs.select("record_id").distinct()), table_path(spark, "record_splits", src))
+        ranges = write_table(fit_record_ranges(obs), table_path(spark, "record_ranges", input_key(spark, src)))
+        write_table(with_split(obs.select("record_id").distinct()), table_path(spark, "record_splits", input_key(spark, src)))
         write_table(unranged_variables(obs, ranges), table_path(spark, "record_unranged_variables", *params))
         return build_samples(obs, ranges)
 

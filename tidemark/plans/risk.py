@@ -28,7 +28,7 @@ from tidemark.functions.vocab import CHART_FEATURES, CHART_LABEL
 from tidemark.models import mlp, store
 from tidemark.operators import metrics
 from tidemark.plans import charts
-from tidemark.session import input_path, input_version, table_path, write_table
+from tidemark.session import input_key, input_path, input_version, path_has_success, table_path, write_table
 
 HIDDEN = [64, 32]
 DROPOUT = 0.3
@@ -48,7 +48,7 @@ def stay_split():
 
 def _paths(spark: SparkSession, base_dir: str) -> dict[str, str]:
     src = input_path(base_dir, charts.TABLE)
-    root = table_path(spark, "risk_model", src, input_version(spark, src), HIDDEN, DROPOUT, EPOCHS, BATCH,
+    root = table_path(spark, "risk_model", input_key(spark, src), input_version(spark, src), HIDDEN, DROPOUT, EPOCHS, BATCH,
                       LEARNING_RATE, SEED, SHARD_ROWS)
     return {k: f"{root}/{k}" for k in ("weights", "scaler", "report")}
 
@@ -189,8 +189,9 @@ def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_risk_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every chart row with the saved model and scaler; write a headed CSV score file."""
-    path = table_path(spark, "risk_scores_csv", input_path(base_dir, charts.TABLE))
-    score_rows(spark, base_dir).write.mode("overwrite").option("header", "true").csv(path)
+    path = table_path(spark, "risk_scores_csv", input_key(spark, input_path(base_dir, charts.TABLE)))
+    if not path_has_success(spark, path):
+        score_rows(spark, base_dir).write.mode("overwrite").option("header", "true").csv(path)
     return spark.read.schema(SCORE_SCHEMA).option("header", "true").csv(path)
 
 
@@ -224,7 +225,7 @@ def explain_risk(spark: SparkSession, base_dir: str, n_perm: int = SHAPLEY_PERMU
     attributions = rows.mapInPandas(
         _shapley_rows(bc, n_perm),
         "icustayid double, charttime double, bloc int, feature string, z double, shap double")
-    attributions = write_table(attributions, table_path(spark, "risk_attributions", input_path(base_dir, charts.TABLE),
+    attributions = write_table(attributions, table_path(spark, "risk_attributions", input_key(spark, input_path(base_dir, charts.TABLE)),
                                                          n_perm))
     summary = attributions.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
     return attributions.join(F.broadcast(summary), "feature").select(
@@ -240,7 +241,7 @@ def fit_risk_tree(spark: SparkSession, base_dir: str, max_depth: int = TREE_DEPT
     Train+validation stays fit mean imputation and the tree (MLlib, distributed split finding);
     the fitted pipeline is written as Parquet tables. AUC uses leaf probabilities, ties half.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.feature import Imputer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -255,9 +256,12 @@ def fit_risk_tree(spark: SparkSession, base_dir: str, max_depth: int = TREE_DEPT
         Imputer(strategy="mean", inputCols=CHART_FEATURES, outputCols=imputed),
         VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
         DecisionTreeClassifier(maxDepth=max_depth, labelCol="label", featuresCol="features", seed=SEED)])
-    model = pipeline.fit(fit_rows)
-    path = table_path(spark, "risk_tree", input_path(base_dir, charts.TABLE), max_depth)
-    model.write().overwrite().save(path)
+    path = table_path(spark, "risk_tree", input_key(spark, input_path(base_dir, charts.TABLE)), max_depth)
+    if path_has_success(spark, path + "/metadata"):
+        model = PipelineModel.load(path)
+    else:
+        model = pipeline.fit(fit_rows)
+        model.write().save(path)
     tree = model.stages[-1]
     pred = model.transform(test_rows).select(
         "label", "prediction", vector_to_array("probability")[1].alias("score"))

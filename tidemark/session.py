@@ -61,19 +61,40 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+_CODE_DIGEST: list[str] = []
+
+
+def code_digest() -> str:
+    """Digest of this package's source, so tables written by other code versions are never reused."""
+    if not _CODE_DIGEST:
+        root = os.path.dirname(os.path.abspath(__file__))
+        h = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        h.update(name.encode("utf-8") + fh.read())
+        _CODE_DIGEST.append(h.hexdigest()[:12])
+    return _CODE_DIGEST[0]
+
+
 def table_path(spark: SparkSession, name: str, *key_parts) -> str:
-    """Path of table ``name`` for a given input/parameter fingerprint."""
-    return f"{tables_dir(spark)}/{name}/{fingerprint(*key_parts)}"
+    """Path of table ``name`` for a given input/parameter fingerprint and code version."""
+    return f"{tables_dir(spark)}/{name}/{fingerprint(code_digest(), *key_parts)}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet once and return the table read back.
 
-    Reading back cuts the lineage: later steps and any recomputation after a lost executor
-    start from the written files instead of re-running the whole plan.
+    Paths carry the code version, input version and parameters, so a complete table already at
+    ``path`` holds the same result and is reused; only a write that stopped half way (no
+    ``_SUCCESS`` marker) is replaced. Reading back cuts the lineage: later steps and any
+    recomputation after a lost executor start from the written files.
     """
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    if not path_has_success(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def reuse_or_write(df_factory, spark: SparkSession, path: str) -> DataFrame:
@@ -120,6 +141,29 @@ def ship_package(spark: SparkSession, workdir: str) -> str:
     return archive
 
 
+def input_key(spark: SparkSession, path: str) -> str:
+    """An input's path together with its modification time, for table fingerprints."""
+    return f"{path}@{input_version(spark, path)}"
+
+
+def latest_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
+    """Highest ``<base>/v=<n>`` folder holding a complete write, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            n = int(name[2:])
+            path = f"{base}/{name}"
+            if path_has_success(spark, path) and (best is None or n > best[0]):
+                best = (n, path)
+    return best
+
+
 def input_version(spark: SparkSession, path: str) -> int:
     """Modification time of an input file or folder, so stored results are rebuilt when it changes."""
     jvm = spark.sparkContext._jvm

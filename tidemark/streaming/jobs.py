@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeparse import ticks_to_ms
 from tidemark.functions.vocab import SENSOR_AXES
 from tidemark.plans import activity, charts, records, runs
-from tidemark.session import input_path, table_path
+from tidemark.session import input_key, input_path, table_path
 from tidemark.sources.charts import canonical_scores
 from tidemark.sources.records import classify_lines
 from tidemark.sources.sensors import tag_index
@@ -28,7 +28,7 @@ STREAM_RUN_MONITOR_SQL = runs.BEST_EPOCH_SQL
 
 
 def _paths(spark: SparkSession, name: str, base_dir: str, table: str) -> dict[str, str]:
-    root = table_path(spark, name, input_path(base_dir, table))
+    root = table_path(spark, name, input_key(spark, input_path(base_dir, table)))
     return {k: f"{root}/{k}" for k in ("checkpoint", "log", "aux_log", "quarantine", "table")}
 
 
@@ -60,7 +60,7 @@ def stream_record_ingest(spark: SparkSession, base_dir: str, max_files_per_trigg
     log = read_log(spark, paths["log"], "record_id string, t double, variable string, total double, n long")
     merged = log.groupBy("record_id", "t", "variable").agg(
         (F.sum("total") / F.sum("n")).alias("value"), F.sum("n").alias("n_lines"))
-    return compacted(spark, merged, paths["table"])
+    return compacted(spark, merged, log, paths["table"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -95,7 +95,7 @@ def stream_sensor_ingest(spark: SparkSession, base_dir: str, max_files_per_trigg
               .withColumn("t", ticks_to_ms("tick", "_origin"))
               .groupBy("record_id", "t", "var_idx")
               .agg((F.sum("total") / F.sum("n")).alias("value"), F.sum("n").alias("n_lines")))
-    return compacted(spark, merged, paths["table"])
+    return compacted(spark, merged, log, paths["table"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -120,7 +120,7 @@ def stream_risk_rollup(spark: SparkSession, base_dir: str, max_files_per_trigger
     merged = (log.groupBy("icustayid").agg(F.sum("n").alias("n_rows"),
                                            (F.sum("total") / F.sum("n")).alias("mean_mortality_pct"))
               .withColumn("risk", F.when(F.col("mean_mortality_pct") > 50, "high").otherwise("low")))
-    return compacted(spark, merged, paths["table"])
+    return compacted(spark, merged, log, paths["table"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -141,5 +141,6 @@ def stream_run_monitor(spark: SparkSession, base_dir: str, max_files_per_trigger
 
     run_until_caught_up(history, on_batch, paths["checkpoint"], "stream_run_monitor")
     schema = spark.read.parquet(input_path(base_dir, "run_history")).schema.simpleString()[7:-1].replace(":", " ")
-    log = read_log(spark, paths["log"], schema).drop("batch_id")
-    return compacted(spark, runs.best_epochs(log).select(*runs.BEST_EPOCH_COLUMNS), paths["table"])
+    log = read_log(spark, paths["log"], schema)
+    summary = runs.best_epochs(log.drop("batch_id")).select(*runs.BEST_EPOCH_COLUMNS)
+    return compacted(spark, summary, log, paths["table"])

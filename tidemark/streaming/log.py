@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import input_path, path_has_success
 
@@ -59,9 +60,14 @@ def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str)
     query.awaitTermination()
 
 
-def compacted(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
-    """Write the merged view as the compacted table and return it."""
-    merged.write.mode("overwrite").parquet(path)
-    if not path_has_success(spark, path):
-        raise RuntimeError(f"compacted table at {path} was not written")
-    return spark.read.parquet(path)
+def compacted(spark: SparkSession, merged: DataFrame, log: DataFrame, path: str) -> DataFrame:
+    """Write the merged view as a compacted table versioned by the batches it covers; return it.
+
+    Each version lives in ``<path>/v=<number of batches>``, so a newer compaction never removes an
+    older one and an unchanged log reuses its compaction.
+    """
+    n_batches = log.agg(F.max("batch_id")).collect()[0][0]
+    target = f"{path}/v={0 if n_batches is None else n_batches + 1}"
+    if not path_has_success(spark, target):
+        merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
