@@ -71,8 +71,6 @@ def records_patches() -> int:
 # ---------------------------------------------------------------------------------------------
 # Packing
 
-PACKED_SCHEMA_COLUMNS = ["record_id", "split", "h_n", "h_m", "h_t", "h_v", "q_n", "q_t", "q_y"]
-
 
 def pack_long(rows: DataFrame, id_col: str = "record_id") -> DataFrame:
     """Pack long sample rows into one row per sample of time-ordered ragged arrays.
@@ -85,10 +83,11 @@ def pack_long(rows: DataFrame, id_col: str = "record_id") -> DataFrame:
         F.col("value_scaled").alias("v")))
     tgt = F.when(F.col("role") == "target", F.struct(
         F.col("t_scaled").alias("t"), F.col("n").alias("n"), F.col("value_scaled").alias("v")))
+    pad = [F.first("pad_t").alias("pad_t")] if "pad_t" in rows.columns else []
     packed = rows.groupBy(id_col, "split").agg(F.array_sort(F.collect_list(hist)).alias("h"),
-                                               F.array_sort(F.collect_list(tgt)).alias("q"))
+                                               F.array_sort(F.collect_list(tgt)).alias("q"), *pad)
     return packed.select(
-        id_col, "split",
+        id_col, "split", *(["pad_t"] if pad else []),
         F.transform("h", lambda x: x["n"]).alias("h_n"), F.transform("h", lambda x: x["m"]).alias("h_m"),
         F.transform("h", lambda x: x["t"]).alias("h_t"), F.transform("h", lambda x: x["v"]).alias("h_v"),
         F.transform("q", lambda x: x["n"]).alias("q_n"), F.transform("q", lambda x: x["t"]).alias("q_t"),
@@ -119,10 +118,13 @@ def packed_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _to_samples(pdf: pd.DataFrame, with_targets: bool = True) -> list[dict]:
     out = []
+    has_pad = "pad_t" in pdf.columns
     for row in pdf.itertuples(index=False):
         s = dict(h_n=row.h_n, h_m=row.h_m, h_t=row.h_t, h_v=row.h_v, q_n=row.q_n, q_t=row.q_t)
         if with_targets:
             s["q_y"] = row.q_y
+        if has_pad:
+            s["pad_t"] = row.pad_t
         out.append(s)
     return out
 

@@ -1,0 +1,82 @@
+"""The forecaster trained on the other sample presets: admissions, climate stations, sensor chunks.
+
+Each preset's sample rows (see ``plans.admissions``, ``plans.stations`` and ``plans.activity``)
+are packed one row per sample and trained with the same shard-averaged loop as the record-file
+model; the job reports the saved model's macro errors on validation and test samples.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.vocab import ADMISSION_VALUE_COLUMNS, STATION_VALUE_COLUMNS
+from tidemark.models import store
+from tidemark.models.forecaster import ForecasterConfig
+from tidemark.plans import activity, admissions, stations
+from tidemark.plans.forecasting import TrainSettings, fit_packed, macro_by_split, model_from, pack_long, variable_index
+from tidemark.session import input_key, input_path, table_path, write_table
+
+SETTINGS = TrainSettings()
+ACTIVITY_SETTINGS = TrainSettings(hidden=32)
+STATION_SETTINGS = TrainSettings(hidden=32)
+
+
+def _config(n_vars: int, n_patches: int, hp: TrainSettings) -> ForecasterConfig:
+    return ForecasterConfig(n_vars=n_vars, n_patches=n_patches, hidden=hp.hidden, te_dim=hp.te_dim,
+                            node_dim=hp.node_dim, ff_dim=hp.ff_dim, dropout=hp.dropout)
+
+
+def _train_report(spark: SparkSession, name: str, src: str, rows: DataFrame, n_vars: int, n_patches: int,
+                  hp: TrainSettings) -> DataFrame:
+    root = table_path(spark, name, input_key(spark, src), n_vars, n_patches, sorted(asdict(hp).items()))
+    paths = {k: f"{root}/{k}" for k in ("weights", "config", "history", "state", "packed")}
+    packed = write_table(pack_long(rows), paths["packed"])
+    config = store.read_record(spark, paths["config"])
+    if config is None:
+        config = fit_packed(spark, packed, _config(n_vars, n_patches, hp), hp, paths)
+        store.write_record(spark, config, paths["config"])
+    params, cfg, config = model_from(spark, paths, config)
+    report = macro_by_split(spark, packed.filter(F.col("split").isin("val", "test")), params, cfg)
+    return report.select("split", F.col("n_rows").cast("long").alias("n_targets"), "mse", "mae",
+                         F.lit(int(config["best_epoch"])).alias("best_epoch"))
+
+
+def train_admission_forecaster(spark: SparkSession, base_dir: str, hp: TrainSettings = SETTINGS) -> DataFrame:
+    """Admission preset: 12 variables, 24 h history in three 8-hour patches, scaled values."""
+    samples = admissions.prepare_admission_samples(spark, base_dir)
+    rows = samples.select(F.col("hadm_id").cast("string").alias("record_id"), "split", "role",
+                          variable_index(ADMISSION_VALUE_COLUMNS).alias("n"), F.get(F.col("patch_ids"), 0).alias("m"),
+                          "t_scaled", "value_scaled")
+    return _train_report(spark, "admission_forecaster", input_path(base_dir, admissions.TABLE), rows,
+                         len(ADMISSION_VALUE_COLUMNS), 3, hp)
+
+
+def train_station_forecaster(spark: SparkSession, base_dir: str, hp: TrainSettings = STATION_SETTINGS) -> DataFrame:
+    """Station preset: 24 monthly chunks per station, 12 two-month patches, unscaled values.
+
+    Empty patches of a chunk sit at the chunk's scaled start time, like its padding.
+    """
+    obs = stations.observations(spark, base_dir)
+    time_max = obs.agg(F.max("t").alias("time_max"))
+    chunks = stations.chunk_rows(obs).crossJoin(F.broadcast(time_max))
+    n_patches = int(stations.HISTORY_MONTHS / stations.PATCH_MONTHS)
+    rows = chunks.select(
+        F.concat_ws("_", F.col("station_id").cast("string"), F.col("k").cast("string")).alias("record_id"), "split",
+        "role", variable_index(STATION_VALUE_COLUMNS).alias("n"),
+        F.when(F.col("role") == "history", F.floor(F.col("t_local") / stations.PATCH_MONTHS).cast("int")).alias("m"),
+        ((F.col("t_local") + F.col("t_bias")) / F.col("time_max")).alias("t_scaled"),
+        F.col("value").alias("value_scaled"), (F.col("t_bias") / F.col("time_max")).alias("pad_t"))
+    return _train_report(spark, "station_forecaster", input_path(base_dir, stations.TABLE), rows,
+                         len(STATION_VALUE_COLUMNS), n_patches, hp)
+
+
+def train_activity_forecaster(spark: SparkSession, base_dir: str, hp: TrainSettings = ACTIVITY_SETTINGS) -> DataFrame:
+    """Sensor preset: 4-second chunks, 12 channels, ten 300 ms patches over 3 s, scaled values."""
+    samples = activity.activity_patch_samples(spark, base_dir)
+    rows = samples.select(F.col("chunk_id").alias("record_id"), "split", "role", F.col("var_idx").alias("n"),
+                          F.col("patch_id").alias("m"), "t_scaled", "value_scaled")
+    n_patches = activity.HISTORY_MS // activity.PATCH_MS
+    return _train_report(spark, "activity_forecaster", input_path(base_dir, activity.TABLE), rows, 12, n_patches, hp)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.hashing import hash_bucket, seeded_hash, three_way_split
+from tidemark.functions.hashing import seeded_hash, three_way_split
 from tidemark.functions.vocab import RECORD_ID_PARAMETER, RECORD_VARIABLES, RECORD_VARIABLES_SORTED
 from tidemark.operators import scaling
 from tidemark.operators.quantiles import exact_quantiles
@@ -19,7 +19,7 @@ from tidemark.operators.ranking import global_rank
 from tidemark.operators.windows import patch_ids, time_point_rank, with_lag
 from tidemark.session import (input_key, input_path, input_version, read_input, reuse_or_write, stored,
                               table_path, write_table)
-from tidemark.sources.records import classify_lines, quarantined_lines, record_observations
+from tidemark.sources.records import quarantined_lines, record_observations
 
 TABLE = "chart_events"
 

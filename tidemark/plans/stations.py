@@ -13,7 +13,7 @@ from tidemark.functions.hashing import three_way_split
 from tidemark.functions.vocab import STATION_VALUE_COLUMNS
 from tidemark.operators import scaling
 from tidemark.operators.windows import explode_chunks, single_patch_id, span_chunk_count
-from tidemark.session import input_path, read_input, stored, table_path, write_table
+from tidemark.session import input_path, read_input, stored
 from tidemark.sources import wide
 
 TABLE = "station_rows"
