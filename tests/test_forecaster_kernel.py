@@ -84,3 +84,14 @@ def test_dropout_only_in_training(seed):
     b, _ = forward(p, cfg, batch)
     c, _ = forward(p, cfg, batch, np.random.default_rng(9))
     assert np.array_equal(a, b) and not np.array_equal(a, c)
+
+
+def test_empty_patches_sit_at_the_sample_padding_time():
+    samples = [dict(h_n=[], h_m=[], h_t=[], h_v=[], q_n=[0], q_t=[0.9], q_y=[0.1], pad_t=0.25),
+               dict(h_n=[1], h_m=[0], h_t=[0.1], h_v=[0.5], q_n=[1], q_t=[0.9], q_y=[0.2])]
+    batch = make_batch(samples, CFG.n_vars, CFG.n_patches)
+    per_sample = CFG.n_vars * CFG.n_patches
+    first = batch.seg < per_sample
+    assert np.allclose(batch.pt_t[first], 0.25) and (batch.flag[:per_sample] == 0).all()
+    second_empty = (batch.seg >= per_sample) & (batch.flag[batch.seg] == 0)
+    assert np.allclose(batch.pt_t[second_empty], 0.0)
