@@ -58,8 +58,9 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
               .withColumn("_pos", F.col("_p") * (F.col("n") - 1))
               .withColumn("_k", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))))
               .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
-    # a distinct value covers 0-based ranks [cum - w - start, cum - start)
-    located = (cum.join(F.broadcast(wanted), group_col)
+    # a distinct value covers 0-based ranks [cum - w - start, cum - start); the wanted ranks (one
+    # row per group and rank) are joined normally, so AQE broadcasts them only when they are small
+    located = (cum.join(wanted, group_col)
                .filter((F.col("_k") >= F.col("_cum") - F.col("_w") - F.col("_start"))
                        & (F.col("_k") < F.col("_cum") - F.col("_start")))
                .select(group_col, "_name", "_k", "_pos", "_frac", F.col(value_col).alias("_v")))
