@@ -327,16 +327,16 @@ def _dense_vector(map_col: str, names: list[str]):
 
 
 
-def pad_target_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each record's horizon as right-padded ``tt``, ``vals`` and ``mask`` arrays of one length L.
+def padded_sequences(samples: DataFrame, role: str) -> DataFrame:
+    """Each record's rows of one role as right-padded ``tt``, ``vals`` and ``mask`` of one length L.
 
-    L is the largest number of distinct target times of any record: a one-row aggregate joined
-    back with a broadcast. Per-record lists are bounded by the distinct times of a horizon.
+    L is the largest number of distinct times of that role in any record: a one-row aggregate
+    joined back with a broadcast. Per-record lists are bounded by the distinct times of a record.
+    Records without rows of the role get only zeros.
     """
-    samples = physionet_samples(spark, base_dir)
     names = RECORD_VARIABLES_SORTED
-    targets = samples.filter(F.col("role") == "target")
-    per_time = _cell_map(targets, ["record_id", "t_scaled"], "variable", "value_scaled")
+    rows = samples.filter(F.col("role") == role)
+    per_time = _cell_map(rows, ["record_id", "t_scaled"], "variable", "value_scaled")
     vals, mask = _dense_vector("cells", names)
     per_time = per_time.select("record_id", "t_scaled", vals.alias("v"), mask.alias("m"))
     per_record = (per_time.groupBy("record_id")
@@ -357,6 +357,20 @@ def pad_target_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
         F.concat(F.transform("pts", lambda p: p["m"]), F.array_repeat(zero_mask, F.col("pad"))).alias("mask"))
 
 
+def pad_target_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's horizon as right-padded time, value and mask arrays of one common length."""
+    return padded_sequences(physionet_samples(spark, base_dir), "target")
+
+
+def pad_history_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's 24-hour history as right-padded time, value and mask arrays of one length.
+
+    The layout models without patches consume: distinct history times ascending, 41 values and
+    mask bits per time in byte order of the variable names, zeros after the record's last time.
+    """
+    return padded_sequences(physionet_samples(spark, base_dir), "history")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reshaping
 
