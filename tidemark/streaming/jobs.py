@@ -17,7 +17,8 @@ from tidemark.session import input_key, input_path, table_path
 from tidemark.sources.charts import canonical_scores
 from tidemark.sources.records import classify_lines
 from tidemark.sources.sensors import tag_index
-from tidemark.streaming.log import compacted, read_log, run_until_caught_up, stream_table, write_batch
+from tidemark.streaming.log import (additive_merge, compact, distinct_merge, min_merge, run_until_caught_up,
+                                   stream_table, write_batch)
 
 
 # Once the stream has caught up, each table equals its batch job's result, stated in SQL.
@@ -29,7 +30,7 @@ STREAM_RUN_MONITOR_SQL = runs.BEST_EPOCH_SQL
 
 def _paths(spark: SparkSession, name: str, base_dir: str, table: str) -> dict[str, str]:
     root = table_path(spark, name, input_key(spark, input_path(base_dir, table)))
-    return {k: f"{root}/{k}" for k in ("checkpoint", "log", "aux_log", "quarantine", "table")}
+    return {k: f"{root}/{k}" for k in ("checkpoint", "log", "aux_log", "quarantine", "table", "aux_table")}
 
 
 # ---------------------------------------------------------------------------------------------
@@ -40,9 +41,9 @@ def stream_record_ingest(spark: SparkSession, base_dir: str, max_files_per_trigg
 
     Exact copies of a line (same record and line number) are dropped by streaming state, so a copy
     arriving in a later batch or after a restart is not counted again. Each batch logs partial
-    sums and counts per (record, time, variable) and quarantines unknown names; the table is the
-    sum of the partials (mean = total / count). The de-duplication state grows with the number of
-    distinct lines; large deployments should use the RocksDB state store.
+    sums and counts per (record, time, variable) and quarantines unknown names; each run folds
+    the new batches into the compacted totals (mean = total / count). The de-duplication state
+    grows with the number of distinct lines; large deployments should use the RocksDB state store.
     """
     paths = _paths(spark, "stream_record_ingest", base_dir, "chart_events")
     lines = stream_table(spark, base_dir, "chart_events", max_files_per_trigger).dropDuplicates(["record_id", "line_no"])
@@ -57,10 +58,10 @@ def stream_record_ingest(spark: SparkSession, base_dir: str, max_files_per_trigg
                     paths["quarantine"], batch_id)
 
     run_until_caught_up(lines, on_batch, paths["checkpoint"], "stream_record_ingest")
-    log = read_log(spark, paths["log"], "record_id string, t double, variable string, total double, n long")
-    merged = log.groupBy("record_id", "t", "variable").agg(
-        (F.sum("total") / F.sum("n")).alias("value"), F.sum("n").alias("n_lines"))
-    return compacted(spark, merged, log, paths["table"])
+    key = ["record_id", "t", "variable"]
+    sums = compact(spark, paths["log"], "record_id string, t double, variable string, total double, n long",
+                   paths["table"], additive_merge(key, ["total", "n"]))
+    return sums.select(*key, (F.col("total") / F.col("n")).alias("value"), F.col("n").alias("n_lines"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -88,14 +89,14 @@ def stream_sensor_ingest(spark: SparkSession, base_dir: str, max_files_per_trigg
         write_batch(tagged.filter(F.col("_tag").isNull()).drop("_tag"), paths["quarantine"], batch_id)
 
     run_until_caught_up(lines, on_batch, paths["checkpoint"], "stream_sensor_ingest")
-    log = read_log(spark, paths["log"], "record_id string, tick long, var_idx int, total double, n long")
-    origins = (read_log(spark, paths["aux_log"], "record_id string, first_tick long")
-               .groupBy("record_id").agg(F.min("first_tick").alias("_origin")))
-    merged = (log.join(origins, "record_id")
-              .withColumn("t", ticks_to_ms("tick", "_origin"))
-              .groupBy("record_id", "t", "var_idx")
-              .agg((F.sum("total") / F.sum("n")).alias("value"), F.sum("n").alias("n_lines")))
-    return compacted(spark, merged, log, paths["table"])
+    sums = compact(spark, paths["log"], "record_id string, tick long, var_idx int, total double, n long",
+                   paths["table"], additive_merge(["record_id", "tick", "var_idx"], ["total", "n"]))
+    origins = compact(spark, paths["aux_log"], "record_id string, first_tick long", paths["aux_table"],
+                      min_merge(["record_id"], "first_tick"))
+    return (sums.join(origins, "record_id")
+            .withColumn("t", ticks_to_ms("tick", "first_tick"))
+            .groupBy("record_id", "t", "var_idx")
+            .agg((F.sum("total") / F.sum("n")).alias("value"), F.sum("n").alias("n_lines")))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -104,8 +105,8 @@ def stream_sensor_ingest(spark: SparkSession, base_dir: str, max_files_per_trigg
 def stream_risk_rollup(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Keep the per-stay mortality roll-up current while score rows stream in.
 
-    Batches log per-stay partial sums and counts (ids normalised); the roll-up is their total,
-    written as one row per stay.
+    Batches log per-stay partial sums and counts (ids normalised); each run folds the new batches
+    into the compacted per-stay totals, one row per stay.
     """
     paths = _paths(spark, "stream_risk_rollup", base_dir, "risk_scores")
     scores = stream_table(spark, base_dir, "risk_scores", max_files_per_trigger)
@@ -116,11 +117,11 @@ def stream_risk_rollup(spark: SparkSession, base_dir: str, max_files_per_trigger
         write_batch(partial, paths["log"], batch_id)
 
     run_until_caught_up(scores, on_batch, paths["checkpoint"], "stream_risk_rollup")
-    log = read_log(spark, paths["log"], "icustayid string, total double, n long")
-    merged = (log.groupBy("icustayid").agg(F.sum("n").alias("n_rows"),
-                                           (F.sum("total") / F.sum("n")).alias("mean_mortality_pct"))
-              .withColumn("risk", F.when(F.col("mean_mortality_pct") > 50, "high").otherwise("low")))
-    return compacted(spark, merged, log, paths["table"])
+    sums = compact(spark, paths["log"], "icustayid string, total double, n long", paths["table"],
+                   additive_merge(["icustayid"], ["total", "n"]))
+    return sums.select("icustayid", F.col("n").alias("n_rows"),
+                       (F.col("total") / F.col("n")).alias("mean_mortality_pct"),
+                       F.when(F.col("total") / F.col("n") > 50, "high").otherwise("low").alias("risk"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -129,9 +130,9 @@ def stream_risk_rollup(spark: SparkSession, base_dir: str, max_files_per_trigger
 def stream_run_monitor(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Follow training logs as they stream in; keep each run's best epoch and stopping state.
 
-    Batches log their (run, epoch) rows once each; re-logged epochs arriving in other batches
-    are the same rows and collapse when the log is read. The best-epoch summary is recomputed
-    from the per-epoch rows, which are bounded by the epochs of each run.
+    Batches log their (run, epoch) rows once each; re-logged epochs arriving in other batches are
+    the same rows and collapse when new batches are folded into the compacted epoch rows. The
+    best-epoch summary is recomputed from those rows, which are bounded by the epochs of each run.
     """
     paths = _paths(spark, "stream_run_monitor", base_dir, "run_history")
     history = stream_table(spark, base_dir, "run_history", max_files_per_trigger)
@@ -141,6 +142,5 @@ def stream_run_monitor(spark: SparkSession, base_dir: str, max_files_per_trigger
 
     run_until_caught_up(history, on_batch, paths["checkpoint"], "stream_run_monitor")
     schema = spark.read.parquet(input_path(base_dir, "run_history")).schema.simpleString()[7:-1].replace(":", " ")
-    log = read_log(spark, paths["log"], schema)
-    summary = runs.best_epochs(log.drop("batch_id")).select(*runs.BEST_EPOCH_COLUMNS)
-    return compacted(spark, summary, log, paths["table"])
+    epochs = compact(spark, paths["log"], schema, paths["table"], distinct_merge(["run_id", "epoch"]))
+    return runs.best_epochs(epochs).select(*runs.BEST_EPOCH_COLUMNS)

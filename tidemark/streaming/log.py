@@ -2,9 +2,9 @@
 
 Each micro-batch writes its partial results to ``<log>/batch_id=<n>``, overwriting that folder
 if the batch is replayed after a failure, so a restart never counts a batch twice. The source's
-progress and any streaming state live in the query's checkpoint folder. Final tables are
-merged from the log on read (additive partial aggregates, or latest rows per key) and written
-compacted.
+progress and any streaming state live in the query's checkpoint folder. Final tables are built
+from compactions that fold each run's new batches into the previous compaction (additive
+partial aggregates, smallest values, or one row per key).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import input_path, path_has_success
+from tidemark.session import input_path, latest_version, path_has_success
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -60,14 +60,48 @@ def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str)
     query.awaitTermination()
 
 
-def compacted(spark: SparkSession, merged: DataFrame, log: DataFrame, path: str) -> DataFrame:
-    """Write the merged view as a compacted table versioned by the batches it covers; return it.
+def compact(spark: SparkSession, log_path: str, schema: str, path: str, merge) -> DataFrame:
+    """Fold new log batches into the latest compaction and return the new compaction.
 
-    Each version lives in ``<path>/v=<number of batches>``, so a newer compaction never removes an
-    older one and an unchanged log reuses its compaction.
+    Compactions live in ``<path>/v=<n>`` and cover batches ``0..n-1``. Only batches at or after the
+    latest compaction are read (the ``batch_id`` folders prune the scan); ``merge(previous, new)``
+    combines the previous compaction (or None) with them into the same layout. Nothing earlier
+    is rewritten, and an unchanged log reuses its compaction.
     """
-    n_batches = log.agg(F.max("batch_id")).collect()[0][0]
-    target = f"{path}/v={0 if n_batches is None else n_batches + 1}"
+    log = read_log(spark, log_path, schema)
+    top = log.agg(F.max("batch_id")).collect()[0][0]
+    n_batches = 0 if top is None else top + 1
+    last = latest_version(spark, path)
+    if last is not None and last[0] == n_batches:
+        return spark.read.parquet(last[1])
+    start = last[0] if last is not None else 0
+    new = log.filter(F.col("batch_id") >= start).drop("batch_id")
+    previous = spark.read.parquet(last[1]) if last is not None else None
+    target = f"{path}/v={n_batches}"
     if not path_has_success(spark, target):
-        merged.write.mode("overwrite").parquet(target)
+        merge(previous, new).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def additive_merge(key_cols: list[str], sum_cols: list[str]):
+    """``merge`` for partial sums: previous and new rows are added per key."""
+    def merge(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if previous is None else new.unionByName(previous)
+        return rows.groupBy(*key_cols).agg(*[F.sum(c).alias(c) for c in sum_cols])
+    return merge
+
+
+def min_merge(key_cols: list[str], min_col: str):
+    """``merge`` keeping the smallest value per key."""
+    def merge(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if previous is None else new.unionByName(previous)
+        return rows.groupBy(*key_cols).agg(F.min(min_col).alias(min_col))
+    return merge
+
+
+def distinct_merge(key_cols: list[str]):
+    """``merge`` keeping one row per key (rows with equal keys are copies)."""
+    def merge(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if previous is None else new.unionByName(previous)
+        return rows.dropDuplicates(key_cols)
+    return merge
