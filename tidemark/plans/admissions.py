@@ -131,7 +131,8 @@ def prepare_admission_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def build():
         obs = observations(spark, base_dir).withColumn("split", three_way_split(F.col("hadm_id").cast("string")))
-        write_table(obs.select("hadm_id", "split").distinct(), table_path(spark, "admission_splits", input_key(spark, src)))
+        write_table(obs.select("hadm_id", "split").distinct(),
+                    table_path(spark, "admission_splits", input_key(spark, src)))
         ranges = write_table(scaling.fit_ranges(obs.filter(F.col("split").isin("train", "val"))),
                              table_path(spark, "admission_ranges", input_key(spark, src)))
         t = F.col("t")

@@ -284,7 +284,8 @@ def clean_chart_missing(spark: SparkSession, base_dir: str,
     filled = kept.crossJoin(F.broadcast(means)).select(
         *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) if c in CHART_FEATURES else F.col(c)
           for c in rows.columns])
-    return write_table(filled, table_path(spark, "chart_cleaned", input_key(spark, input_path(base_dir, TABLE)), min_present))
+    path = table_path(spark, "chart_cleaned", input_key(spark, input_path(base_dir, TABLE)), min_present)
+    return write_table(filled, path)
 
 
 # ---------------------------------------------------------------------------------------------

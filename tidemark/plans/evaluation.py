@@ -262,7 +262,8 @@ def classification_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     co = read_input(spark, base_dir, CLASS_OUTPUTS)
     binary = (co.filter((F.col("task") == "mortality") & ~F.isnan(F.col("labels")[0]))
               .select("run_id", "task",
-                      ((F.col("logits")[0] >= 0).cast("double") == F.col("labels")[0]).cast("double").alias("correct")))
+                      ((F.col("logits")[0] >= 0).cast("double") == F.col("labels")[0])
+                      .cast("double").alias("correct")))
     multi = (co.filter((F.col("task") == "activity") & (F.col("observed") == 1)
                        & F.array_contains("labels", 1.0))
              .select("run_id", "task",
