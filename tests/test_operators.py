@@ -160,3 +160,12 @@ def test_binary_cross_entropy_is_stable(spark):
     df = spark.createDataFrame([(800.0, 1.0), (-800.0, 0.0), (0.0, 1.0)], "z double, y double")
     got = [r[0] for r in df.select(metrics.binary_cross_entropy(F.col("z"), F.col("y"))).collect()]
     assert got[0] == 0.0 and got[1] == 0.0 and math.isclose(got[2], math.log(2))
+
+
+def test_describe_text_counts_unique_and_top_with_ties_to_smallest(spark):
+    from tidemark.operators.describe import describe_text
+
+    df = spark.createDataFrame([("b", "x"), ("a", "x"), ("b", None), ("a", "y"), (None, "y")], "u string, v string")
+    got = {r["column_name"]: r for r in describe_text(df, ["u", "v"]).collect()}
+    assert (got["u"]["n"], got["u"]["unique"], got["u"]["top"], got["u"]["freq"]) == (4, 2, "a", 2)
+    assert (got["v"]["n"], got["v"]["unique"], got["v"]["top"], got["v"]["freq"]) == (4, 2, "x", 2)

@@ -14,7 +14,8 @@ from tidemark.functions.hashing import hash_bucket
 from tidemark.functions.timeparse import epoch_seconds_to_text, integer_id_text, nan_to_null
 from tidemark.functions.vocab import CHART_FEATURES, CHART_LABEL
 from tidemark.operators import scaling
-from tidemark.operators.quantiles import approx_quantiles, exact_quantiles
+from tidemark.operators.describe import describe_numeric
+from tidemark.operators.quantiles import approx_quantiles
 from tidemark.operators.ranking import global_rank
 from tidemark.session import input_key, input_path, read_input, table_path, write_table
 from tidemark.sources.charts import canonical_scores, present_count, unpivot_features
@@ -106,15 +107,7 @@ def chart_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     Moments come from one partial/final aggregate; quartiles are exact and computed by
     distributed ranking of the distinct values (``operators.quantiles.exact_quantiles``).
     """
-    rows = chart(spark, base_dir)
-    long = rows.unpivot([], [nan_to_null(F.col(c).cast("double")).alias(c) for c in _ALL_COLUMNS],
-                        "column_name", "value")
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = exact_quantiles(long, "column_name", "value", QUARTILES).drop("n")
-    return (moments.join(quart, "column_name", "left")
-            .select("column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"))
+    return describe_numeric(chart(spark, base_dir), _ALL_COLUMNS)
 
 
 
