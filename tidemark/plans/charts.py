@@ -15,7 +15,7 @@ from tidemark.functions.timeparse import epoch_seconds_to_text, integer_id_text,
 from tidemark.functions.vocab import CHART_FEATURES, CHART_LABEL
 from tidemark.operators import scaling
 from tidemark.operators.describe import describe_numeric
-from tidemark.operators.quantiles import approx_quantiles
+from tidemark.operators.quantiles import approx_quantiles, exact_quantiles
 from tidemark.operators.ranking import global_rank
 from tidemark.session import input_key, input_path, read_input, table_path, write_table
 from tidemark.sources.charts import canonical_scores, present_count, unpivot_features
@@ -128,15 +128,18 @@ STAY_VITAL_SUMMARY_SQL = " UNION ALL ".join(
 def stay_vital_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stay and vital: n, mean, median, min, max and sample deviation (2 decimals).
 
-    Groups are (stay, vital) with one value per 4-hour block, so the exact median's buffer is
-    bounded by a stay's length.
+    Moments are plain aggregates; the interpolated median comes from distributed ranking of the
+    values (``exact_quantiles``), so even a stay holding a large share of the table is never
+    buffered in one aggregation.
     """
-    long = unpivot_features(chart(spark, base_dir), ["icustayid"]).filter(F.col("value").isNotNull())
-    agg = long.groupBy("icustayid", "feature").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.median("value").alias("median"),
+    long = (unpivot_features(chart(spark, base_dir), ["icustayid"]).filter(F.col("value").isNotNull())
+            .withColumn("_g", F.concat_ws("|", F.col("icustayid").cast("string"), F.col("feature"))))
+    agg = long.groupBy("_g", "icustayid", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"), F.stddev_samp("value").alias("std"))
-    return agg.select("icustayid", "feature", "n",
-                      *[_round2(F.col(c)).alias(c) for c in ["mean", "median", "min", "max", "std"]])
+    medians = exact_quantiles(long.select("_g", "value"), "_g", "value", {"median": 0.5}).drop("n")
+    return agg.join(medians, "_g").select(
+        "icustayid", "feature", "n", *[_round2(F.col(c)).alias(c) for c in ["mean", "median", "min", "max", "std"]])
 
 
 def _stay_order():
@@ -178,12 +181,19 @@ WITH ranked AS (
 
 
 def stay_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The middle row (0-based position floor(n / 2)) of every stay as feature/value pairs."""
-    w = Window.partitionBy("icustayid").orderBy(*_stay_order())
-    mid = (chart(spark, base_dir)
-           .withColumn("_pos", F.row_number().over(w) - 1)
-           .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("icustayid")))
-           .filter(F.col("_pos") == F.floor(F.col("_n") / 2)))
+    """The middle row (0-based position floor(n / 2)) of every stay as feature/value pairs.
+
+    Rows are ranked once over the whole table by (stay, chart time, block, values); a row's
+    position in its stay is its rank minus the stay's first rank, so no stay is sorted in one
+    task. Exact repeats are told apart by a row id, which only breaks ties between equal rows.
+    """
+    rows = chart(spark, base_dir).withColumn("_row", F.monotonically_increasing_id())
+    order = ["icustayid", "charttime", "bloc"] + [f"_o_{f}" for f in CHART_FEATURES] + ["_row"]
+    keyed = rows.select("*", *[nan_to_null(f).alias(f"_o_{f}") for f in CHART_FEATURES])
+    ranked = global_rank(keyed, order, "_rank")
+    stays = ranked.groupBy("icustayid").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    mid = (ranked.join(stays, "icustayid")
+           .filter(F.col("_rank") - F.col("_first") == F.floor(F.col("_n") / 2)))
     return unpivot_features(mid, ["icustayid", "charttime"]).select("icustayid", "charttime", "feature", "value")
 
 
