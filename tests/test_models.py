@@ -64,3 +64,48 @@ def test_forecaster_training_and_graph_laws(spark, small_dir):
         forecasting._graph_rows(bc, cfg), "record_id string, patch_id int, src string, dst string, weight double")
     sums = edges.groupBy("record_id", "patch_id", "src").agg(F.sum("weight").alias("s")).collect()
     assert sums and all(abs(r["s"] - 1.0) < 1e-6 for r in sums)
+
+
+def test_risk_jobs_laws(spark, small_dir):
+    from tidemark.functions.vocab import CHART_FEATURES
+    from tidemark.plans import risk
+
+    scores = risk.score_risk_file(spark, small_dir)
+    bad = scores.filter((F.col("mortality_pct") < 0) | (F.col("mortality_pct") > 100)
+                        | (F.abs(F.col("mortality_pct") + F.col("survival_pct") - 100) > 0.011)
+                        | ((F.col("predicted_class") == 1) & (F.col("mortality_pct") < 49.995))
+                        | ((F.col("predicted_class") == 0) & (F.col("mortality_pct") > 50.005)))
+    assert scores.count() == spark.read.parquet(f"{small_dir}/chart_rows.parquet").count() and bad.count() == 0
+
+    tree = risk.fit_risk_tree(spark, small_dir).collect()[0]
+    assert tree["depth"] <= 5 and tree["n_leaves"] <= 32
+
+    weights, scaler = risk.load(spark, small_dir)
+    shap = risk.explain_risk(spark, small_dir)
+    per_row = shap.groupBy("icustayid", "charttime", "bloc", F.col("z").isNotNull()).agg(F.count("*").alias("k"))
+    assert per_row.filter(F.col("k") % len(CHART_FEATURES) != 0).count() == 0
+    rows = risk.standardized(spark.read.parquet(f"{small_dir}/chart_rows.parquet"), scaler).limit(5).collect()
+    x = np.array([r["x"] for r in rows])
+    gap = mlp.probability(weights, x) - mlp.probability(weights, np.zeros_like(x))
+    phi = mlp.shapley_permutation(weights, x, np.zeros(x.shape[1]), risk.SHAPLEY_PERMUTATIONS)
+    assert np.allclose(phi.sum(axis=1), gap)
+
+
+def test_imputation_keeps_present_cells_and_fills_the_rest(spark, small_dir):
+    from tidemark.functions.vocab import CHART_FEATURES
+    from tidemark.plans import imputation
+
+    rows = spark.read.parquet(f"{small_dir}/chart_rows.parquet")
+    out = imputation.impute_chart_missing(spark, small_dir)
+    assert out.count() == rows.count()
+    missing = sum((F.col(f).isNull() | F.isnan(f)).cast("int") for f in CHART_FEATURES)
+    assert out.filter(missing > 0).count() == 0
+    key = ["icustayid", "charttime", "bloc"]
+    # rows are matched by key only where the key is unique (one stay has two different rows at one time)
+    unique_keys = rows.groupBy(*key).count().filter(F.col("count") == 1).drop("count")
+    original = rows.join(unique_keys, key, "left_semi").select(*key, *[F.col(f).alias("o_" + f) for f in CHART_FEATURES])
+    joined = out.join(unique_keys, key, "left_semi").join(original, key)
+    changed = sum(((~F.isnan("o_" + f)) & (F.col("o_" + f) != F.col(f))).cast("int") for f in CHART_FEATURES)
+    assert joined.filter(changed > 0).count() == 0
+    assert out.agg(F.sum("n_imputed")).collect()[0][0] == rows.select(
+        sum((F.col(f).isNull() | F.isnan(f)).cast("int") for f in CHART_FEATURES).alias("m")).agg(F.sum("m")).collect()[0][0]
