@@ -169,3 +169,13 @@ def test_describe_text_counts_unique_and_top_with_ties_to_smallest(spark):
     got = {r["column_name"]: r for r in describe_text(df, ["u", "v"]).collect()}
     assert (got["u"]["n"], got["u"]["unique"], got["u"]["top"], got["u"]["freq"]) == (4, 2, "a", 2)
     assert (got["v"]["n"], got["v"]["unique"], got["v"]["top"], got["v"]["freq"]) == (4, 2, "x", 2)
+
+
+def test_lag_with_and_without_seed(spark):
+    from tidemark.operators.windows import with_lag
+
+    df = spark.createDataFrame([("a", 1.0, 10.0), ("a", 2.0, 20.0), ("b", 1.0, 5.0)], "k string, t double, v double")
+    plain = {(r["k"], r["t"]): r["prev_v"] for r in with_lag(df, ["k"], "t", ["v"]).collect()}
+    assert plain == {("a", 1.0): None, ("a", 2.0): 10.0, ("b", 1.0): None}
+    seeded = {(r["k"], r["t"]): r["prev_v"] for r in with_lag(df, ["k"], "t", ["v"], seeds={"v": F.lit(-1.0)}).collect()}
+    assert seeded == {("a", 1.0): -1.0, ("a", 2.0): 10.0, ("b", 1.0): -1.0}

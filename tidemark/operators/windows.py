@@ -73,11 +73,18 @@ def span_chunk_count(span: float, history: float, horizon: float) -> int:
 
 
 def with_lag(obs: DataFrame, key_cols: list[str], order_col: str, value_cols: list[str],
-             prefix: str = "prev_") -> DataFrame:
-    """Previous row's values within each key by ``order_col`` (NULL for the first row)."""
+             prefix: str = "prev_", seeds: dict[str, Column] | None = None) -> DataFrame:
+    """Previous row's values within each key by ``order_col``.
+
+    The first row of a key gets NULL, or the given seed expression for that column (for example a
+    value joined from the end of an earlier window), which makes this a one-step shift.
+    """
     w = Window.partitionBy(*key_cols).orderBy(order_col)
     for c in value_cols:
-        obs = obs.withColumn(prefix + c, F.lag(c).over(w))
+        lagged = F.lag(c).over(w)
+        if seeds and c in seeds:
+            lagged = F.when(F.row_number().over(w) == 1, seeds[c]).otherwise(lagged)
+        obs = obs.withColumn(prefix + c, lagged)
     return obs
 
 
