@@ -179,3 +179,17 @@ def test_lag_with_and_without_seed(spark):
     assert plain == {("a", 1.0): None, ("a", 2.0): 10.0, ("b", 1.0): None}
     seeded = {(r["k"], r["t"]): r["prev_v"] for r in with_lag(df, ["k"], "t", ["v"], seeds={"v": F.lit(-1.0)}).collect()}
     assert seeded == {("a", 1.0): -1.0, ("a", 2.0): 10.0, ("b", 1.0): -1.0}
+
+
+def test_subsample_by_count_and_fraction_keeps_whole_time_points(spark):
+    from tidemark.plans.records import subsample_points
+
+    rows = [("r", float(t), v, 1.0) for t in range(7) for v in ("HR", "Temp")] + [("s", 0.0, "HR", 1.0)]
+    obs = spark.createDataFrame(rows, "record_id string, t double, variable string, value double")
+    for amount, expected in ((3, {"r": 3, "s": 1}), (0.5, {"r": 3})):
+        kept = subsample_points(obs, amount)
+        per = {r["record_id"]: r for r in kept.groupBy("record_id").agg(
+            F.countDistinct("t").alias("n_t"), F.count("*").alias("n")).collect()}
+        assert {k: v["n_t"] for k, v in per.items()} == expected
+        assert all(v["n"] == 2 * v["n_t"] for k, v in per.items() if k == "r")
+        assert sorted(subsample_points(obs, amount).collect()) == sorted(kept.collect())

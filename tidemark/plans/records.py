@@ -484,17 +484,21 @@ def _point_hash(record_col: str = "record_id", t_col: str = "t"):
 
 
 def subsample_timepoints(spark: SparkSession, base_dir: str, fraction: float = 0.5) -> DataFrame:
-    """Keep ``floor(fraction * n)`` randomly chosen time points per record, all variables together.
+    """Keep ``floor(fraction * n)`` randomly chosen time points per record, all variables together."""
+    return subsample_points(observations(spark, base_dir), fraction)
+
+
+def subsample_points(obs: DataFrame, amount: float) -> DataFrame:
+    """Keep random time points per record: ``amount`` of them when above 1, else that fraction.
 
     Time points are ordered by a seeded hash of (record, time) and the first ones kept, so a
     rerun keeps the same points regardless of partitioning.
     """
-    obs = observations(spark, base_dir)
     points = obs.select("record_id", "t").distinct().withColumn("_h", _point_hash())
     w = Window.partitionBy("record_id").orderBy("_h", "t")
     chosen = (points.withColumn("_r", F.row_number().over(w))
                     .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("record_id")))
-                    .filter(F.col("_r") <= F.floor(F.col("_n") * fraction))
+                    .filter(F.col("_r") <= (F.lit(int(amount)) if amount > 1 else F.floor(F.col("_n") * amount)))
                     .select("record_id", "t"))
     return obs.join(chosen, ["record_id", "t"], "left_semi").select("record_id", "t", "variable", "value")
 
