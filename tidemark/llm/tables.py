@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -40,3 +41,8 @@ def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 def fold(id_col: str, folds: int) -> Column:
     """Stable fold of a row: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def vocabulary_folder() -> str:
+    """Folder of the tokenizer files when a job is given none: environment variable TOKENIZER_DIR."""
+    return os.environ["TOKENIZER_DIR"]
