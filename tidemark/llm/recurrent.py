@@ -14,6 +14,8 @@ from tidemark.llm import words
 TABLE_ROWS, WIDTH, HIDDEN = 1 << 15, 16, 8
 LEADING_BYTES = (3, 4, 5, 6, 7)
 WINDOW, STEP = 32, 16  # words
+# Share of words hidden in training, so that no single rare word explains a label.
+HIDDEN_WORDS = 0.2
 
 Weights = dict[str, np.ndarray]
 
@@ -46,7 +48,7 @@ def new_weights(seed: int = 3) -> Weights:
         return (random.standard_normal(shape) * scale).astype(np.float32)
 
     gates = 3 * HIDDEN
-    return {"table": drawn(TABLE_ROWS, WIDTH, scale=0.1), "into": drawn(2, WIDTH, gates, scale=WIDTH ** -0.5),
+    return {"table": drawn(TABLE_ROWS, WIDTH, scale=0.01), "into": drawn(2, WIDTH, gates, scale=WIDTH ** -0.5),
             "shift": np.zeros((2, 1, gates), np.float32), "state": drawn(2, HIDDEN, gates, scale=HIDDEN ** -0.5),
             "look": drawn(2 * HIDDEN, scale=0.1), "out": drawn(2 * HIDDEN, scale=0.3), "bias": np.full(1, -2, np.float32)}
 
@@ -98,19 +100,24 @@ def score(weights: Weights, rows: np.ndarray, first: np.ndarray, at_once: int =
     return _sigmoid(np.maximum.reduceat(logit, np.searchsorted(text, np.arange(len(first) - 1))).astype(float))
 
 
+def _forward(weights: Weights, rows: np.ndarray, kept: tuple[list, list] | None = None) -> tuple[np.ndarray, ...]:
+    """Word vectors, states, attention, pooled states and logits of windows given as table rows."""
+    filled = (rows[:, :, 0] > 0).T.astype(np.float32)
+    x = (weights["table"][rows] * (rows > 0)[..., None]).sum(axis=2).reshape(-1, WIDTH)
+    places = np.arange(len(x)).reshape(-1, WINDOW).T
+    states = np.concatenate([_read(weights, x @ weights["into"][side] + weights["shift"][side], places, side,
+                                   kept[side] if kept else None) for side in (0, 1)], axis=2)
+    return x, places, states, *_pool(weights, states, filled)
+
+
 def gradients(weights: Weights, rows: np.ndarray, text: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
     """Mean log loss of a batch and its gradients.
 
     ``rows`` holds (window, word, feature) table rows, ``text`` each window's position in
     ``labels``. The odds of a text are the sum of its windows' odds.
     """
-    count, filled = len(rows), (rows[:, :, 0] > 0).T.astype(np.float32)
-    x = (weights["table"][rows] * (rows > 0)[..., None]).sum(axis=2).reshape(-1, WIDTH)
-    places = np.arange(count * WINDOW).reshape(count, WINDOW).T
-    kept: list[list] = [[], []]
-    inputs = [x @ weights["into"][side] + weights["shift"][side] for side in (0, 1)]
-    states = np.concatenate([_read(weights, inputs[side], places, side, kept[side]) for side in (0, 1)], axis=2)
-    share, pooled, logit = _pool(weights, states, filled)
+    kept: tuple[list, list] = [], []
+    x, places, states, share, pooled, logit = _forward(weights, rows, kept)
     odds = np.exp(np.clip(logit, -30, 30))
     total = np.bincount(text, odds, len(labels))
     chance = total / (1 + total)
@@ -125,7 +132,7 @@ def gradients(weights: Weights, rows: np.ndarray, text: np.ndarray, labels: np.n
     out |= {"out": pooled.T @ d_logit, "bias": d_logit.sum(keepdims=True), "look": np.einsum("tn,tnh->h", d_look, states)}
     d_x = np.zeros_like(x)
     for side in (0, 1):
-        d_inputs, d_h = np.empty_like(inputs[side]), np.zeros((count, HIDDEN), np.float32)
+        d_inputs, d_h = np.empty((len(x), 3 * HIDDEN), x.dtype), np.zeros((len(rows), HIDDEN), x.dtype)
         for t, h, z, r, c, u in reversed(kept[side]):
             d_h = d_h + d_states[t, :, side * HIDDEN:(side + 1) * HIDDEN]
             d_c = d_h * (1 - z) * (1 - c * c)
@@ -143,22 +150,43 @@ def gradients(weights: Weights, rows: np.ndarray, text: np.ndarray, labels: np.n
     return float(loss), out
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 320, batch: int = 64, rate: float = 0.01) -> Weights:
-    """Train with about ``steps`` steps of Adam on texts given as (window, word, feature) table rows."""
+def _chosen(weights: Weights, texts: list[np.ndarray], most: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Up to ``most`` windows of each text: half of them its highest ones so far, the others at random."""
+    ends = np.cumsum([len(text) for text in texts])
+    logits = [_forward(weights, part)[-1] for part in np.array_split(np.concatenate(texts), -(-ends[-1] // 2048))]
+    out = []
+    for text, logit in zip(texts, np.split(np.concatenate(logits), ends[:-1]), strict=True):
+        order = np.argsort(-logit)
+        out.append(text[np.concatenate([order[:most // 2], random.permutation(order[most // 2:])[:most - most // 2]])])
+    return out
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 240, batch: int = 64, rate: float = 0.01,
+        most: int = 8) -> Weights:
+    """Train with about ``steps`` steps of Adam on texts given as (window, word, feature) table rows.
+
+    A step sees ``most`` windows of a text. They are chosen anew a few times, so that windows which
+    the network rates too high are corrected, as one such window decides the score of a text.
+    Steps on the table are damped where its gradients are small, as they are for words seen once.
+    """
     weights, random = new_weights(), np.random.default_rng(5)
     first = {name: np.zeros_like(value) for name, value in weights.items()}
     second = {name: np.zeros_like(value) for name, value in weights.items()}
-    done = 0
+    done, some_windows = 0, texts
     while texts and done < steps:
+        if done * 5 // steps != (done - -(-len(texts) // batch)) * 5 // steps:
+            some_windows = _chosen(weights, texts, most, random)
         order = random.permutation(len(texts))
         for a in range(0, len(order), batch):
             some = order[a:a + batch]
-            text = np.repeat(np.arange(len(some)), [len(texts[i]) for i in some])
-            _, slope = gradients(weights, np.concatenate([texts[i] for i in some]), text, labels[some])
+            text = np.repeat(np.arange(len(some)), [len(some_windows[i]) for i in some])
+            rows = np.concatenate([some_windows[i] for i in some]).astype(np.int32)
+            rows *= random.random((*rows.shape[:2], 1)) > HIDDEN_WORDS
+            _, slope = gradients(weights, rows, text, labels[some])
             done += 1
             for name, value in weights.items():
                 first[name] += 0.1 * (slope[name] - first[name])
                 second[name] += 0.002 * (slope[name] ** 2 - second[name])
                 pace = rate * (1 - 0.998 ** done) ** 0.5 / (1 - 0.9 ** done)
-                value -= pace * first[name] / (np.sqrt(second[name]) + 1e-8)
+                value -= pace * first[name] / (np.sqrt(second[name]) + (1e-3 if name == "table" else 1e-8))
     return weights

@@ -16,7 +16,7 @@ from tidemark.session import read_input
 
 THRESHOLD = 0.7
 # Most labelled rows to train on, chosen by a hash of their id, and windows drawn from each.
-FIT_ROWS, FIT_WINDOWS = 4000, 8
+FIT_ROWS, FIT_WINDOWS = 3000, 32
 
 
 def _examples(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -31,7 +31,7 @@ def _examples(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
                 mine = np.flatnonzero(text == i)
                 mine = np.random.default_rng(len(mine)).permutation(mine)[:most]
                 at = start[mine][:, None] + np.arange(recurrent.WINDOW)
-                out.append(rows[np.where(at < end[mine][:, None], at, len(rows) - 1)].tobytes())
+                out.append(rows[np.where(at < end[mine][:, None], at, len(rows) - 1)].astype(np.uint16).tobytes())
         yield pa.record_batch([batch["label"], pa.array(out, pa.binary())], ["label", "windows"])
 
 
@@ -45,7 +45,7 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, label_col: str, id_c
             .mapInArrow(partial(_examples, most=FIT_WINDOWS), "label int, windows binary")
             .orderBy("windows", "label").collect())
     shape = (-1, recurrent.WINDOW, 1 + len(recurrent.LEADING_BYTES))
-    texts = [np.frombuffer(r["windows"], np.int32).reshape(shape) for r in rows]
+    texts = [np.frombuffer(r["windows"], np.uint16).reshape(shape) for r in rows]
     return recurrent.fit(texts, np.array([r["label"] for r in rows]))
 
 
