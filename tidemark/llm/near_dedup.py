@@ -1,9 +1,10 @@
 """Near duplicates by MinHash: banded signatures propose pairs, full shingle sets confirm them.
 
 Documents with equal shingle sets form one class, so groups of copies cost one row each. Classes
-that share a band meet in that band's bucket. Every member is first compared with the bucket's
-smallest member; what is linked by then needs no further pair, and only members of a bucket that
-are still in different components are compared with each other, in blocks of bounded size.
+that share a band meet in that band's bucket. Each class is first compared with those that are the
+smallest member of several of its buckets. What is linked by then needs no further pair, and only
+members of a bucket that are still in different components are compared with each other, in blocks
+of bounded size.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ PERCENT = 75
 BANDS, ROWS = 32, 4
 # Pairs whose signatures agree this much less than the threshold asks are 4.5 deviations away from it.
 SLACK = 4.5
-BLOCK = 1024  # members of a bucket compared at once
+HUB_BANDS = 3  # buckets of a class in which another must be the smallest to be compared first
+LOWEST = 1024  # smallest shingle hashes that refine the comparison inside a block
+BLOCK = 256  # members of a bucket compared at once
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -83,6 +86,23 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= _cutoff(percent)))
 
 
+def _lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest hashes of each text's shingles, 32 bits each: the whole set unless it is larger."""
+    for batch in batches:
+        low = [np.unique((found[:LOWEST] >> np.uint64(32)).astype(np.int64)) for found in shingle_sets(batch["text"])]
+        yield pa.record_batch([batch["id"], pa.array(low, pa.list_(pa.int64()))], ["id", "lowest"])
+
+
+def may_link(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets, known by their smallest hashes, may be similar enough."""
+    ends = [part[-1] for part in (left, right) if len(part) > 0.99 * LOWEST]
+    if ends:  # both are complete up to the smaller end
+        left, right = left[left <= min(ends)], right[right <= min(ends)]
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    union, share = max(1, len(left) + len(right) - both), percent / 100
+    return both / union >= share - (SLACK * (share * (1 - share) / union) ** 0.5 if ends else 0.01)
+
+
 def _pairs_in_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Similar pairs across components within each block, given only by the first band they share."""
     for batch in batches:
@@ -90,12 +110,15 @@ def _pairs_in_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterato
             members = batch["members"][row].values
             ids, component, side = (members.field(c).to_numpy() for c in ("id", "component", "side"))
             keys, band = _matrix(members.field("bands")), batch["band"][row].as_py()
+            lowest = members.field("lowest")
             signatures, whole = keys.view(np.uint16), batch["lo"][row] == batch["hi"][row]
             out = []
             for i in range(len(ids) - 1):
                 other = np.flatnonzero((component[i + 1:] != component[i]) & (whole | (side[i + 1:] != side[i]))) + i + 1
                 other = other[(signatures[other] == signatures[i]).mean(axis=1) >= _cutoff(percent)]
                 other = other[(keys[other] == keys[i]).argmax(axis=1) == band]
+                mine = lowest[i].values.to_numpy()
+                other = other[[may_link(mine, lowest[int(j)].values.to_numpy(), percent) for j in other]]
                 out.append(np.stack([np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])]))
             if out:
                 a, b = np.concatenate(out, axis=1)
@@ -141,7 +164,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def signed(name: str) -> DataFrame:
         return classes.select(F.col("id").alias(name), F.col("bands").alias(f"bands_{name}"))
 
-    stars = (members.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    stars = (members.where("id > hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).count()
+             .where(F.col("count") >= HUB_BANDS)
              .join(signed("b"), "b").join(signed("a"), "a").select("a", "b", "bands_a", "bands_b")
              .mapInArrow(partial(_alike, percent=percent), "a long, b long"))
     links = _links(stored(stars), texts, percent)
@@ -150,12 +174,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band", "key"))
+    met = stored(placed.join(mixed, ["band", "key"]))
+    involved = stored(met.select("id").distinct(), hint=True)
+    lowest = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"])
+                    .mapInArrow(_lowest, "id long, lowest array<long>"))
     sides = F.ceil(F.col("n") / BLOCK).cast("int")
-    blocks = (placed.join(mixed, ["band", "key"]).join(classes, "id")
+    blocks = (met.join(classes, "id").join(lowest, "id")
               .withColumn("side", F.pmod(F.xxhash64("id"), sides).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
               .groupBy("band", "key", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"))
-              .agg(F.collect_list(F.struct("id", "component", "side", "bands")).alias("members"))
+              .agg(F.collect_list(F.struct("id", "component", "side", "bands", "lowest")).alias("members"))
               .select("band", "lo", "hi", "members"))
     rest = stored(blocks.mapInArrow(partial(_pairs_in_blocks, percent=percent), "a long, b long"))
     stars = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
