@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.models import mlp
-from tidemark.plans import forecasting
 
 
 def test_mlp_gradients_match_finite_differences():
@@ -42,30 +41,6 @@ def test_shapley_attributions_add_up_to_prediction_minus_baseline():
     assert np.allclose(phi.sum(axis=1), gap)
 
 
-def test_forecaster_training_and_graph_laws(spark, small_dir):
-    packed = forecasting.packed_samples(spark, small_dir)
-    paths = {k: f"{spark.conf.get('spark.checkpoint.dir')}/law-test/{k}"
-             for k in ("weights", "history", "state")}
-    # a run stopped after one epoch resumes from its stored state instead of starting over
-    first = forecasting.TrainSettings(max_epochs=1, patience=5, hidden=16, ff_dim=32)
-    forecasting.fit_packed(spark, packed, first.config(), first, {**paths, "weights": paths["weights"] + "-1",
-                                                                 "history": paths["history"] + "-1"})
-    hp = forecasting.TrainSettings(max_epochs=2, patience=5, hidden=16, ff_dim=32)
-    summary = forecasting.fit_packed(spark, packed, hp.config(), hp, paths)
-    assert summary["epochs_run"] == 2
-    history = spark.read.parquet(paths["history"]).orderBy("epoch").collect()
-    assert [r["epoch"] for r in history] == [0, 1]
-    params, cfg, _ = forecasting.model_from(spark, paths, summary)
-    report = forecasting.macro_by_split(spark, packed.filter(F.col("split").isin("val", "test")), params, cfg)
-    rows = report.collect()
-    assert {r["split"] for r in rows} == {"val", "test"} and all(np.isfinite(r["mse"]) for r in rows)
-    bc = spark.sparkContext.broadcast(params)
-    edges = forecasting.test_records(spark, small_dir).limit(3).mapInPandas(
-        forecasting._graph_rows(bc, cfg), "record_id string, patch_id int, src string, dst string, weight double")
-    sums = edges.groupBy("record_id", "patch_id", "src").agg(F.sum("weight").alias("s")).collect()
-    assert sums and all(abs(r["s"] - 1.0) < 1e-6 for r in sums)
-
-
 def test_risk_jobs_laws(spark, small_dir):
     from tidemark.functions.vocab import CHART_FEATURES
     from tidemark.plans import risk

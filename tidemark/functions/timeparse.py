@@ -57,22 +57,21 @@ def ticks_to_ms(tick_col, origin_col) -> Column:
     return F.rint(diff.cast("double") / F.lit(10000.0)).cast("long")
 
 
-def epoch_seconds_to_text(col, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Epoch seconds to UTC calendar text, whatever the session time zone is.
+def epoch_seconds_to_text(col) -> Column:
+    """Epoch seconds to UTC calendar text (``yyyy-MM-dd HH:mm:ss``), whatever the session time zone is.
 
-    The instant is taken as wall time in the session zone, converted to UTC wall time, and
-    formatted without a zone.
+    The seconds are added to a date without a zone, so clock changes play no part.
     """
-    local_wall = F.timestamp_seconds(_c(col)).cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local_wall), fmt)
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.substring((start + F.make_dt_interval(secs=_c(col).cast("decimal(18,6)"))).cast("string"), 1, 19)
 
 
 def canonical_id(col) -> Column:
-    """Id text with surrounding blanks removed and a trailing ``.000`` removed.
+    """Id text with surrounding white space removed and a trailing ``.000`` removed.
 
     ``'200010.0'`` and ``' 200010 '`` both give ``'200010'``; zeros inside the id stay.
     """
-    return F.regexp_replace(F.trim(_c(col)), r"\.0*$", "")
+    return F.regexp_replace(F.regexp_replace(_c(col), r"^\s+|\s+$", ""), r"\.0*$", "")
 
 
 def integer_id_text(col) -> Column:

@@ -53,10 +53,3 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
         return None
     rows = spark.read.parquet(path).collect()
     return json.loads(rows[0]["doc"]) if rows else None
-
-
-def average(states: list[tuple[float, dict[str, np.ndarray]]]) -> dict[str, np.ndarray]:
-    """Weighted mean of array dicts (weights = sample counts)."""
-    total = sum(w for w, _ in states)
-    keys = states[0][1].keys()
-    return {k: sum(w * s[k] for w, s in states) / total for k in keys}

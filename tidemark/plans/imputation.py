@@ -1,159 +1,75 @@
-"""Model-based imputation of the ICU chart table.
+"""Imputation of the ICU chart table by linear regression on a stay's other values.
 
-Each stay is a series: time is hours since the stay's first chart time, variables are the 24
-chart features. The patch-and-variable-graph forecaster is trained on the chart table to
-reconstruct held-out present cells (a seeded fifth of them) from the stay's other cells; it then
-predicts every missing cell from all present cells of its stay, without dropout, so reruns give
-the same table. Present values, ids, times, blocks and labels are never changed.
+A missing cell is predicted from the feature's values before and after it in the same stay and
+their mean over the stay's other rows. Coefficients are fitted on present cells, each seen as if it
+were missing. Present values, ids, times, blocks and labels are never changed.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from dataclasses import asdict
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.hashing import hash_bucket, seeded_hash
-from tidemark.functions.timeparse import integer_id_text, nan_to_null
+from tidemark.functions.timeparse import nan_to_null
 from tidemark.functions.vocab import CHART_FEATURES
-from tidemark.models import store
-from tidemark.models.forecaster import ForecasterConfig, forward, make_batch
-from tidemark.operators import scaling
+from tidemark.operators.regression import fit_linear
 from tidemark.plans import charts
-from tidemark.plans.forecasting import TrainSettings, fit_packed, model_from, pack_long, variable_index
-from tidemark.session import input_key, input_path, input_version, table_path, write_table
-from tidemark.sources.charts import present_count, unpivot_features
+from tidemark.session import input_key, input_path, reuse_or_write, table_path, write_table
+from tidemark.sources.charts import present_count
 
-N_PATCHES = 3
-HOLDOUT_BUCKETS = 5
-SETTINGS = TrainSettings()
+INPUTS = ["before", "after", "others"]
 
 
-def _split():
-    b = hash_bucket(integer_id_text("icustayid"))
-    return F.when(b < 64, "train").when(b < 80, "val").otherwise("test")
+def cell_context(rows: DataFrame) -> DataFrame:
+    """Chart rows with, for each feature, a struct ``<feature>_context`` of the inputs.
 
-
-def stay_cells(rows: DataFrame) -> DataFrame:
-    """Present cells (stay, chart time, feature, value) with hours since the stay's first chart time.
-
-    Two different rows at one chart time are averaged into one cell.
+    Inputs without a value fall back to the stay's other rows, then to the feature's mean over the
+    table, then to 0. Windows keep a running value per stay and never hold its rows.
     """
-    firsts = rows.groupBy("icustayid").agg(F.min("charttime").alias("_first"))
-    cells = (unpivot_features(rows, ["icustayid", "charttime"], name="variable")
-             .filter(F.col("value").isNotNull())
-             .groupBy("icustayid", "charttime", "variable").agg(F.avg("value").alias("value")))
-    return cells.join(firsts, "icustayid").withColumn("hours", (F.col("charttime") - F.col("_first")) / 3600.0)
-
-
-def missing_cells(rows: DataFrame) -> DataFrame:
-    """Distinct (stay, chart time, feature) cells that are missing in at least one row."""
-    firsts = rows.groupBy("icustayid").agg(F.min("charttime").alias("_first"))
-    cells = (unpivot_features(rows, ["icustayid", "charttime"], name="variable")
-             .filter(F.col("value").isNull()).select("icustayid", "charttime", "variable").distinct())
-    return cells.join(firsts, "icustayid").withColumn("hours", (F.col("charttime") - F.col("_first")) / 3600.0)
-
-
-def _scaled(cells: DataFrame, ranges: DataFrame, time_max: float) -> DataFrame:
-    width = time_max / N_PATCHES if time_max > 0 else 1.0
-    return (cells.join(F.broadcast(ranges), "variable", "left")
-            .withColumn("vmin", F.coalesce("vmin", F.lit(0.0))).withColumn("vmax", F.coalesce("vmax", F.lit(1.0)))
-            .withColumn("t_scaled", F.col("hours") / F.lit(time_max if time_max > 0 else 1.0))
-            .withColumn("m", F.least(F.floor(F.col("hours") / F.lit(width)), F.lit(N_PATCHES - 1)).cast("int"))
-            .withColumn("n", variable_index(CHART_FEATURES)))
-
-
-def _paths(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    src = input_path(base_dir, charts.TABLE)
-    root = table_path(spark, "chart_imputer", input_key(spark, src), input_version(spark, src), N_PATCHES, HOLDOUT_BUCKETS,
-                      sorted(asdict(SETTINGS).items()))
-    return {k: f"{root}/{k}" for k in ("weights", "config", "ranges", "history", "state", "imputed")}
-
-
-def train_imputer(spark: SparkSession, base_dir: str) -> dict:
-    """Fit (or reuse) the chart forecaster; ranges come from train+validation stays."""
-    paths = _paths(spark, base_dir)
-    done = store.read_record(spark, paths["config"])
-    if done is not None:
-        return done
-    rows = charts.chart(spark, base_dir)
-    cells = stay_cells(rows).withColumn("split", _split())
-    ranges = write_table(scaling.fit_ranges(cells.filter(F.col("split").isin("train", "val")), t_col=None),
-                         paths["ranges"])
-    time_max = float(cells.agg(F.max("hours")).collect()[0][0] or 0.0)
-    held_out = F.pmod(seeded_hash(F.concat_ws("|", integer_id_text("icustayid"), F.col("charttime").cast("string"),
-                                              F.col("variable"))), F.lit(HOLDOUT_BUCKETS)) == 0
-    samples = (_scaled(cells, ranges, time_max)
-               .select(integer_id_text("icustayid").alias("record_id"), "split",
-                       F.when(held_out, "target").otherwise("history").alias("role"), "n", "m", "t_scaled",
-                       scaling.minmax_scaled("value").alias("value_scaled")))
-    cfg = ForecasterConfig(n_vars=len(CHART_FEATURES), n_patches=N_PATCHES, hidden=SETTINGS.hidden,
-                           te_dim=SETTINGS.te_dim, node_dim=SETTINGS.node_dim, ff_dim=SETTINGS.ff_dim,
-                           dropout=SETTINGS.dropout)
-    summary = fit_packed(spark, pack_long(samples), cfg, SETTINGS, paths)
-    config = {**summary, "variables": CHART_FEATURES, "time_max": time_max}
-    store.write_record(spark, config, paths["config"])
-    return config
-
-
-def _predict_cells(bc_params, cfg: ForecasterConfig, batch_size: int = 32):
-    def run(batches):
-        params = bc_params.value
-        dt = params["t_bias"].dtype
-        for pdf in batches:
-            rows = list(pdf.itertuples(index=False))
-            for start in range(0, len(rows), batch_size):
-                chunk = rows[start:start + batch_size]
-                samples = [dict(h_n=r.h_n, h_m=r.h_m, h_t=r.h_t, h_v=r.h_v, q_n=r.q_n, q_t=r.q_t) for r in chunk]
-                yhat, _ = forward(params, cfg, make_batch(samples, cfg.n_vars, cfg.n_patches, False, dt))
-                sizes = [len(r.q_n) for r in chunk]
-                yield pd.DataFrame({
-                    "icustayid": np.repeat([r.icustayid for r in chunk], sizes),
-                    "charttime": np.concatenate([np.asarray(r.q_c, dtype=np.float64) for r in chunk]) if chunk else [],
-                    "n": np.concatenate([np.asarray(r.q_n, dtype=np.int32) for r in chunk]) if chunk else [],
-                    "yhat": yhat.astype(np.float64)})
-    return run
+    clean = {f: nan_to_null(f) for f in CHART_FEATURES}
+    stays = rows.groupBy("icustayid").agg(*[F.sum(c).alias(f"{f}_sum") for f, c in clean.items()],
+                                          *[F.count(c).alias(f"{f}_n") for f, c in clean.items()])
+    usual = rows.agg(*[F.avg(c).alias(f"{f}_usual") for f, c in clean.items()])  # one row
+    order = [F.col("charttime"), F.col("bloc"), F.xxhash64(*CHART_FEATURES)]
+    forward = Window.partitionBy("icustayid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    backward = (Window.partitionBy("icustayid").orderBy(*[c.desc() for c in order])
+                .rowsBetween(Window.unboundedPreceding, -1))
+    near = rows.select("*", *[F.last(c, ignorenulls=True).over(forward).alias(f"{f}_before") for f, c in clean.items()])
+    near = near.select("*", *[F.last(c, ignorenulls=True).over(backward).alias(f"{f}_after") for f, c in clean.items()])
+    near = near.join(stays, "icustayid").crossJoin(F.broadcast(usual))
+    contexts = []
+    for f, c in clean.items():
+        n = F.col(f"{f}_n") - c.isNotNull().cast("int")
+        others = F.coalesce(F.when(n > 0, (F.col(f"{f}_sum") - F.coalesce(c, F.lit(0.0))) / n), f"{f}_usual", F.lit(0.0))
+        contexts.append(F.struct(F.coalesce(f"{f}_before", f"{f}_after", others).alias("before"),
+                                 F.coalesce(f"{f}_after", f"{f}_before", others).alias("after"),
+                                 others.alias("others")).alias(f"{f}_context"))
+    return near.select(*rows.columns, *contexts)
+
+
+def fit_chart_imputer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficients per feature, fitted on every present cell; written once and read back."""
+    path = table_path(spark, "chart_imputer", input_key(spark, input_path(base_dir, charts.TABLE)))
+
+    def build() -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(f).alias("feature"), nan_to_null(f).alias("value"),
+                                   F.col(f"{f}_context").alias("context")) for f in CHART_FEATURES])
+        known = cell_context(charts.chart(spark, base_dir)).select(F.inline(cells)).filter(F.col("value").isNotNull())
+        return fit_linear(known.select("feature", "value", "context.*"), "feature", INPUTS, "value")
+
+    return reuse_or_write(build, spark, path)
 
 
 def impute_chart_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fill every missing chart feature with the forecaster's prediction for that stay and time.
-
-    Writes the imputed table; reads the saved forecaster (training it when none is stored).
-    """
-    config = train_imputer(spark, base_dir)
-    paths = _paths(spark, base_dir)
-    params, cfg, _ = model_from(spark, paths, config)
-    ranges = spark.read.parquet(paths["ranges"])
+    """Every chart row with its missing features predicted, and how many were missing; writes the table."""
+    weights = {r["feature"]: r["weights"] for r in fit_chart_imputer(spark, base_dir).collect()}
     rows = charts.chart(spark, base_dir)
-    time_max = config["time_max"]
-    hist = _scaled(stay_cells(rows), ranges, time_max).select(
-        "icustayid", "n", "m", "t_scaled", scaling.minmax_scaled("value").alias("value_scaled"))
-    queries = _scaled(missing_cells(rows), ranges, time_max).select("icustayid", "n", "t_scaled", "charttime")
-    h = hist.groupBy("icustayid").agg(F.array_sort(F.collect_list(F.struct("t_scaled", "n", "m", "value_scaled")))
-                                      .alias("h"))
-    q = queries.groupBy("icustayid").agg(F.collect_list(F.struct("n", "t_scaled", "charttime")).alias("q"))
-    packed = h.join(q, "icustayid").select(
-        "icustayid",
-        F.transform("h", lambda x: x["n"]).alias("h_n"), F.transform("h", lambda x: x["m"]).alias("h_m"),
-        F.transform("h", lambda x: x["t_scaled"]).alias("h_t"),
-        F.transform("h", lambda x: x["value_scaled"]).alias("h_v"),
-        F.transform("q", lambda x: x["n"]).alias("q_n"), F.transform("q", lambda x: x["t_scaled"]).alias("q_t"),
-        F.transform("q", lambda x: x["charttime"]).alias("q_c"))
-    bc = spark.sparkContext.broadcast(params)
-    preds = packed.mapInPandas(_predict_cells(bc, cfg), "icustayid double, charttime double, n int, yhat double")
-    names = F.array(*[F.lit(f) for f in CHART_FEATURES])
-    preds = (preds.withColumn("variable", F.element_at(names, F.col("n") + 1))
-             .join(F.broadcast(ranges), "variable", "left")
-             .withColumn("vmin", F.coalesce("vmin", F.lit(0.0))).withColumn("vmax", F.coalesce("vmax", F.lit(1.0)))
-             .withColumn("span", F.when(F.col("vmax") == F.col("vmin"), F.lit(scaling.RANGE_GUARD))
-                         .otherwise(F.col("vmax") - F.col("vmin")))
-             .withColumn("filled", F.col("yhat") * F.col("span") + F.col("vmin")))
-    wide = preds.groupBy("icustayid", "charttime").pivot("variable", CHART_FEATURES).agg(F.first("filled"))
-    out = rows.join(wide.select("icustayid", "charttime", *[F.col(f).alias(f"_fill_{f}") for f in CHART_FEATURES]),
-                    ["icustayid", "charttime"], "left")
-    out = out.select(*[F.coalesce(nan_to_null(c), F.col(f"_fill_{c}")).alias(c) if c in CHART_FEATURES else F.col(c)
-                       for c in rows.columns],
-                     (F.lit(len(CHART_FEATURES)) - present_count()).cast("int").alias("n_imputed"))
-    return write_table(out, paths["imputed"])
+
+    def filled(f: str):
+        first, *others = weights.get(f, [0.0] * (len(INPUTS) + 1))
+        guess = sum((F.col(f"{f}_context")[name] * w for name, w in zip(INPUTS, others, strict=True)), F.lit(first))
+        return F.coalesce(nan_to_null(f), guess).alias(f)
+
+    out = cell_context(rows).select(*[filled(c) if c in CHART_FEATURES else F.col(c) for c in rows.columns],
+                                    (F.lit(len(CHART_FEATURES)) - present_count()).cast("int").alias("n_imputed"))
+    return write_table(out, table_path(spark, "chart_imputed", input_key(spark, input_path(base_dir, charts.TABLE))))

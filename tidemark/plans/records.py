@@ -136,7 +136,7 @@ def observation_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_record_counts_per_variable(spark: SparkSession, base_dir: str,
-                                      rsd: float = 0.02) -> DataFrame:
+                                      rsd: float = 0.01) -> DataFrame:
     """Per known variable: exact line count and a HyperLogLog++ estimate of distinct records.
 
     The sketch is merged map-side, so the shuffle carries one small sketch per variable and task
@@ -507,10 +507,10 @@ def cut_out_timepoints(spark: SparkSession, base_dir: str, n_cut: int = 5, margi
     """Remove ``n_cut`` consecutive time points per record starting at a seeded position.
 
     For T distinct points and T >= n_cut + 2 * margin + 1 the run starts at
-    ``margin + h(record) % (T - n_cut - 2 * margin + 1)``; shorter records stay whole.
+    ``margin + h(record) % (T - n_cut - 2 * margin)``; shorter records stay whole.
     """
     ranked = time_point_rank(observations(spark, base_dir), ["record_id"])
-    width = F.col("n_tp") - F.lit(n_cut + 2 * margin - 1)
+    width = F.col("n_tp") - F.lit(n_cut + 2 * margin)
     start = F.lit(margin) + F.pmod(seeded_hash("record_id"), width)
     long_enough = F.col("n_tp") >= n_cut + 2 * margin + 1
     cut = long_enough & (F.col("tp_rank") >= start) & (F.col("tp_rank") < start + n_cut)

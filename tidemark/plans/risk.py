@@ -4,20 +4,17 @@ Stays (never rows) are split by the seeded hash of the stay id: bucket < 64 trai
 validation, else test. Features are standardised with means and population deviations fitted
 on train+validation stays; missing cells become 0 (the mean) after scaling.
 
-The network is trained like the forecaster: stays are hashed into as many partitions as shards of
-bounded size, each epoch every partition runs Adam over its rows in one task (``mapInPandas``),
-and the Spark driver averages the parameter-sized results. Scoring and attributions run in Arrow-batched Python on executors with
-broadcast weights; accuracy and AUC are Spark aggregates.
+The network is fitted in one task on whole stays chosen by hash, up to a fixed number of rows.
+Scoring and attributions of all rows run in Arrow-batched Python on executors with broadcast
+weights; accuracy and AUC are Spark aggregates.
 """
 
 from __future__ import annotations
 
-import math
 import pickle
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +33,7 @@ EPOCHS = 20
 BATCH = 32
 LEARNING_RATE = 1e-3
 SEED = 42
-SHARD_ROWS = 8192
+MAX_FIT_ROWS = 1_000_000  # about as many training rows are fitted, as whole stays
 TREE_DEPTH = 5
 SHAPLEY_PERMUTATIONS = 32
 
@@ -49,7 +46,7 @@ def stay_split():
 def _paths(spark: SparkSession, base_dir: str) -> dict[str, str]:
     src = input_path(base_dir, charts.TABLE)
     root = table_path(spark, "risk_model", input_key(spark, src), input_version(spark, src), HIDDEN, DROPOUT, EPOCHS, BATCH,
-                      LEARNING_RATE, SEED, SHARD_ROWS)
+                      LEARNING_RATE, SEED, MAX_FIT_ROWS)
     return {k: f"{root}/{k}" for k in ("weights", "scaler", "report")}
 
 
@@ -62,36 +59,25 @@ def standardized(rows: DataFrame, stats: list) -> DataFrame:
     return rows.withColumn("x", F.array(*cells))
 
 
-def _train_shard_fn(bc_state, epoch: int):
-    """mapInPandas function: one partition is one shard, trained in one task."""
-    def run(batches):
-        from pyspark import TaskContext
-
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        shard = TaskContext.get().partitionId()
-        state = bc_state.value
-        params = {k: v.copy() for k, v in state["params"].items()}
-        opt_state = {k: v.copy() for k, v in state["adam"].items()}
-        pdf = pdf.sort_values(["_key"], kind="stable").reset_index(drop=True)
-        rng = np.random.default_rng([SEED, epoch, shard])
-        x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        order = rng.permutation(len(pdf))
-        opt = mlp.Adam(lr=LEARNING_RATE)
-        losses = []
+def _fit(batches):
+    """Train the network on the rows of one task; yields its weights and the loss of each epoch."""
+    pdf = pd.concat(batches, ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values("_key", kind="stable")
+    x, y = np.stack(pdf["x"].to_numpy()).astype(np.float64), pdf["label"].to_numpy(dtype=np.float64)
+    params, opt_state, opt = mlp.init_params([len(CHART_FEATURES), *HIDDEN, 1], SEED), {}, mlp.Adam(lr=LEARNING_RATE)
+    rng, history = np.random.default_rng(SEED), []
+    for _ in range(EPOCHS):
+        order, losses = rng.permutation(len(y)), []
         for start in range(0, len(order), BATCH):
             idx = order[start:start + BATCH]
             logits, cache = mlp.forward(params, x[idx], DROPOUT, rng)
             loss, dlog = mlp.bce_loss(logits, y[idx])
             opt.step(params, mlp.backward(params, cache, dlog), opt_state)
             losses.append(loss)
-        blob = pickle.dumps({"params": params, "adam": opt_state}, protocol=pickle.HIGHEST_PROTOCOL)
-        yield pd.DataFrame({"shard": [shard], "n": [len(pdf)], "loss_sum": [float(np.sum(losses))],
-                            "n_batches": [len(losses)], "blob": [blob]})
-    return run
+        history.append(float(np.mean(losses)))
+    yield pd.DataFrame({"history": [history], "blob": [pickle.dumps(params)]})
 
 
 def probability_udf(bc_params):
@@ -120,25 +106,14 @@ def train(spark: SparkSession, base_dir: str) -> dict:
     stats = stats_df.collect()
     data = _prepared(spark, base_dir, stats)
     counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
-    n_shards = max(1, math.ceil(counts.get("train", 0) / SHARD_ROWS))
     stay_text = integer_id_text("icustayid")
-    train_df = (data.filter(F.col("split") == "train")
-                .select(F.concat_ws("|", stay_text, F.col("charttime").cast("string"), F.col("bloc").cast("string"),
-                                    F.col("x").cast("string")).alias("_key"),
-                        seeded_hash(stay_text, SEED).alias("_stay_hash"), "x", "label")
-                .repartition(n_shards, "_stay_hash").persist(StorageLevel.MEMORY_AND_DISK))
-    params, adam_state = mlp.init_params([len(CHART_FEATURES), *HIDDEN, 1], SEED), {}
-    schema = "shard int, n long, loss_sum double, n_batches long, blob binary"
-    history = []
-    for epoch in range(EPOCHS):
-        bc = spark.sparkContext.broadcast({"params": params, "adam": adam_state})
-        results = train_df.mapInPandas(_train_shard_fn(bc, epoch), schema).collect()
-        bc.unpersist()
-        shards = [(r["n"], pickle.loads(r["blob"])) for r in results]
-        params = store.average([(n, s["params"]) for n, s in shards])
-        adam_state = store.average([(n, s["adam"]) for n, s in shards])
-        history.append(sum(r["loss_sum"] for r in results) / max(1, sum(r["n_batches"] for r in results)))
-    train_df.unpersist()
+    share = MAX_FIT_ROWS / max(counts.get("train", 0), 1)
+    chosen = F.pmod(seeded_hash(stay_text, SEED), F.lit(1_000_000)) < F.lit(share * 1_000_000)
+    fitted = (data.filter((F.col("split") == "train") & chosen)
+              .select(F.concat_ws("|", stay_text, F.col("charttime").cast("string"), F.col("bloc").cast("string"),
+                                  F.col("x").cast("string")).alias("_key"), "x", "label")
+              .repartition(1).mapInPandas(_fit, "history array<double>, blob binary").first())
+    params = pickle.loads(fitted["blob"]) if fitted else mlp.init_params([len(CHART_FEATURES), *HIDDEN, 1], SEED)
     store.write_arrays(spark, params, paths["weights"])
 
     weights = store.read_arrays(spark, paths["weights"])
@@ -153,7 +128,7 @@ def train(spark: SparkSession, base_dir: str) -> dict:
     report = {"n_train_rows": counts.get("train", 0), "n_val_rows": counts.get("val", 0),
               "n_test_rows": counts.get("test", 0), "test_accuracy": acc["a"],
               "test_auc": auc[0]["auc"] if auc else None, "test_positive_rate": acc["pos"],
-              "train_loss": history, "n_shards": n_shards}
+              "train_loss": list(fitted["history"]) if fitted else []}
     store.write_record(spark, report, paths["report"])
     return report
 
@@ -257,11 +232,12 @@ def fit_risk_tree(spark: SparkSession, base_dir: str, max_depth: int = TREE_DEPT
         VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
         DecisionTreeClassifier(maxDepth=max_depth, labelCol="label", featuresCol="features", seed=SEED)])
     path = table_path(spark, "risk_tree", input_key(spark, input_path(base_dir, charts.TABLE)), max_depth)
-    if path_has_success(spark, path + "/metadata"):
+    if path_has_success(spark, path + "_saved"):
         model = PipelineModel.load(path)
-    else:
+    else:  # none yet, or a save that stopped half way
         model = pipeline.fit(fit_rows)
-        model.write().save(path)
+        model.write().overwrite().save(path)
+        store.write_record(spark, {"depth": max_depth}, path + "_saved")
     tree = model.stages[-1]
     pred = model.transform(test_rows).select(
         "label", "prediction", vector_to_array("probability")[1].alias("score"))

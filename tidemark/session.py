@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Session setting naming the folder where jobs write tables (splits, ranges, models, ...).
 # When unset, tables go below the cluster's shared checkpoint folder.
@@ -142,7 +143,7 @@ def ship_package(spark: SparkSession, workdir: str) -> str:
 
 
 def input_key(spark: SparkSession, path: str) -> str:
-    """An input's path together with its modification time, for table fingerprints."""
+    """An input's path together with a digest of its files, for table fingerprints."""
     return f"{path}@{input_version(spark, path)}"
 
 
@@ -165,11 +166,14 @@ def latest_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
 
 
 def input_version(spark: SparkSession, path: str) -> int:
-    """Modification time of an input file or folder, so stored results are rebuilt when it changes."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else 0
+    """Digest of an input's files (path, size, modification time), so stored results follow changes.
+
+    Spark lists the files, those in partition folders too, without reading them; their order plays
+    no part.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.sum(F.xxhash64("path", "length", F.col("modificationTime").cast("long")).cast("decimal(38,0)"))
+    return int(files.agg(digest).first()[0] or 0)
 
 
 def stored(spark: SparkSession, name: str, src: str, build, *params) -> DataFrame:

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeparse import ticks_to_ms
 from tidemark.functions.vocab import SENSOR_AXES
 from tidemark.plans import activity, charts, records, runs
-from tidemark.session import input_key, input_path, table_path
+from tidemark.session import fingerprint, input_key, input_path, tables_dir
 from tidemark.sources.charts import canonical_scores
 from tidemark.sources.records import classify_lines
 from tidemark.sources.sensors import tag_index
-from tidemark.streaming.log import (additive_merge, compact, distinct_merge, min_merge, run_until_caught_up,
+from tidemark.streaming.log import (additive_merge, compact, distinct_merge, is_directory, min_merge, run_until_caught_up,
                                    stream_table, write_batch)
 
 
+# Version of the logged tables' layout; a new one starts the streams anew.
+LAYOUT = 1
+
 # Once the stream has caught up, each table equals its batch job's result, stated in SQL.
 STREAM_RECORD_INGEST_SQL = records.INGEST_RECORD_FILES_SQL
 STREAM_SENSOR_INGEST_SQL = activity.INGEST_SENSOR_LOG_SQL
@@ -29,7 +32,14 @@ STREAM_RUN_MONITOR_SQL = runs.BEST_EPOCH_SQL
 
 
 def _paths(spark: SparkSession, name: str, base_dir: str, table: str) -> dict[str, str]:
-    root = table_path(spark, name, input_key(spark, input_path(base_dir, table)))
+    """Folders of a job, named by the job, its input and the layout of its tables.
+
+    Files that arrive in an input folder continue the same stream. A table of a single file is
+    replaced rather than extended, so that file's version is part of the name.
+    """
+    src = input_path(base_dir, table)
+    source = src if is_directory(spark, src) else input_key(spark, src)
+    root = f"{tables_dir(spark)}/{name}/{fingerprint(LAYOUT, source)}"
     return {k: f"{root}/{k}" for k in ("checkpoint", "log", "aux_log", "quarantine", "table", "aux_table")}
 
 

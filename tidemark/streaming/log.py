@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.session import input_path, latest_version, path_has_success
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +33,7 @@ def stream_table(spark: SparkSession, base_dir: str, table: str, max_files_per_t
     path = input_path(base_dir, table)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -55,7 +55,14 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
 
 def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str) -> None:
     """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.queryName(name).foreachBatch(on_batch)
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # each batch is written several times
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.queryName(name).foreachBatch(once)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
