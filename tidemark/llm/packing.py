@@ -18,7 +18,7 @@ import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidemark.llm.tables import documents, stored, vocabulary_folder
+from tidemark.llm.tables import documents, small_batches, stored, vocabulary_folder
 from tidemark.session import read_input
 
 SEQUENCE_TOKENS = 2048
@@ -45,19 +45,17 @@ def int_lists(parts: list[bytes]) -> pa.ListArray:
 def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     encoding, part, before = byte_encoding(ranks.value), TaskContext.get().partitionId(), 0
     end = np.array([end_id], "<i4").tobytes()
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            some = batch.slice(at, 256)
-            ids = [encoding.encode_to_numpy(t.as_py(), allowed_special="all").tobytes() + end for t in some["text"]]
-            starts = before + np.cumsum([0, *map(len, ids)]) // 4
-            before = int(starts[-1])
-            yield pa.record_batch([some["id"], pa.array([part] * len(ids), pa.int32()), pa.array(starts[:-1]),
-                                   int_lists(ids)], ["id", "part", "start", "ids"])
+    for batch in small_batches(batches):
+        ids = [encoding.encode_to_numpy(t.as_py(), allowed_special="all").tobytes() + end for t in batch["text"]]
+        starts = before + np.cumsum([0, *map(len, ids)]) // 4
+        before = int(starts[-1])
+        yield pa.record_batch([batch["id"], pa.array([part] * len(ids), pa.int32()), pa.array(starts[:-1]),
+                               int_lists(ids)], ["id", "part", "start", "ids"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", "ids"]
-    for batch in batches:
+    for batch in small_batches(batches):
         rows, ids = [], []
         places = batch["place"].to_pylist()
         for doc, place, tokens in zip(batch["id"].to_pylist(), places, batch["ids"], strict=True):

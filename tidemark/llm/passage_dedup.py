@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm import words
-from tidemark.llm.tables import documents, stored
+from tidemark.llm.tables import documents, small_batches, stored
 from tidemark.session import read_input
 
 WINDOW_WORDS = 50
@@ -107,7 +107,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         total, removed, kept = [], [], []
         for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
             found = text.as_py().encode().split()

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm.tables import documents, stored
+from tidemark.llm.tables import documents, small_batches, stored
 from tidemark.session import read_input
 
 KINDS = ["email", "ip", "card", "phone", "name", "number"]
@@ -107,7 +107,7 @@ def candidates(text: str, strict: list[tuple[int, int, str]]) -> Iterator[tuple[
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("kind", pa.string()), ("votes", pa.int32())])
-    for batch in batches:
+    for batch in small_batches(batches):
         out = []
         for value in batch["text"]:
             strict = strict_spans(text := value.as_py())

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm.packing import int_lists
-from tidemark.llm.tables import documents, vocabulary_folder
+from tidemark.llm.tables import documents, small_batches, vocabulary_folder
 from tidemark.session import read_input
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -114,20 +114,15 @@ def _encoder(model: bytes) -> PieceEncoder:
 
 def _encode(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(model.value)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            some = batch.slice(at, 256)
-            yield pa.record_batch([some["id"], int_lists([encoder.encode(t.as_py()) for t in some["text"]])],
-                                  ["id", "ids"])
+    for batch in small_batches(batches):
+        yield pa.record_batch([batch["id"], int_lists([encoder.encode(t.as_py()) for t in batch["text"]])], ["id", "ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(model.value)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            some = batch.slice(at, 256)
-            texts = [encoder.decode(ids.values.to_numpy().tolist()) for ids in some["ids"]]
-            yield pa.record_batch([some["id"], some["ids"], pa.array(texts, pa.string())], ["id", "ids", "text"])
+    for batch in small_batches(batches):
+        texts = [encoder.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]]
+        yield pa.record_batch([batch["id"], batch["ids"], pa.array(texts, pa.string())], ["id", "ids", "text"])
 
 
 def _model(spark: SparkSession, path: str) -> Broadcast:
