@@ -1,8 +1,7 @@
 """Dense binary classifier (ReLU hidden layers, dropout, sigmoid output) as a NumPy kernel.
 
 Used for the 90-day mortality model: standardised chart features -> 64 -> 32 -> 1. Gradients of
-the binary cross-entropy are exact, so the same shard-averaging trainer as the forecaster runs it
-on executors. Weights start Glorot-uniform with zero biases.
+the binary cross-entropy are exact. Weights start Glorot-uniform with zero biases.
 """
 
 from __future__ import annotations
