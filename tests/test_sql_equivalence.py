@@ -10,9 +10,9 @@ import os
 import pytest
 
 from oracle import compare, duck_connection
-from tidemark.plans import activity, admissions, charts, evaluation, quality, records, runs, stations
+from tidemark.plans import activity, admissions, charts, evaluation, profiles, quality, records, runs, stations
 
-MODULES = [records, charts, evaluation, runs, activity, admissions, stations, quality]
+MODULES = [records, charts, evaluation, runs, activity, admissions, stations, quality, profiles]
 
 
 def _jobs():

@@ -47,7 +47,6 @@ ACTIVITY_CLASSES = {
     "on all fours": 5,
     "sitting on the ground": 6,
 }
-N_ACTIVITY_CLASSES = 7
 
 # Clinical features of the ICU chart table (every column between the keys and the label).
 CHART_FEATURES = [
@@ -55,10 +54,7 @@ CHART_FEATURES = [
     "spo2", "temp_c", "potassium", "sodium", "glucose", "creatinine", "wbc", "platelets", "lactate", "sofa",
     "sirs", "urine_output", "max_dose_vaso",
 ]
-CHART_ID = "icustayid"
-CHART_TIME = "charttime"
 CHART_LABEL = "mortality_90d"
-CHART_KEYS = ["icustayid", "charttime", "bloc"]
 
 # Value/mask column pairs of the wide admission and station exports.
 ADMISSION_VALUE_COLUMNS = [f"value_{i}" for i in range(12)]

@@ -25,12 +25,19 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 def describe_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per text column: non-null count, distinct values, most frequent value and its frequency.
 
-    Frequencies are counted per distinct (column, value); the second level is a plain aggregate
-    with partial aggregation, so a column with many distinct values is never gathered in one task.
-    Ties for the most frequent value go to the smallest value.
+    Ties for the most frequent value go to the smallest value; columns without values are left out.
     """
     long = df.unpivot([], [F.col(c).cast("string").alias(c) for c in columns], "column_name", "value")
-    freq = long.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    return freq.groupBy("column_name").agg(
+    return text_frequencies(long, ["column_name"])
+
+
+def text_frequencies(long: DataFrame, keys: list[str]) -> DataFrame:
+    """The figures of ``describe_text`` for each group of (keys..., value) rows.
+
+    Frequencies are counted per distinct value first; the second level is a plain aggregate with
+    partial aggregation, so a group with many distinct values is never gathered in one task.
+    """
+    freq = long.filter(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    return freq.groupBy(*keys).agg(
         F.sum("c").cast("long").alias("n"), F.count(F.lit(1)).alias("unique"),
         F.min_by("value", F.struct(-F.col("c"), F.col("value"))).alias("top"), F.max("c").alias("freq"))

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.quantiles import global_cumsum
+from tidemark.operators.quantiles import counts_within_ranges, shift_by_earlier_ranges
 
 COUNT_GUARD = 1e-8
 
@@ -80,20 +80,20 @@ def first_argmax(arr: Column) -> Column:
 def exact_auc(scored: DataFrame, group_col: str, score: str = "score", label: str = "label") -> DataFrame:
     """Exact area under the ROC curve per group, ties counting one half.
 
-    Scores are counted per distinct (group, score); the negatives below each score come from a
-    range-partitioned running sum, so no group is ever sorted inside one task. AUC is NULL when a
-    group has no positive or no negative.
+    Scores are counted per distinct (group, score) and compared within ranges of the sorted scores;
+    the negatives of earlier ranges are added from one total per range, so no group is ever sorted
+    inside one task and no row is joined. AUC is NULL when a group has no positive or no negative.
     """
     counts = scored.groupBy(group_col, score).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
         F.sum((F.col(label) == 0).cast("long")).alias("_neg"))
-    cum = global_cumsum(counts, [group_col, score], "_neg", "_cum_neg")
-    start = cum.groupBy(group_col).agg(F.min(F.col("_cum_neg") - F.col("_neg")).alias("_start"))
-    pairs = (cum.join(start, group_col)
-             .withColumn("_below", F.col("_cum_neg") - F.col("_neg") - F.col("_start"))
-             .groupBy(group_col)
+    ranged = counts_within_ranges(counts, group_col, score, "_neg", "_cum_neg")
+    totals = ranged.groupBy("_range", group_col).agg(
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"),
+        F.sum(F.col("_pos") * (F.col("_cum_neg") - 0.5 * F.col("_neg"))).alias("_wins"))
+    pairs = (shift_by_earlier_ranges(totals, group_col, "_neg", "_before").groupBy(group_col)
              .agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
-                  F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_wins")))
+                  F.sum(F.col("_wins") + F.col("_pos") * F.col("_before")).alias("_wins")))
     return pairs.select(group_col, "n_pos", "n_neg",
                         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                                F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))

@@ -1,8 +1,8 @@
 """Exact and approximate quantiles over long (group, value) tables.
 
 Exact quantiles never hold a whole group in one aggregation buffer: values are first counted per
-distinct (group, value), the counts are turned into running positions with a range-partitioned
-cumulative sum, and only the rows that straddle the wanted positions are kept and interpolated.
+distinct (group, value) and summed within ranges of the sorted values. The small totals per group
+and range tell which range holds a wanted position; only its rows are read again and interpolated.
 """
 
 from __future__ import annotations
@@ -10,66 +10,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PARTITION_SHIFT = 33
 
+def counts_within_ranges(counts: DataFrame, group_col: str, value_col: str, weight_col: str,
+                         out_col: str) -> DataFrame:
+    """Running sum of ``weight_col`` in value order within each group and range (inclusive).
 
-def global_cumsum(df: DataFrame, order_cols: list[str], weight_col: str, out_col: str = "cum",
-                  n_ranges: int | None = None) -> DataFrame:
-    """Running sum of ``weight_col`` in ``order_cols`` order over the whole DataFrame (inclusive).
-
-    Range partitions are summed locally, then shifted by the totals of the partitions before them
-    (a table with one row per partition). The partitioned copy is checkpointed so both passes see
-    the same rows.
+    Rows are range-partitioned on (group, value), so a large group spreads over many ranges, named
+    by the column ``_range``. ``shift_by_earlier_ranges`` gives what earlier ranges of the group hold.
     """
-    spark = df.sparkSession
-    n = n_ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_range", F.shiftright(F.monotonically_increasing_id(), _PARTITION_SHIFT))
-                .checkpoint(eager=True))
-    local = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    totals = ranged.groupBy("_range").agg(F.sum(weight_col).alias("_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0))).select("_range", "_offset")
-    return (ranged.withColumn("_local", F.sum(weight_col).over(local))
-                  .join(F.broadcast(offsets), "_range")
-                  .withColumn(out_col, F.col("_offset") + F.col("_local"))
-                  .drop("_range", "_local", "_offset"))
+    n = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    local = Window.partitionBy("_range", group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.repartitionByRange(n, group_col, value_col)
+            .withColumn("_range", F.spark_partition_id())
+            .withColumn(out_col, F.sum(weight_col).over(local)))
+
+
+def shift_by_earlier_ranges(totals: DataFrame, group_col: str, total_col: str, out_col: str) -> DataFrame:
+    """Add the sum of ``total_col`` over the group's earlier ranges, from one row per group and range."""
+    earlier = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumn(out_col, F.coalesce(F.sum(total_col).over(earlier), F.lit(0)))
 
 
 def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
                     probs: dict[str, float]) -> DataFrame:
     """Per group: linearly interpolated quantiles at position ``p * (n - 1)`` of the sorted values.
 
-    Returns ``group_col``, ``n`` and one column per entry of ``probs`` (NULL when a group has no
-    values). NULL values are ignored.
+    Returns ``group_col``, ``n`` and one column per entry of ``probs``; groups without values are
+    left out. NULL values are ignored.
     """
     present = long_df.filter(F.col(value_col).isNotNull()).select(group_col, value_col)
     counts = present.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_w"))
-    cum = global_cumsum(counts, [group_col, value_col], "_w", "_cum")
-    group_start = cum.groupBy(group_col).agg(F.min(F.col("_cum") - F.col("_w")).alias("_start"),
-                                             F.sum("_w").alias("n"))
+    # the written copy keeps the ranges the same for the totals and for the values read with them
+    ranged = counts_within_ranges(counts, group_col, value_col, "_w", "_cum").checkpoint(eager=True)
+    totals = shift_by_earlier_ranges(ranged.groupBy("_range", group_col).agg(F.sum("_w").alias("_total")),
+                                     group_col, "_total", "_before")
     # positions wanted per group: floor and ceil of p * (n - 1), both as 0-based ranks
-    spark = long_df.sparkSession
-    probs_df = spark.createDataFrame(list(probs.items()), "_name string, _p double")
-    wanted = (group_start.crossJoin(F.broadcast(probs_df))
-              .withColumn("_pos", F.col("_p") * (F.col("n") - 1))
-              .withColumn("_k", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))))
-              .withColumn("_frac", F.col("_pos") - F.floor("_pos")))
-    # a distinct value covers 0-based ranks [cum - w - start, cum - start); the wanted ranks (one
-    # row per group and rank) are joined normally, so AQE broadcasts them only when they are small
-    located = (cum.join(wanted, group_col)
-               .filter((F.col("_k") >= F.col("_cum") - F.col("_w") - F.col("_start"))
-                       & (F.col("_k") < F.col("_cum") - F.col("_start")))
-               .select(group_col, "_name", "_k", "_pos", "_frac", F.col(value_col).alias("_v")))
-    interp = (located.groupBy(group_col, "_name")
-              .agg(F.min_by("_v", "_k").alias("_lo"), F.max_by("_v", "_k").alias("_hi"),
-                   F.first("_frac").alias("_frac"))
-              .withColumn("_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")))
-    wide = interp.groupBy(group_col).pivot("_name", list(probs)).agg(F.first("_q"))
-    return group_start.select(group_col, "n").join(wide, group_col, "left")
+    wanted = F.array(*[F.struct(F.lit(name).alias("_name"), (F.lit(p) * (F.col("n") - 1)).alias("_pos"))
+                       for name, p in probs.items()])
+    located = (totals.withColumn("n", F.sum("_total").over(Window.partitionBy(group_col)))
+               .select("_range", group_col, "n", "_before", "_total", F.inline(wanted))
+               .withColumn("_k", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))))
+               .withColumn("_at", F.col("_k") - F.col("_before"))
+               .filter((F.col("_at") >= 0) & (F.col("_at") < F.col("_total"))))
+    # a distinct value covers the 0-based ranks [cum - w, cum) of its group within its range
+    values = (ranged.join(located, ["_range", group_col])
+              .filter((F.col("_at") >= F.col("_cum") - F.col("_w")) & (F.col("_at") < F.col("_cum"))))
+    interpolated = (values.groupBy(group_col, "n", "_name")
+                    .agg(F.min_by(value_col, "_k").alias("_lo"), F.max_by(value_col, "_k").alias("_hi"),
+                         F.first(F.col("_pos") - F.floor("_pos")).alias("_frac")))
+    quantile = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")
+    return interpolated.groupBy(group_col, "n").agg(
+        *[F.max(F.when(F.col("_name") == name, quantile)).alias(name) for name in probs])
 
 
 def approx_quantiles(long_df: DataFrame, group_col: str, value_col: str, probs: dict[str, float],

@@ -38,8 +38,3 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
     return (ranged.join(F.broadcast(offsets), "_range")
                   .withColumn(rank_col, F.col("_offset") + F.col("_local") + 1)
                   .drop("_rid", "_range", "_local", "_offset"))
-
-
-def total_rows(df: DataFrame) -> DataFrame:
-    """One-row DataFrame with the row count, for joining onto a ranked table."""
-    return df.agg(F.count(F.lit(1)).alias("_total"))

@@ -17,7 +17,7 @@ from tidemark.operators import scaling
 from tidemark.operators.describe import describe_numeric
 from tidemark.operators.quantiles import approx_quantiles, exact_quantiles
 from tidemark.operators.ranking import global_rank
-from tidemark.session import input_key, input_path, read_input, table_path, write_table
+from tidemark.session import input_key, input_path, read_input, stored, table_path, write_table
 from tidemark.sources.charts import canonical_scores, present_count, unpivot_features
 
 TABLE = "chart_rows"
@@ -180,21 +180,42 @@ WITH ranked AS (
     f"SELECT icustayid, charttime, '{f}' AS feature, {_nn(f)} AS value FROM mid" for f in CHART_FEATURES)
 
 
-def stay_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The middle row (0-based position floor(n / 2)) of every stay as feature/value pairs.
+def chart_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart rows with their 0-based ``position`` in the stay and the stay's row count ``n_rows``.
 
-    Rows are ranked once over the whole table by (stay, chart time, block, values); a row's
-    position in its stay is its rank minus the stay's first rank, so no stay is sorted in one
-    task. Exact repeats are told apart by a row id, which only breaks ties between equal rows.
+    Rows are ranked once over the whole table by (stay, chart time, block, values); a row's position
+    in its stay is its rank minus the stay's first rank, so no stay is sorted in one task. NaN
+    becomes NULL. Stored once per input version.
     """
-    rows = chart(spark, base_dir).withColumn("_row", F.monotonically_increasing_id())
-    order = ["icustayid", "charttime", "bloc"] + [f"_o_{f}" for f in CHART_FEATURES] + ["_row"]
-    keyed = rows.select("*", *[nan_to_null(f).alias(f"_o_{f}") for f in CHART_FEATURES])
-    ranked = global_rank(keyed, order, "_rank")
-    stays = ranked.groupBy("icustayid").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    mid = (ranked.join(stays, "icustayid")
-           .filter(F.col("_rank") - F.col("_first") == F.floor(F.col("_n") / 2)))
-    return unpivot_features(mid, ["icustayid", "charttime"]).select("icustayid", "charttime", "feature", "value")
+    def build():
+        order = ["icustayid", "charttime", "bloc", *CHART_FEATURES]
+        rows = chart(spark, base_dir).select(*order[:3], *[nan_to_null(f).alias(f) for f in CHART_FEATURES])
+        ranked = global_rank(rows, order, "_rank")
+        stays = ranked.groupBy("icustayid").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("n_rows"))
+        return (ranked.join(stays, "icustayid")
+                .select(*order, (F.col("_rank") - F.col("_first")).cast("int").alias("position"), "n_rows"))
+
+    return stored(spark, "chart_positions", input_path(base_dir, TABLE), build)
+
+
+def stay_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The middle row (0-based position floor(n / 2)) of every stay as feature/value pairs."""
+    middle = chart_positions(spark, base_dir).filter(F.col("position") == F.floor(F.col("n_rows") / 2))
+    return unpivot_features(middle, ["icustayid", "charttime"])
+
+
+STAY_POSITION_SNAPSHOTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY icustayid ORDER BY {_ORDER_SQL}) - 1 AS pos FROM chart_rows
+)
+""" + " UNION ALL ".join(
+    f"SELECT icustayid, pos::INTEGER AS position, charttime, '{f}' AS feature, {_nn(f)} AS value FROM ranked"
+    for f in CHART_FEATURES)
+
+
+def stay_position_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of every stay as feature/value pairs by position, so a viewer can step through time."""
+    return unpivot_features(chart_positions(spark, base_dir), ["icustayid", "position", "charttime"])
 
 
 LIST_STAYS_SQL = """

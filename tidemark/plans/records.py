@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import seeded_hash, three_way_split
+from tidemark.functions.timeparse import quantize
 from tidemark.functions.vocab import RECORD_ID_PARAMETER, RECORD_VARIABLES, RECORD_VARIABLES_SORTED
 from tidemark.operators import scaling
 from tidemark.operators.quantiles import exact_quantiles
@@ -57,10 +58,18 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def observations(spark: SparkSession, base_dir: str, quantum: float | None = None) -> DataFrame:
     """Merged observations of all record files (see ``sources.records.record_observations``).
 
-    The merge runs once per input version and time grid; later jobs read the stored table.
+    The merge runs once per input version and time grid; later jobs read the stored table. A coarser
+    grid is built from the merged observations, each weighted by its lines, not from the lines.
     """
-    return stored(spark, "record_observations_store", input_path(base_dir, TABLE),
-                  lambda: record_observations(lines(spark, base_dir), quantum), quantum)
+    def build():
+        if not quantum:
+            return record_observations(lines(spark, base_dir))
+        return (observations(spark, base_dir)
+                .groupBy("record_id", quantize("t", quantum).alias("t"), "variable")
+                .agg((F.sum(F.col("value") * F.col("n_lines")) / F.sum("n_lines")).alias("value"),
+                     F.sum("n_lines").alias("n_lines")))
+
+    return stored(spark, "record_observations_store", input_path(base_dir, TABLE), build, quantum)
 
 
 def with_split(df: DataFrame, id_col: str = "record_id") -> DataFrame:
@@ -206,8 +215,9 @@ def unranged_variables(obs: DataFrame, ranges: DataFrame) -> DataFrame:
                .groupBy("variable").agg(F.count(F.lit(1)).alias("n_observations")))
 
 
-PREPARE_PHYSIONET_SAMPLES_SQL = f"""
-WITH obs AS ({OBSERVATIONS_SQL}),
+def _samples_sql(observations_sql: str) -> str:
+    return f"""
+WITH obs AS ({observations_sql}),
 fit AS (SELECT * FROM obs WHERE {_split_sql('record_id')} IN ('train', 'val')),
 ranges AS (SELECT variable, min(value) AS vmin, max(value) AS vmax, (SELECT max(t) FROM fit) AS time_max
            FROM fit GROUP BY variable)
@@ -220,17 +230,21 @@ FROM obs o JOIN ranges r USING (variable)
 """
 
 
-def physionet_samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sample rows of the record-file preset, stored once per input and reused on rerun.
+PREPARE_PHYSIONET_SAMPLES_SQL = _samples_sql(OBSERVATIONS_SQL)
+
+
+def physionet_samples(spark: SparkSession, base_dir: str, quantum: float | None = None) -> DataFrame:
+    """Sample rows of the record-file preset, stored once per input and time grid and reused on rerun.
 
     Also writes the splits, ranges and unranged-variable report next to the samples.
     """
     src = input_path(base_dir, TABLE)
-    params = (src, input_version(spark, src), HISTORY_HOURS, PATCH_HOURS, STRIDE_HOURS)
+    params = (src, input_version(spark, src), HISTORY_HOURS, PATCH_HOURS, STRIDE_HOURS, quantum)
 
     def build():
-        obs = observations(spark, base_dir)
-        ranges = write_table(fit_record_ranges(obs), table_path(spark, "record_ranges", input_key(spark, src)))
+        obs = observations(spark, base_dir, quantum)
+        grid = [quantum] if quantum else []
+        ranges = write_table(fit_record_ranges(obs), table_path(spark, "record_ranges", input_key(spark, src), *grid))
         write_table(with_split(obs.select("record_id").distinct()), table_path(spark, "record_splits", input_key(spark, src)))
         write_table(unranged_variables(obs, ranges), table_path(spark, "record_unranged_variables", *params))
         return build_samples(obs, ranges)
@@ -243,6 +257,17 @@ def prepare_physionet_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return physionet_samples(spark, base_dir)
 
 
+QUANTIZED_PHYSIONET_SAMPLES_SQL = _samples_sql(QUANTIZE_OBSERVATIONS_SQL)
+
+
+def quantized_physionet_samples(spark: SparkSession, base_dir: str, quantum: float = 1.0) -> DataFrame:
+    """The same samples on a ``quantum``-hour time grid, to compare forecast errors across grids.
+
+    Readings that fall together on the grid are merged before the ranges are fitted.
+    """
+    return physionet_samples(spark, base_dir, quantum)
+
+
 PACK_PATCHES_SQL = f"""
 WITH s AS ({PREPARE_PHYSIONET_SAMPLES_SQL})
 SELECT record_id, variable, patch_ids[1] AS patch_id, count(*) AS n_obs,
@@ -285,28 +310,24 @@ FROM cells
 def patch_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """History observation count of every record x variable x patch cell, empty cells included.
 
-    Counts are aggregated per cell, then gathered into one map per record (at most 41 x 3
-    entries); the fixed cell grid is expanded from that map in place, so no join between the
-    record list and the grid, and no window, is needed.
+    Observations are counted per cell and gathered into one map per record (at most 41 x 3 entries);
+    horizon rows count in cell -1, which keeps records without history. The fixed grid is expanded
+    from that map in place, so neither the record list nor the grid is joined.
     """
-    samples = physionet_samples(spark, base_dir)
-    m = 3
-    grid = F.array(*[F.struct(F.lit(v).alias("variable"), F.lit(p).alias("patch_id"))
-                     for v in RECORD_VARIABLES for p in range(m)])
-    counts = (samples.filter(F.col("role") == "history")
-              .select("record_id", "variable", F.explode("patch_ids").alias("patch_id"))
-              .groupBy("record_id", F.concat_ws("|", "variable", F.col("patch_id").cast("string")).alias("cell"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    m = round(HISTORY_HOURS / STRIDE_HOURS)
+    names = F.array(*[F.lit(v) for v in RECORD_VARIABLES])
+    counts = (physionet_samples(spark, base_dir)
+              .select("record_id", "variable", F.explode_outer("patch_ids").alias("patch_id"))
+              .groupBy("record_id", "variable", "patch_id").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("cell", F.when(F.col("patch_id").isNull(), -1).otherwise(
+                  (F.array_position(names, F.col("variable")).cast("int") - 1) * m + F.col("patch_id"))))
     per_record = counts.groupBy("record_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("cells"), F.max("n").alias("record_max"))
-    entities = samples.select("record_id").distinct().join(per_record, "record_id", "left")
-    cell = F.transform(grid, lambda g: F.struct(
-        g["variable"].alias("variable"), g["patch_id"].alias("patch_id"),
-        F.coalesce(F.element_at(F.col("cells"), F.concat_ws("|", g["variable"], g["patch_id"].cast("string"))),
-                   F.lit(0)).cast("long").alias("n_obs")))
-    return (entities.select("record_id", F.coalesce("record_max", F.lit(0)).cast("long").alias("record_max"),
-                            F.inline(cell))
-            .select("record_id", "variable", "patch_id", "n_obs", (F.col("n_obs") > 0).alias("nonempty"),
+        F.map_from_entries(F.collect_list(F.when(F.col("cell") >= 0, F.struct("cell", "n")))).alias("cells"),
+        F.coalesce(F.max(F.when(F.col("cell") >= 0, F.col("n"))), F.lit(0)).cast("long").alias("record_max"))
+    n_obs = F.coalesce(F.element_at("cells", F.col("cell")), F.lit(0)).cast("long")
+    return (per_record.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(RECORD_VARIABLES) * m - 1))))
+            .select("record_id", F.element_at(names, F.floor(F.col("cell") / m).cast("int") + 1).alias("variable"),
+                    (F.col("cell") % m).alias("patch_id"), n_obs.alias("n_obs"), (n_obs > 0).alias("nonempty"),
                     "record_max"))
 
 

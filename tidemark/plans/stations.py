@@ -6,12 +6,13 @@ samples of 24 months history plus a 1-month horizon; 2-month patches; values sta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import three_way_split
 from tidemark.functions.vocab import STATION_VALUE_COLUMNS
 from tidemark.operators import scaling
+from tidemark.operators.lengths import length_summary, series_lengths
 from tidemark.operators.windows import explode_chunks, single_patch_id, span_chunk_count
 from tidemark.session import input_path, read_input, stored
 from tidemark.sources import wide
@@ -149,29 +150,11 @@ SELECT count(*) AS n_chunks, max(h) AS max_history_len, max(g) AS max_target_len
 def sequence_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest history and horizon and the lower-median history length over all station chunks.
 
-    Empty chunks count as length 0. The lower median is found from a count per distinct length
-    (a table bounded by the longest chunk), so no chunk list is sorted centrally.
+    Empty chunks count as length 0.
     """
-    stations = rows(spark, base_dir).select("station_id").distinct()
     chunks = chunk_rows(observations(spark, base_dir))
-    hist = F.col("t_local") < HISTORY_MONTHS
-    per_chunk = chunks.groupBy("station_id", "k").agg(
-        F.countDistinct(F.when(hist, F.col("t_local"))).alias("h"),
-        F.countDistinct(F.when(~hist, F.col("t_local"))).alias("g"))
-    n_chunks = stations.agg((F.count(F.lit(1)) * N_CHUNKS).alias("n_chunks"))
-    lengths = (per_chunk.filter(F.col("h") > 0).groupBy("h").agg(F.count(F.lit(1)).alias("c")))
-    maxima = per_chunk.agg(F.max("h").alias("max_h"), F.max("g").alias("max_g"),
-                           F.count(F.when(F.col("h") > 0, 1)).alias("nonempty"))
-    summary = n_chunks.crossJoin(maxima)
-    # cumulative count of chunks by history length; zero-length chunks come first
-    with_zero = lengths.unionByName(
-        summary.select(F.lit(0).cast("long").alias("h"), (F.col("n_chunks") - F.col("nonempty")).alias("c")))
-    cum = with_zero.filter(F.col("c") > 0).withColumn(
-        "_cum", F.sum("c").over(Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)))
-    median = (cum.crossJoin(summary.select("n_chunks"))
-              .filter(F.col("_cum") >= F.ceil(F.col("n_chunks") / 2))
-              .agg(F.min("h").alias("median_history_len")))
-    return summary.crossJoin(median).select(
-        F.col("n_chunks").cast("long"), F.coalesce(F.col("max_h"), F.lit(0)).cast("long").alias("max_history_len"),
-        F.coalesce(F.col("max_g"), F.lit(0)).cast("long").alias("max_target_len"),
-        F.col("median_history_len").cast("long"))
+    lengths = series_lengths(chunks, ["station_id", "k"], "t_local", HISTORY_MONTHS).withColumn("dataset", F.lit(TABLE))
+    totals = (rows(spark, base_dir).select("station_id").distinct()
+              .agg((F.count(F.lit(1)) * N_CHUNKS).alias("n_series")).withColumn("dataset", F.lit(TABLE)))
+    return length_summary(lengths, totals, "dataset").select(
+        F.col("n_series").alias("n_chunks"), "max_history_len", "max_target_len", "median_history_len")

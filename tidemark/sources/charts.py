@@ -21,11 +21,6 @@ def read_chart_csv(spark: SparkSession, path: str, columns: list[str] | None = N
     return df.select(*columns) if columns else df
 
 
-def features_as_null(df: DataFrame, features: list[str] = CHART_FEATURES) -> DataFrame:
-    """Chart rows with NaN feature cells turned into NULL, so every aggregate skips them."""
-    return df.select(*[nan_to_null(c).alias(c) if c in features else F.col(c) for c in df.columns])
-
-
 def unpivot_features(df: DataFrame, key_cols: list[str], features: list[str] = CHART_FEATURES,
                      name: str = "feature", value: str = "value") -> DataFrame:
     """Long (key..., feature, value) rows, one per chart row and feature (NaN read as NULL)."""
