@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +194,19 @@ def test_subsample_by_count_and_fraction_keeps_whole_time_points(spark):
         assert {k: v["n_t"] for k, v in per.items()} == expected
         assert all(v["n"] == 2 * v["n_t"] for k, v in per.items() if k == "r")
         assert sorted(subsample_points(obs, amount).collect()) == sorted(kept.collect())
+
+
+def test_quantiles_and_auc_of_a_group_that_spans_many_ranges(spark):
+    rng = np.random.default_rng(5)
+    scores = {"large": rng.integers(0, 3000, 5000) / 7.0, "small": rng.integers(0, 4, 9) * 1.0}
+    labels = {g: (rng.random(len(v)) < 0.3).astype(int) for g, v in scores.items()}
+    labels["small"][:2] = 0, 1
+    df = spark.createDataFrame([(g, float(s), int(y)) for g in scores for s, y in zip(scores[g], labels[g])],
+                               "g string, score double, label int")
+    quantiles = {r["g"]: r for r in exact_quantiles(df, "g", "score", {"p10": 0.1, "p50": 0.5, "p99": 0.99}).collect()}
+    areas = {r["g"]: r["auc"] for r in metrics.exact_auc(df, "g").collect()}
+    for g, values in scores.items():
+        assert quantiles[g]["n"] == len(values)
+        assert [quantiles[g][p] for p in ("p10", "p50", "p99")] == pytest.approx(np.quantile(values, [0.1, 0.5, 0.99]))
+        positive, negative = values[labels[g] == 1][:, None], values[labels[g] == 0][None, :]
+        assert areas[g] == pytest.approx(((positive > negative) + 0.5 * (positive == negative)).mean())

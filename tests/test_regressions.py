@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeparse import canonical_id, epoch_seconds_to_text
 from tidemark.operators.regression import fit_linear
-from tidemark.plans import linear_forecast, records
+from tidemark.plans import charts, evaluation, linear_forecast, records
 from tidemark.session import input_version, tables_dir
 from tidemark.streaming import jobs
 
@@ -97,3 +99,36 @@ def test_missing_shared_folder_is_an_error():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         tables_dir(Session)
+
+
+def test_sketched_quartiles_are_close_in_rank(spark, small_dir):
+    table = spark.read.parquet(f"{small_dir}/chart_rows.parquet")
+    found = {r["feature"]: r for r in charts.approx_chart_quartiles(spark, small_dir).collect()}
+    for feature in ("hr", "glucose", "age"):
+        values = np.array([r[0] for r in table.select(feature).collect() if r[0] is not None and r[0] == r[0]])
+        assert found[feature]["n"] == len(values)
+        for name, p in {"p25": 0.25, "p50": 0.5, "p75": 0.75}.items():
+            q = found[feature][name]
+            assert (values < q).mean() - 0.01 <= p <= (values <= q).mean() + 0.01
+
+
+def test_sketched_record_counts_are_close(spark, small_dir):
+    seen, lines = defaultdict(set), Counter()
+    for r in spark.read.parquet(f"{small_dir}/chart_events.parquet").select("parameter", "record_id").collect():
+        seen[r["parameter"]].add(r["record_id"])
+        lines[r["parameter"]] += 1
+    found = records.approx_record_counts_per_variable(spark, small_dir).collect()
+    assert found
+    for r in found:
+        assert r["n_lines"] == lines[r["variable"]]
+        assert r["approx_records"] == pytest.approx(len(seen[r["variable"]]), rel=0.05)
+
+
+def test_poisson_likelihood_of_a_worked_case(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    # made-up log intensities: 1, 2 and 1 events an hour at three query times; readings at the first two
+    rows = [("a", "r", "HR", t, y, math.log(rate), 0) for t, y, rate in [(24.0, 0.1, 1.0), (25.0, 0.2, 2.0), (27.0, None, 1.0)]]
+    spark.createDataFrame(rows, "run_id string, record_id string, variable string, t double, y double, yhat double, "
+                                "draw int").write.parquet(f"{base}/forecasts.parquet")
+    found = evaluation.poisson_loglik(spark, base).first()
+    assert found["loglik"] == pytest.approx((math.log(1) + math.log(2) - (1.5 + 3.0)) / 41)
