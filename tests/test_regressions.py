@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import tempfile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timeparse import canonical_id, epoch_seconds_to_text
 from tidemark.operators.regression import fit_linear
-from tidemark.plans import charts, evaluation, linear_forecast, records
+from tidemark.plans import charts, evaluation, imputation, linear_forecast, records
 from tidemark.session import input_version, tables_dir
 from tidemark.streaming import jobs
 
@@ -132,3 +133,13 @@ def test_poisson_likelihood_of_a_worked_case(spark):
                                 "draw int").write.parquet(f"{base}/forecasts.parquet")
     found = evaluation.poisson_loglik(spark, base).first()
     assert found["loglik"] == pytest.approx((math.log(1) + math.log(2) - (1.5 + 3.0)) / 41)
+
+
+def test_imputation_restores_hidden_cells_better_than_the_mean(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    found = {r["feature"]: r for r in imputation.evaluate_chart_imputation(spark, base).collect()}
+    cells = spark.read.parquet(f"{base}/chart_rows.parquet").select("icustayid", "charttime", "hr").collect()
+    digests = [hashlib.md5(f"42:{int(i)}:{int(t)}:hr".encode()).hexdigest() for i, t, v in cells if v is not None and v == v]
+    assert found["hr"]["n_hidden"] == sum(int(d[:8], 16) % 100 < 10 for d in digests)
+    ratios = [r["rmse"] / r["mean_fill_rmse"] for r in found.values() if r["mean_fill_rmse"]]
+    assert sum(ratios) / len(ratios) < 1 and all(r["mae"] <= r["rmse"] + 1e-9 for r in found.values())

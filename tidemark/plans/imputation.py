@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeparse import nan_to_null
+from tidemark.functions.hashing import hash_bucket
+from tidemark.functions.timeparse import integer_id_text, nan_to_null
 from tidemark.functions.vocab import CHART_FEATURES
 from tidemark.operators.regression import fit_linear
 from tidemark.plans import charts
-from tidemark.session import input_key, input_path, reuse_or_write, table_path, write_table
-from tidemark.sources.charts import present_count
+from tidemark.session import input_path, stored
+from tidemark.sources.charts import present_count, unpivot_features
 
 INPUTS = ["before", "after", "others"]
 
@@ -47,29 +48,53 @@ def cell_context(rows: DataFrame) -> DataFrame:
     return near.select(*rows.columns, *contexts)
 
 
-def fit_chart_imputer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coefficients per feature, fitted on every present cell; written once and read back."""
-    path = table_path(spark, "chart_imputer", input_key(spark, input_path(base_dir, charts.TABLE)))
+def fit_imputer(rows: DataFrame) -> DataFrame:
+    """Coefficients per feature, fitted on every present cell of ``rows``."""
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), nan_to_null(f).alias("value"),
+                               F.col(f"{f}_context").alias("context")) for f in CHART_FEATURES])
+    known = cell_context(rows).select(F.inline(cells)).filter(F.col("value").isNotNull())
+    return fit_linear(known.select("feature", "value", "context.*"), "feature", INPUTS, "value")
 
-    def build() -> DataFrame:
-        cells = F.array(*[F.struct(F.lit(f).alias("feature"), nan_to_null(f).alias("value"),
-                                   F.col(f"{f}_context").alias("context")) for f in CHART_FEATURES])
-        known = cell_context(charts.chart(spark, base_dir)).select(F.inline(cells)).filter(F.col("value").isNotNull())
-        return fit_linear(known.select("feature", "value", "context.*"), "feature", INPUTS, "value")
 
-    return reuse_or_write(build, spark, path)
-
-
-def impute_chart_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every chart row with its missing features predicted, and how many were missing; writes the table."""
-    weights = {r["feature"]: r["weights"] for r in fit_chart_imputer(spark, base_dir).collect()}
-    rows = charts.chart(spark, base_dir)
+def impute(rows: DataFrame, imputer: DataFrame) -> DataFrame:
+    """``rows`` with every missing feature predicted, and ``n_imputed``, how many were missing."""
+    weights = {r["feature"]: r["weights"] for r in imputer.collect()}  # four numbers per feature
 
     def filled(f: str):
         first, *others = weights.get(f, [0.0] * (len(INPUTS) + 1))
         guess = sum((F.col(f"{f}_context")[name] * w for name, w in zip(INPUTS, others, strict=True)), F.lit(first))
         return F.coalesce(nan_to_null(f), guess).alias(f)
 
-    out = cell_context(rows).select(*[filled(c) if c in CHART_FEATURES else F.col(c) for c in rows.columns],
-                                    (F.lit(len(CHART_FEATURES)) - present_count()).cast("int").alias("n_imputed"))
-    return write_table(out, table_path(spark, "chart_imputed", input_key(spark, input_path(base_dir, charts.TABLE))))
+    return cell_context(rows).select(*[filled(c) if c in CHART_FEATURES else F.col(c) for c in rows.columns],
+                                     (F.lit(len(CHART_FEATURES)) - present_count()).cast("int").alias("n_imputed"))
+
+
+def impute_chart_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every chart row with its missing features predicted; writes the imputer and the table."""
+    src = input_path(base_dir, charts.TABLE)
+    rows = charts.chart(spark, base_dir)
+    imputer = stored(spark, "chart_imputer", src, lambda: fit_imputer(rows))
+    return stored(spark, "chart_imputed", src, lambda: impute(rows, imputer))
+
+
+def evaluate_chart_imputation(spark: SparkSession, base_dir: str, hidden_percent: int = 10) -> DataFrame:
+    """How well imputation restores known values, per feature, compared with filling in the mean.
+
+    Present cells are hidden by a hash of stay, time and feature; the imputer is fitted and applied
+    without them. Errors are in the feature's unit. Features without hidden cells are left out.
+    """
+    rows = charts.chart(spark, base_dir)
+    cell = [integer_id_text("icustayid"), integer_id_text("charttime")]
+    hidden = {f: hash_bucket(F.concat_ws(":", *cell, F.lit(f))) < hidden_percent for f in CHART_FEATURES}
+    keys = ["icustayid", "charttime", "bloc"]
+    masked = stored(spark, "chart_hidden_cells", input_path(base_dir, charts.TABLE), lambda: rows.select(
+        *keys, *[F.when(~h, nan_to_null(f)).alias(f) for f, h in hidden.items()],
+        *[F.when(h, nan_to_null(f)).alias(f"{f}_true") for f, h in hidden.items()]), hidden_percent)
+    means = unpivot_features(masked, []).groupBy("feature").agg(F.avg("value").alias("mean"))  # one row per feature
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), F.col(f"{f}_true").alias("true"))
+                      for f in CHART_FEATURES])
+    error, mean_error = F.col("value") - F.col("true"), F.col("mean") - F.col("true")
+    return (impute(masked, fit_imputer(masked)).select(F.inline(cells)).filter(F.col("true").isNotNull())
+            .join(F.broadcast(means), "feature").groupBy("feature")
+            .agg(F.count(F.lit(1)).alias("n_hidden"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                 F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(mean_error * mean_error)).alias("mean_fill_rmse")))
