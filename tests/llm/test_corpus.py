@@ -129,6 +129,23 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert clean[at] == f'{secrets.REPLACEMENT}"' and clean[40] == texts[40] and clean[at + 5] is None
 
 
+def test_random_keys_of_every_alphabet(spark):
+    draw = random.Random(5)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = ["0123456789abcdef", "0123456789ABCDEF", upper + "234567", upper.lower() + "0123456789",
+                 secrets.ALPHABET[:62], secrets.ALPHABET[:64]]
+    keys = [(a, n, "".join(draw.choice(a) for _ in range(n))) for a in alphabets for n in (20, 32, 40) for _ in range(40)]  # made up
+    words = "settings account_from_database internal/report/2024 utf8 table version_12 user network".split()
+    plain = ["_".join(draw.choice(words) for _ in range(6))[:n] for n in (20, 32, 40) for _ in range(300)]
+    texts = [f"see {text} now" for text in [k for _, _, k in keys] + plain]
+    found = {r["id"] for r in secrets.find_secrets(made(spark, texts)).where("kind = 'random'").collect()}
+    for alphabet in alphabets:
+        for n, least in ((20, 0.5), (32, 0.8), (40, 0.8)):
+            ids = {i for i, (a, size, _) in enumerate(keys) if (a, size) == (alphabet, n)}
+            assert len(ids & found) >= least * len(ids), (alphabet, n)
+    assert len([i for i in found if i >= len(keys)]) <= 0.01 * len(plain)
+
+
 def test_personal_data(spark):
     texts = ["Mail a.b@c.example.org or @x, +49 (30) 1234567.", "10.0.0.255 and 10.0.0.256 and 4111 1111 1111 1111", None, "",
              "1" * 5000, "4111 1111 1111 1112"]  # made-up contact data

@@ -3,9 +3,11 @@
 Any long run of key-like characters is a candidate. Its alphabet is inferred (hexadecimal, base 32,
 letters, letters and digits, base 64) and three tests compare it with random draws from that
 alphabet: chi-squared for equal frequencies, runs of character kinds, and correlation of
-neighbours. Words and identifiers repeat letters as language does; the chance that such a text
-looks as even as the candidate is its p-value, which falls with length. Candidates of similar
-length form a family, and in each family a step-up rule bounds the share of false finds.
+neighbours. Words and identifiers repeat letters as language does, seldom use some of them, and
+seldom change between digits and letters; the chance that such a text looks as random as the
+candidate in these three respects is its p-value, which falls with length. Candidates of one
+alphabet and similar length form a family, and in each family a step-up rule bounds the share of
+false finds.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ ASSIGNED_CHARS = 8
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/-_="
 # Chance that two letters of ordinary text are the same; near 1/15 in European languages.
 SAME_LETTER = 0.066
+# Letters that ordinary text seldom uses, and the most it has of them among its letters.
+SELDOM, SELDOM_SHARE = "jkqvwxyz", 0.1
+SWITCH_SHARE = 0.06  # the most neighbours in identifiers that are a digit and a letter
 FALSE_SHARE = 0.01
 UNLIKELY = 2.6  # deviations beyond which the runs or neighbour test rules randomness out
 REPLACEMENT = "[SECRET]"
@@ -61,9 +66,18 @@ def _normal_share(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * z - 0.070565 * z * z * z))
 
 
+def _excess(count: Column, trials: Column, share: float) -> Column:
+    """Upper bound (Chernoff) on the chance of ``count`` or more hits in ``trials`` that hit with chance ``share``."""
+    seen = count / F.greatest(trials, F.lit(1.0))
+    missed = F.greatest(1 - seen, F.lit(1e-9))
+    return F.when(seen <= share, 1.0).otherwise(
+        F.exp(-trials * (seen * F.log(seen / share) + missed * F.log(missed / (1 - share)))))
+
+
 def _randomness(candidates: DataFrame) -> DataFrame:
-    """Adds ``chance``: how likely ordinary text of that length is to look as random as ``value``."""
-    size = (F.when(F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(F.col("value").rlike("^[a-z]+$"), 26)
+    """Adds ``size`` of the alphabet and ``chance``: how likely ordinary text is to look as random as ``value``."""
+    size = (F.when(F.col("value").rlike("^[0-9]+$"), 10)
+            .when(F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(F.col("value").rlike("^[a-z]+$"), 26)
             .when(F.col("value").rlike("^[A-Z2-7]+=*$"), 32).when(F.col("value").rlike("^[a-z0-9]+$"), 36)
             .when(F.col("value").rlike("^[A-Za-z]+$"), 52).when(F.col("value").rlike("^[A-Za-z0-9]+$"), 62).otherwise(64))
     codes = F.transform(F.split("value", ""), lambda c: F.instr(F.lit(ALPHABET), c).cast("double"))
@@ -75,10 +89,12 @@ def _randomness(candidates: DataFrame) -> DataFrame:
     zero = F.lit(0.0)
     walk = F.aggregate("codes", F.struct(
         F.lit(-1.0).alias("last"), zero.alias("runs"), zero.alias("sum"), zero.alias("squares"), zero.alias("products"),
-        zero.alias("digits"), zero.alias("lower"), zero.alias("upper")), lambda s, c: F.struct(
+        zero.alias("switches"), zero.alias("digits"), zero.alias("lower"), zero.alias("upper")), lambda s, c: F.struct(
         c.alias("last"), (s["runs"] + F.when(kind(s["last"]) != kind(c), 1.0).otherwise(0.0)).alias("runs"),
         (s["sum"] + c).alias("sum"), (s["squares"] + c * c).alias("squares"),
         (s["products"] + F.greatest(s["last"], zero) * c).alias("products"),
+        (s["switches"] + ((s["last"] > 0) & (F.greatest(s["last"], c) <= 62)
+                          & ((kind(s["last"]) == 0) != (kind(c) == 0))).cast("double")).alias("switches"),
         (s["digits"] + (kind(c) == 0).cast("double")).alias("digits"),
         (s["lower"] + (kind(c) == 1).cast("double")).alias("lower"),
         (s["upper"] + (kind(c) == 2).cast("double")).alias("upper")))
@@ -99,25 +115,30 @@ def _randomness(candidates: DataFrame) -> DataFrame:
     # Ordinary text: a non-central chi-squared whose offset grows with length.
     offset = (n - 1) * (F.col("size") * F.greatest(F.lit(SAME_LETTER), 1.6 / F.col("size")) - 1)
     mean, deviation = F.col("size") - 1 + offset, F.sqrt(2 * (F.col("size") - 1 + 2 * offset))
+    seldom = F.length(F.regexp_replace(F.lower("value"), f"[^{SELDOM}]", "")).cast("double")
+    log = (F.log(F.greatest(_normal_share((F.col("chi") - mean) / deviation), F.lit(1e-15)))
+           + F.log(_excess(walk["switches"], n - 1, SWITCH_SHARE))
+           + F.log(_excess(seldom, walk["lower"] + walk["upper"], SELDOM_SHARE)))
+    # Fisher's rule: the chance that three independent p-values have so small a product.
     chance = F.when((F.abs(runs) > UNLIKELY) | (F.abs(neighbours) > UNLIKELY), 1.0).otherwise(
-        _normal_share((F.col("chi") - mean) / deviation))
-    return tested.withColumn("chance", chance).select(*candidates.columns, "n", "chance")
+        F.exp("log") * (1 - F.col("log") + F.col("log") ** 2 / 2))
+    return tested.withColumn("log", log).withColumn("chance", chance).select(*candidates.columns, "n", "size", "chance")
 
 
 def _discoveries(candidates: DataFrame, false_share: float) -> DataFrame:
-    """Candidates that pass the step-up rule of their length family.
+    """Candidates that pass the step-up rule of their family: one alphabet and similar length.
 
     Counts over all candidates per family and p-value step (a few hundred rows at any input size)
     give each family's limit.
     """
     rated = stored(_randomness(candidates).withColumn("family", F.least(F.floor(2 * F.log2("n")), F.lit(40)))
                    .withColumn("step", F.least(F.floor(-20 * F.log10(F.greatest("chance", F.lit(1e-15)))), F.lit(300))))
-    counts = rated.groupBy("family", "step").count()
-    family = Window.partitionBy("family")
+    counts = rated.groupBy("size", "family", "step").count()
+    family = Window.partitionBy("size", "family")
     passed = F.sum("count").over(family.orderBy(F.desc("step")))
     limits = (counts.withColumn("bound", F.sum("count").over(family) * F.pow(F.lit(10.0), -F.col("step") / 20) / passed)
-              .where(F.col("bound") <= false_share).groupBy("family").agg(F.min("step").alias("limit")))
-    return rated.join(F.broadcast(limits), "family").where("step >= limit").select("id", "kind", "start", "stop")
+              .where(F.col("bound") <= false_share).groupBy("size", "family").agg(F.min("step").alias("limit")))
+    return rated.join(F.broadcast(limits), ["size", "family"]).where("step >= limit").select("id", "kind", "start", "stop")
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
