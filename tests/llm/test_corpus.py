@@ -146,6 +146,15 @@ def test_random_keys_of_every_alphabet(spark):
     assert len([i for i in found if i >= len(keys)]) <= 0.01 * len(plain)
 
 
+def test_names_after_other_capitalised_words():
+    # Made-up sentences.
+    texts = {"Contact Maria Lopez": "Maria Lopez", "Mr John Smith": "John Smith", "Dear Anna Miller,": "Anna Miller",
+             "Yesterday Jürgen Müller came": "Jürgen Müller", "Señor José García": "José García",
+             "Jose\u0301 Garci\u0301a": "Jose\u0301 Garci\u0301a", "Then Zoltan Kovacs left": "Zoltan Kovacs"}
+    for text, name in texts.items():
+        assert [text[a:b] for a, b, kind, _ in personal.candidates(text, []) if kind == "name"] == [name]
+
+
 def test_personal_data(spark):
     texts = ["Mail a.b@c.example.org or @x, +49 (30) 1234567.", "10.0.0.255 and 10.0.0.256 and 4111 1111 1111 1111", None, "",
              "1" * 5000, "4111 1111 1111 1112"]  # made-up contact data

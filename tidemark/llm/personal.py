@@ -10,6 +10,7 @@ probabilities decides on each candidate.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,17 +26,23 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 ADDRESS = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NAME = re.compile(r"\b[A-Z][a-z]{1,20} [A-Z][a-z]{1,20}\b")
+CASED = [chr(code) for code in range(0x80, 0x2000)]  # Latin, Greek, Cyrillic and others with two cases
+UPPER = "A-Z" + "".join(filter(str.isupper, CASED))
+LOWER = "a-z\u0300-\u036f" + "".join(filter(str.islower, CASED))  # with accents written as characters of their own
+# Two capitalised words; the second is only looked at, so that it can begin the next match.
+NAME = re.compile(rf"\b([{UPPER}][{LOWER}]{{1,20}}+) (?=([{UPPER}][{LOWER}]{{1,20}}+)(?![\w\u0300-\u036f]))")
 NUMBER = re.compile(r"(?<![\w+.@/-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w@/-])")
 
-# Common given names of several languages.
+# Common given names of several languages, without accents.
 GIVEN_NAMES = frozenset("""
 Alexander Alice Ana Andrea Anna Anne Antonio Carlos Carmen Charles Christine Daniel David Elena Elizabeth Emma Eric
-Francisco Franz Hans Isabelle James Jean Jennifer John Jose Joseph Juan Julia Karl Klaus Laura Linda Louis Lucas Luis
+Francisco Francois Franz Hans Helene Isabelle James Jean Jennifer Jesus John Jorg Jose Joseph Juan Julia Jurgen Karl
+Klaus Laura Linda Louis Lucas Luis
 Manuel Maria Marie Martin Mary Michael Miguel Monika Nicole Patricia Paul Peter Philippe Pierre Robert Sabine Sarah
 Sophie Stefan Susan Thomas Ursula William""".split())
-PERSONAL_WORDS = re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|contact|ssn|passport|born|mr|mrs|ms|dr|name|sincerely"
-                            r"|telefon|herr|frau|monsieur|madame|appelez|llame|tel[eé]fono|se[nñ]ora?)\b")
+PERSONAL_WORDS = re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|contact|ssn|passport|born|mr|mrs|ms|dr|prof|name|sincerely"
+                            r"|dear|hello|hi|regards|telefon|herrn?|frau|hallo|lieber?|monsieur|madame|appelez|bonjour"
+                            r"|ch[eè]re?|llame|tel[eé]fono|se[nñ]ora?|hola|estimad[oa]|querid[oa])\b")
 OTHER_WORDS = re.compile(r"(?i)\b(?:page|figure|fig|table|version|isbn|issn|chapter|section|total|price|order|item|seite"
                          r"|tabelle|prix|precio|p[aá]gina)\b")
 NEARBY, BEFORE = 60, 30  # characters
@@ -81,28 +88,63 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _pattern(votes: list[int]) -> int:
+    return sum(v * VOTES ** i for i, v in enumerate(votes))
+
+
+def _given(word: str) -> bool:
+    """Whether ``word`` is a common given name, with or without its accents."""
+    if not word.isascii():
+        word = "".join(c for c in unicodedata.normalize("NFD", word) if not unicodedata.combining(c))
+    return word in GIVEN_NAMES
+
+
+def _best_names(names: list[tuple[int, int, int, list[int], bool]]) -> Iterator[tuple[int, int, list[int]]]:
+    """Of names that share a word, the one with the best votes.
+
+    Each has ``start``, start of the second word, ``stop``, votes and whether it opens a sentence.
+    With equal votes one that does not is better, as any word has a capital there; then the first.
+    """
+    taken = set()
+    for start, second, stop, votes, _ in sorted(names, key=lambda n: (n[3].count(2) - n[3].count(1), n[4], n[0])):
+        if taken.isdisjoint((start, second)):
+            taken.update((start, second))
+            yield start, stop, votes
+
+
 def candidates(text: str, strict: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str, int]]:
-    """Possible names and numbers outside the strict spans, each with its labelers' votes as one number."""
+    """Possible names and numbers outside the strict spans, each with its labelers' votes as one number.
+
+    Titles and greetings are context of a name, not part of it.
+    """
     edges = np.array([s[:2] for s in strict] or [(-10 * NEARBY, -10 * NEARBY)]).T
     reach = np.maximum.accumulate(edges[1])
+    names = []
     for kind, form in (("name", NAME), ("number", NUMBER)):
         for found in form.finditer(text):
-            start, stop = found.span()
+            start, stop = found.start(), found.end(found.re.groups)
+            if kind == "name" and PERSONAL_WORDS.fullmatch(found[1]):
+                continue
             left = np.searchsorted(edges[0], stop) - 1  # last strict span that starts before the end
             if left >= 0 and reach[left] > start:
                 continue
             near = (left >= 0 and start - reach[left] < NEARBY) or edges[0][min(left + 1, len(reach) - 1)] - stop in range(NEARBY)
             before = text[max(0, start - BEFORE):start]
             if kind == "name":
-                first, second = found[0].split()
-                form_vote, list_vote = (2 if len(second) < 3 else 0), (1 if first in GIVEN_NAMES else 2)
+                form_vote, list_vote = (2 if len(found[2]) < 3 else 0), (1 if _given(found[1]) else 2)
             else:
                 groups = [len(g) for g in re.findall("[0-9]+", found[0])]
                 form_vote = 1 if groups in ([3, 3, 4], [3, 2, 4], [4, 4, 4, 4]) else 2 if len(groups) == 1 else 0
                 list_vote = 1 if len(digits := _digits(found[0])) >= 12 and luhn(digits) else 0
             word_vote = 1 if PERSONAL_WORDS.search(before) else 2 if OTHER_WORDS.search(before) else 0
             votes = [form_vote, list_vote, word_vote, 1 if near else 0]
-            yield start, stop, kind, sum(v * VOTES ** i for i, v in enumerate(votes)) + (kind == "name") * VOTES ** LABELERS
+            if kind == "name":
+                opens = before.rstrip(" ")[-1:] in ("", ".", "!", "?", ":", "\n")
+                names.append((start, found.start(2), stop, votes, opens))
+            else:
+                yield start, stop, kind, _pattern(votes)
+    for start, stop, votes in _best_names(names):
+        yield start, stop, "name", _pattern(votes) + VOTES ** LABELERS
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
