@@ -56,6 +56,15 @@ def test_exact_copies(spark, texts):
     assert kept.columns == ["doc_id", "text", "id", "path"] and kept.count() == len(groups)
 
 
+def test_repeated_rows_stay_once(spark):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(900)}" for _ in range(80)) for _ in range(4)] + [None]
+    docs = made(spark, texts)
+    twice = docs.union(docs).union(docs.where("doc_id = 1"))
+    for drop in (exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates):
+        assert sorted(r["doc_id"] for r in drop(twice).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_near_copies(spark, texts):
     sets = []
     for text in texts:

@@ -43,11 +43,25 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")))
 
 
+def drop_repeated_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each id and text, as when a source was delivered twice.
+
+    Texts are equal as in ``exact_duplicates``. Only rows of ids that occur more than once are
+    compared; rows without an id all stay.
+    """
+    repeated = stored(docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col),
+                      hint=True)
+    digest = F.sha2(normalised(F.coalesce(text_col, F.lit(""))), 256)
+    again = (docs.join(repeated, id_col, "left_semi").withColumn("repeated_text", digest)
+             .dropDuplicates([id_col, "repeated_text"]))
+    return docs.join(repeated, id_col, "left_anti").select(docs.columns).union(again.select(docs.columns))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text equals that of a smaller id."""
+    """``docs`` with one row of each text, that of the smallest id; a repeated row stays once."""
     dropped = stored(exact_duplicates(docs, id_col, text_col).where("id > keep_id")
                      .select(F.col("id").alias(id_col)), hint=True)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    return drop_repeated_rows(docs.join(dropped, id_col, "left_anti").select(docs.columns), id_col, text_col)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

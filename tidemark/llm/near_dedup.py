@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import words
 from tidemark.llm.components import connected_components
+from tidemark.llm.exact_dedup import drop_repeated_rows
 from tidemark.llm.tables import documents, stored
 from tidemark.session import read_input
 
@@ -195,10 +196,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near duplicates."""
+    """``docs`` with one document, that of the smallest id, of each group of near duplicates; a repeated row stays once."""
     dropped = stored(near_duplicates(docs, id_col, text_col).where("id > component_id")
                      .select(F.col("id").alias(id_col)), hint=True)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    return drop_repeated_rows(docs.join(dropped, id_col, "left_anti").select(docs.columns), id_col, text_col)
 
 
 def document_families(spark: SparkSession, base_dir: str) -> DataFrame:
