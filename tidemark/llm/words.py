@@ -50,10 +50,10 @@ def blocks(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, np.ndar
         row = stop
 
 
-def split(offsets: np.ndarray, data: np.ndarray, lower: bool = False) -> Words:
-    """Find the words of a block; ``lower`` turns A-Z into a-z first."""
+def split(offsets: np.ndarray, data: np.ndarray, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Find the words of a block; ``lower`` turns A-Z into a-z first, ``gaps`` marks the bytes between words."""
     data = LOWER[data] if lower else data
-    word = ~SPACE[data]
+    word = ~gaps[data]
     filled = offsets[:-1] < offsets[1:]
     begins, stops = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
