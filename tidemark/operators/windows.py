@@ -99,3 +99,9 @@ def time_point_rank(obs: DataFrame, entity_cols: list[str], t_col: str = "t",
     ranked = (points.withColumn(rank_name, F.dense_rank().over(w) - 1)
                     .withColumn("n_tp", F.count(F.lit(1)).over(Window.partitionBy(*entity_cols))))
     return obs.join(ranked, entity_cols + [t_col])
+
+
+def linear_grid(start: float, stop: float, n: int) -> Column:
+    """Array of ``n`` evenly spaced numbers from ``start`` to ``stop``, both included; one point is ``start``."""
+    step = (stop - start) / max(1, n - 1)
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.lit(float(start)) + i * step)

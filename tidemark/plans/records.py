@@ -439,6 +439,46 @@ def align_record_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
                  .select("record_id", "t", "variable", "value", "mask"))
 
 
+BATCH_RECORDS = 32
+
+ALIGN_BATCH_TIMELINES_SQL = f"""
+WITH obs AS ({QUANTIZE_OBSERVATIONS_SQL}),
+ids AS (SELECT record_id, (row_number() OVER (ORDER BY md5('42:' || record_id), record_id) - 1) // {BATCH_RECORDS} AS batch_id
+        FROM (SELECT DISTINCT record_id FROM obs)),
+points AS (SELECT DISTINCT batch_id, t FROM obs JOIN ids USING (record_id)),
+vars AS (SELECT unnest([{_NAMES_SQL}]) AS variable)
+SELECT i.batch_id, i.record_id, p.t, v.variable, coalesce(o.value, 0.0) AS value,
+       CASE WHEN o.value IS NULL THEN 0 ELSE 1 END AS mask
+FROM ids i JOIN points p USING (batch_id) CROSS JOIN vars v
+LEFT JOIN obs o ON o.record_id = i.record_id AND o.t = p.t AND o.variable = v.variable
+"""
+
+
+def shared_timelines(obs: DataFrame, group_col: str, names: list[str], id_col: str = "record_id") -> DataFrame:
+    """Every series of a group on the sorted union of the group's times; gaps get value 0, mask 0.
+
+    ``group_col`` names the series that share a timeline. Only distinct times and members are
+    joined by group, so rows grow with members times times, never with readings squared.
+    """
+    cells = _cell_map(obs, [group_col, id_col, "t"], "variable", "value")
+    grid = obs.select(group_col, id_col).distinct().join(obs.select(group_col, "t").distinct(), group_col)
+    entry = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.struct(
+        n.alias("variable"), F.coalesce(F.col("cells")[n], F.lit(0.0)).alias("value"),
+        F.col("cells")[n].isNotNull().cast("int").alias("mask")))
+    return grid.join(cells, [group_col, id_col, "t"], "left").select(group_col, id_col, "t", F.inline(entry))
+
+
+def align_batch_timelines(spark: SparkSession, base_dir: str, quantum: float = 1.0) -> DataFrame:
+    """Records in batches of 32, each batch on one hourly timeline, as models that take dense batches need them.
+
+    Batches follow a seeded hash of the record id, so they mix records evenly.
+    """
+    obs = observations(spark, base_dir, quantum)
+    ids = obs.select("record_id").distinct().withColumn("order", F.md5(F.concat(F.lit("42:"), "record_id")))
+    ids = global_rank(ids, ["order", "record_id"]).select("record_id", F.floor((F.col("rank") - 1) / BATCH_RECORDS).alias("batch_id"))
+    return shared_timelines(obs.join(ids, "record_id"), "batch_id", RECORD_VARIABLES)
+
+
 DENSE_RECORD_VARIABLES_SQL = f"""
 WITH obs AS ({OBSERVATIONS_SQL})
 SELECT record_id, variable, count(*) AS n_obs, min(t) AS first_t, max(t) AS last_t

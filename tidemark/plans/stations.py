@@ -13,6 +13,7 @@ from tidemark.functions.hashing import three_way_split
 from tidemark.functions.vocab import STATION_VALUE_COLUMNS
 from tidemark.operators import scaling
 from tidemark.operators.lengths import length_summary, series_lengths
+from tidemark.operators.periodic import strongest_cycles
 from tidemark.operators.windows import explode_chunks, single_patch_id, span_chunk_count
 from tidemark.session import input_path, read_input, stored
 from tidemark.sources import wide
@@ -158,3 +159,25 @@ def sequence_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
               .agg((F.count(F.lit(1)) * N_CHUNKS).alias("n_series")).withColumn("dataset", F.lit(TABLE)))
     return length_summary(lengths, totals, "dataset").select(
         F.col("n_series").alias("n_chunks"), "max_history_len", "max_target_len", "median_history_len")
+
+
+SEASON_MONTHS = list(range(2, 25))
+
+STATION_SEASONALITY_SQL = f"""
+WITH obs AS ({STATION_OBSERVATIONS_SQL}),
+p AS (SELECT station_id, variable, value AS y, k AS period, sin(2 * pi() * t / k) AS s, cos(2 * pi() * t / k) AS c
+      FROM obs, (SELECT unnest({SEASON_MONTHS}) AS k)),
+m AS (SELECT station_id, variable, period, count(*) AS n, var_pop(y) AS yy, var_pop(s) AS ss, var_pop(c) AS cc,
+             covar_pop(s, c) AS sc, covar_pop(s, y) AS sy, covar_pop(c, y) AS cy
+      FROM p GROUP BY ALL HAVING count(*) >= 10 AND min(y) < max(y)),
+f AS (SELECT *, (sy * cc - cy * sc) / (ss * cc - sc * sc) AS a, (cy * ss - sy * sc) / (ss * cc - sc * sc) AS b
+      FROM m WHERE ss * cc - sc * sc > 1e-9),
+r AS (SELECT *, (a * sy + b * cy) / yy AS share FROM f)
+SELECT station_id, variable, n, period, share, a AS sin_coef, b AS cos_coef, sqrt(a * a + b * b) AS amplitude
+FROM r QUALIFY row_number() OVER (PARTITION BY station_id, variable ORDER BY share DESC, period) = 1
+"""
+
+
+def station_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strongest cycle of 2 to 24 months of every station and climate variable with at least ten observations."""
+    return strongest_cycles(observations(spark, base_dir), ["station_id", "variable"], SEASON_MONTHS)
