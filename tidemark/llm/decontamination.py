@@ -24,8 +24,6 @@ from tidemark.session import read_input
 WINDOW_WORDS = 10
 CHUNK = 1 << 18  # windows of test items broadcast at once, about 20 MB
 SHARD_BYTES = 4 << 20
-# Bytes between words: all ASCII characters but letters and digits.
-GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 NO_PASSAGES = "array<struct<start: bigint, stop: bigint>>"
 
 
@@ -47,7 +45,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     """Every window of each item; an item of fewer words is one window."""
     for batch in batches:
         for row, offsets, data in words.blocks(batch["text"]):
-            found = words.split(offsets, data, lower=True, gaps=GAPS)
+            found = words.split(offsets, data, lower=True, gaps=words.PUNCTUATION)
             hashes = _hashes(found).view(np.int64)
             for i, (a, b) in enumerate(zip(found.first[:-1], found.first[1:], strict=True)):
                 if a < b:
@@ -111,7 +109,7 @@ def _search(batches: Iterator[pa.RecordBatch], text_col: str, tests: Broadcast)
     tests = tests.value
     for batch in batches:
         for row, offsets, data in words.blocks(batch["row"].field(text_col), SHARD_BYTES):
-            found, count = words.split(offsets, data, lower=True, gaps=GAPS), len(offsets) - 1
+            found, count = words.split(offsets, data, lower=True, gaps=words.PUNCTUATION), len(offsets) - 1
             hashes, sizes = _hashes(found), np.diff(found.first)
             ends = np.repeat(found.first[1:], sizes)
             order = suffix_array(hashes, ends, tests.hashes.shape[1])

@@ -1,8 +1,9 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
-It reads windows of words. Each word is a few rows of one embedding table: one for the whole word
-and one for each of several leading pieces of its characters, so that new forms of a known stem
-are understood. A text is as bad as its worst window.
+It reads windows of words. Each word has two inputs from one embedding table: a row for the word
+itself, and rows for pieces of its characters, from its beginning and from all over it. So new forms
+of a known stem are understood, and disguised or joined words too. Punctuation only separates words.
+A text is as bad as its worst window.
 """
 
 from __future__ import annotations
@@ -11,24 +12,40 @@ import numpy as np
 
 from tidemark.llm import words
 
-TABLE_ROWS, WIDTH, HIDDEN = 1 << 15, 16, 8
+TABLE_ROWS, WIDTH, HIDDEN = 1 << 16, 16, 8
 LEADING_BYTES = (3, 4, 5, 6, 7)
+# Pieces of four bytes, spread evenly from the first to the last; words of up to nine bytes have all of theirs.
+PIECES, PIECE_BYTES = 6, 4
+FEATURES = 1 + len(LEADING_BYTES) + PIECES
 WINDOW, STEP = 32, 16  # words
 # Share of words hidden in training, so that no single rare word explains a label.
-HIDDEN_WORDS = 0.2
+HIDDEN_WORDS = 0.3
 
 Weights = dict[str, np.ndarray]
 
 
+def split(offsets: np.ndarray, data: np.ndarray) -> words.Words:
+    """Words as the network reads them: letters, digits and characters outside ASCII, A-Z in lower case."""
+    return words.split(offsets, data, lower=True, gaps=words.PUNCTUATION)
+
+
 def word_rows(found: words.Words) -> np.ndarray:
-    """Rows of the embedding table for each word; row 0 is kept for the space after a text."""
+    """Rows of the embedding table for each word; row 0 is kept for the space after a text and for missing pieces."""
     padded = np.zeros(len(found.data) + 8, np.uint8)
     padded[:len(found.data)] = found.data
-    eight = np.ndarray((len(found.data) + 1,), "<u8", padded, strides=(1,))[found.starts]
+    eight = np.ndarray((len(found.data) + 1,), "<u8", padded, strides=(1,))
     sizes = found.ends - found.starts
     keys = [found.hashes()]
-    keys += [words.scramble((eight & words.MASKS[np.minimum(sizes, n)]) + np.uint64(n << 56)) for n in LEADING_BYTES]
-    return (np.stack(keys, axis=1) % np.uint64(TABLE_ROWS - 1)).astype(np.int32) + 1
+    keys += [words.scramble((eight[found.starts] & words.MASKS[np.minimum(sizes, n)]) + np.uint64(n << 56))
+             for n in LEADING_BYTES]
+    last = np.maximum(sizes - PIECE_BYTES, 0)
+    places = [i * last // (PIECES - 1) for i in range(PIECES)]
+    pieces = [words.scramble((eight[found.starts + place] & words.MASKS[np.minimum(sizes, PIECE_BYTES)]) + np.uint64(9 << 56))
+              for place in places]
+    rows = (np.stack(keys + pieces, axis=1) % np.uint64(TABLE_ROWS - 1)).astype(np.int32) + 1
+    for i in range(1, PIECES):  # a short word's pieces count once
+        rows[places[i] == places[i - 1], len(keys) + i] = 0
+    return rows
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,11 +102,11 @@ def _places(start: np.ndarray, end: np.ndarray, blank: int) -> tuple[np.ndarray,
     return np.where(at < end, at, blank), (at < end).astype(np.float32)
 
 
-def score(weights: Weights, rows: np.ndarray, first: np.ndarray, at_once: int = 4096) -> np.ndarray:
-    """Chance of the label for each text: that of its highest window."""
+def window_logits(weights: Weights, rows: np.ndarray, first: np.ndarray, at_once: int = 4096) -> tuple[np.ndarray, ...]:
+    """Text, first word, end and logit of every window."""
     x = np.zeros((len(rows) + 1, WIDTH), np.float32)
     for column in rows.T:
-        x[:-1] += weights["table"][column]
+        x[:-1] += weights["table"][column] * (column > 0)[:, None]
     inputs = [x @ weights["into"][side] + weights["shift"][side] for side in (0, 1)]
     text, start, end = windows(first)
     logit = np.empty(len(text), np.float32)
@@ -97,6 +114,12 @@ def score(weights: Weights, rows: np.ndarray, first: np.ndarray, at_once: int =
         places, filled = _places(start[a:a + at_once], end[a:a + at_once], len(rows))
         states = np.concatenate([_read(weights, inputs[side], places, side, None) for side in (0, 1)], axis=2)
         logit[a:a + at_once] = _pool(weights, states, filled)[2]
+    return text, start, end, logit
+
+
+def score(weights: Weights, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Chance of the label for each text: that of its highest window."""
+    text, _, _, logit = window_logits(weights, rows, first)
     return _sigmoid(np.maximum.reduceat(logit, np.searchsorted(text, np.arange(len(first) - 1))).astype(float))
 
 
@@ -150,43 +173,29 @@ def gradients(weights: Weights, rows: np.ndarray, text: np.ndarray, labels: np.n
     return float(loss), out
 
 
-def _chosen(weights: Weights, texts: list[np.ndarray], most: int, random: np.random.Generator) -> list[np.ndarray]:
-    """Up to ``most`` windows of each text: half of them its highest ones so far, the others at random."""
-    ends = np.cumsum([len(text) for text in texts])
-    logits = [_forward(weights, part)[-1] for part in np.array_split(np.concatenate(texts), -(-ends[-1] // 2048))]
-    out = []
-    for text, logit in zip(texts, np.split(np.concatenate(logits), ends[:-1]), strict=True):
-        order = np.argsort(-logit)
-        out.append(text[np.concatenate([order[:most // 2], random.permutation(order[most // 2:])[:most - most // 2]])])
-    return out
-
-
-def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 240, batch: int = 64, rate: float = 0.01,
-        most: int = 8) -> Weights:
-    """Train with about ``steps`` steps of Adam on texts given as (window, word, feature) table rows.
-
-    A step sees ``most`` windows of a text. They are chosen anew a few times, so that windows which
-    the network rates too high are corrected, as one such window decides the score of a text.
-    Steps on the table are damped where its gradients are small, as they are for words seen once.
-    """
-    weights, random = new_weights(), np.random.default_rng(5)
-    first = {name: np.zeros_like(value) for name, value in weights.items()}
-    second = {name: np.zeros_like(value) for name, value in weights.items()}
-    done, some_windows = 0, texts
-    while texts and done < steps:
-        if done * 5 // steps != (done - -(-len(texts) // batch)) * 5 // steps:
-            some_windows = _chosen(weights, texts, most, random)
-        order = random.permutation(len(texts))
-        for a in range(0, len(order), batch):
-            some = order[a:a + batch]
-            text = np.repeat(np.arange(len(some)), [len(some_windows[i]) for i in some])
-            rows = np.concatenate([some_windows[i] for i in some]).astype(np.int32)
-            rows *= random.random((*rows.shape[:2], 1)) > HIDDEN_WORDS
-            _, slope = gradients(weights, rows, text, labels[some])
-            done += 1
-            for name, value in weights.items():
-                first[name] += 0.1 * (slope[name] - first[name])
-                second[name] += 0.002 * (slope[name] ** 2 - second[name])
-                pace = rate * (1 - 0.998 ** done) ** 0.5 / (1 - 0.9 ** done)
-                value -= pace * first[name] / (np.sqrt(second[name]) + (1e-3 if name == "table" else 1e-8))
-    return weights
+class Trainer:
+    """Adam over batches of texts. Steps on the table are damped where its gradients are small, as for words seen once."""
+
+    def __init__(self, rate: float = 0.01, batch: int = 64):
+        self.weights, self.random, self.rate, self.batch, self.done = new_weights(), np.random.default_rng(5), rate, batch, 0
+        self.first, self.second = ({name: np.zeros_like(value) for name, value in self.weights.items()} for _ in range(2))
+
+    def train(self, texts: list[np.ndarray], labels: np.ndarray, steps: int) -> None:
+        """Go over all texts, each some windows as (window, word, feature) table rows, for at least ``steps`` steps."""
+        stop = self.done + steps
+        while texts and self.done < stop:
+            order = self.random.permutation(len(texts))
+            for a in range(0, len(order), self.batch):
+                some = order[a:a + self.batch]
+                text = np.repeat(np.arange(len(some)), [len(texts[i]) for i in some])
+                rows = np.concatenate([texts[i] for i in some]).astype(np.int32)
+                rows *= self.random.random((*rows.shape[:2], 1)) > HIDDEN_WORDS
+                self._step(gradients(self.weights, rows, text, labels[some])[1])
+
+    def _step(self, slope: Weights) -> None:
+        self.done += 1
+        pace = self.rate * (1 - 0.998 ** self.done) ** 0.5 / (1 - 0.9 ** self.done)
+        for name, value in self.weights.items():
+            self.first[name] += 0.1 * (slope[name] - self.first[name])
+            self.second[name] += 0.002 * (slope[name] ** 2 - self.second[name])
+            value -= pace * self.first[name] / (np.sqrt(self.second[name]) + (1e-3 if name == "table" else 1e-8))

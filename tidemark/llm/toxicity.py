@@ -15,21 +15,24 @@ from tidemark.llm.tables import documents, fold, stored
 from tidemark.session import read_input
 
 THRESHOLD = 0.7
-# Most labelled rows to train on, chosen by a hash of their id, and windows drawn from each.
-FIT_ROWS, FIT_WINDOWS = 3000, 32
+# Most labelled rows to train on, chosen by a hash of their id.
+FIT_ROWS = 3000
+# The windows to train on are chosen anew in every round: this many of each text.
+ROUNDS, ROUND_STEPS, PICKED = 6, 40, 8
 
 
-def _examples(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Up to ``most`` windows of each text, drawn evenly, as table rows in bytes."""
+def _picked(batches: Iterator[pa.RecordBatch], weights: Broadcast, turn: int) -> Iterator[pa.RecordBatch]:
+    """Windows of each text as table rows in bytes: half of them its highest ones of all, the others at random."""
     for batch in batches:
         out = []
-        for row, offsets, data in words.blocks(batch["text"], 1 << 20):
-            found = words.split(offsets, data, lower=True)
-            rows = np.concatenate([recurrent.word_rows(found), np.zeros((1, 1 + len(recurrent.LEADING_BYTES)), np.int32)])
-            text, start, end = recurrent.windows(found.first)
-            for i in range(len(offsets) - 1):
-                mine = np.flatnonzero(text == i)
-                mine = np.random.default_rng(len(mine)).permutation(mine)[:most]
+        for _, offsets, data in words.blocks(batch["text"], 1 << 20):
+            found = recurrent.split(offsets, data)
+            rows = np.concatenate([recurrent.word_rows(found), np.zeros((1, recurrent.FEATURES), np.int32)])
+            text, start, end, logit = recurrent.window_logits(weights.value, rows[:-1], found.first)
+            for mine in np.split(np.arange(len(text)), np.searchsorted(text, np.arange(1, len(offsets) - 1))):
+                mine = mine[np.argsort(-logit[mine], kind="stable")]
+                others = np.random.default_rng([turn, len(mine)]).permutation(mine[PICKED // 2:])
+                mine = np.concatenate([mine[:PICKED // 2], others[:PICKED - PICKED // 2]])
                 at = start[mine][:, None] + np.arange(recurrent.WINDOW)
                 out.append(rows[np.where(at < end[mine][:, None], at, len(rows) - 1)].astype(np.uint16).tobytes())
         yield pa.record_batch([batch["label"], pa.array(out, pa.binary())], ["label", "windows"])
@@ -37,23 +40,31 @@ def _examples(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
 
 def fit_text_classifier(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
                         text_col: str = "text", fit_rows: int = FIT_ROWS) -> recurrent.Weights:
-    """Train on at most ``fit_rows`` labelled rows; without any label the weights stay as drawn."""
+    """Train on at most ``fit_rows`` labelled rows; without any label the weights stay as drawn.
+
+    Every round, executors score all windows of these texts and return the few from which the
+    network learns next, so a passage is found wherever it stands in a long text, and windows that
+    are rated too high are corrected. Null texts are empty; rows and labels without an id are left out.
+    """
     known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
              .orderBy(F.xxhash64("id"), "id").limit(fit_rows))
-    rows = (documents(docs, id_col, text_col).join(stored(known, hint=True), "id").select("id", "text", "label")
-            .mapInArrow(partial(_examples, most=FIT_WINDOWS), "label int, windows binary")
-            .orderBy("windows", "label").collect())
-    shape = (-1, recurrent.WINDOW, 1 + len(recurrent.LEADING_BYTES))
-    texts = [np.frombuffer(r["windows"], np.uint16).reshape(shape) for r in rows]
-    return recurrent.fit(texts, np.array([r["label"] for r in rows]))
+    texts = stored(documents(docs, id_col, text_col).join(stored(known, hint=True), "id").select("text", "label"))
+    trainer, shape = recurrent.Trainer(), (-1, recurrent.WINDOW, recurrent.FEATURES)
+    for turn in range(ROUNDS):
+        shared = docs.sparkSession.sparkContext.broadcast(trainer.weights)
+        rows = (texts.mapInArrow(partial(_picked, weights=shared, turn=turn), "label int, windows binary")
+                .orderBy("windows", "label").collect())  # at most fit_rows, each of PICKED windows
+        trainer.train([np.frombuffer(r["windows"], np.uint16).reshape(shape) for r in rows],
+                      np.array([r["label"] for r in rows]), ROUND_STEPS)
+    return trainer.weights
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores = []
         for _, offsets, data in words.blocks(batch["text"], 1 << 20):
-            found = words.split(offsets, data, lower=True)
+            found = recurrent.split(offsets, data)
             scores.append(recurrent.score(weights.value, recurrent.word_rows(found), found.first))
         yield pa.record_batch([batch["id"], pa.array(np.concatenate([np.empty(0), *scores]))], ["id", "score"])
 

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+# All ASCII characters but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
