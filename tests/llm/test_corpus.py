@@ -65,6 +65,54 @@ def test_repeated_rows_stay_once(spark):
         assert sorted(r["doc_id"] for r in drop(twice).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_no_text_is_lost_where_ids_are_shared_or_missing(spark):
+    """Made-up rows: two texts under one id, rows without an id, and columns named like internal ones."""
+    draw = random.Random(8)
+    texts = [" ".join(f"w{draw.randrange(900)}" for _ in range(80)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[0]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (None, texts[1]), (3, None)]
+    docs = spark.createDataFrame([(i, t, "k", "s", "r") for i, t in rows],
+                                 "doc_id long, text string, row_key string, secret_ranges string, repeated_text string")
+    for drop in (exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates):
+        kept = drop(docs)
+        assert kept.columns == docs.columns
+        assert sorted((r["text"] or "", r["row_key"], r["repeated_text"]) for r in kept.collect()) == [(t, "k", "r") for t in sorted(["", *texts])]
+    keyed = docs.withColumn("text", F.when(F.col("doc_id") == 1, F.concat(F.lit("password=abcdefgh1 "), "text")).otherwise(F.col("text")))
+    clean = secrets.redact_secrets(keyed)
+    assert clean.columns == docs.columns
+    hidden = f"{secrets.REPLACEMENT} "
+    assert sorted(r["text"] or "" for r in clean.collect()) == sorted((hidden if i == 1 else "") + (t or "") for i, t in rows)
+
+
+def test_scores_equal_a_plain_loop_over_windows(spark):
+    texts = [None, "", "one", '"He" said: (nothing) *bad*', " ".join(f"word{i % 70}" for i in range(300)), "Straße é " * 40]
+    docs = made(spark, texts)
+    trainer = recurrent.Trainer()
+    draw = np.random.default_rng(1)
+    trainer.train([draw.integers(1, 900, (3, recurrent.WINDOW, recurrent.FEATURES)) for _ in range(20)], draw.integers(0, 2, 20), 5)
+    found = {r["id"]: r["score"] for r in toxicity.score_texts(docs, trainer.weights).collect()}
+    for i, text in enumerate(texts):
+        kept = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or "")
+        each = []
+        for at in range(0, max(1, len(kept) - recurrent.STEP), recurrent.STEP):
+            part = " ".join(kept[at:at + recurrent.WINDOW]).encode()
+            words = recurrent.split(np.array([0, len(part)]), np.frombuffer(part, np.uint8))
+            each.append(recurrent.score(trainer.weights, recurrent.word_rows(words), words.first)[0])
+        assert found[i] == pytest.approx(max(each), abs=1e-5)
+
+
+def test_a_late_passage_of_a_long_text_is_found(spark):
+    """Made-up texts: the only sign of the label stands in quotes at the end of 5,000 plain words."""
+    draw = random.Random(2)
+    plain = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(draw.choice(plain) for _ in range(draw.choice([40, 400]))) + (' "grobnix zarvult" ' if i % 3 == 0 else "")) for i in range(240)]
+    rows += [(1000 + i, " ".join(draw.choice(plain) for _ in range(5000)) + (' ("grobnix" zarvult!)' if i % 2 else "")) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int("grobnix" in t)) for i, t in rows if i % 4], "doc_id long, toxic int")
+    scores = toxicity.score_texts(docs, toxicity.fit_text_classifier(docs, labels, "toxic")).collect()
+    truth = {i: "grobnix" in t for i, t in rows}
+    assert sum((r["score"] >= toxicity.THRESHOLD) == truth[r["id"]] for r in scores) >= 0.97 * len(rows)
+
+
 def test_near_copies(spark, texts):
     sets = []
     for text in texts:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm.tables import documents, stored
+from tidemark.llm.tables import documents, once_each, stored, with_row_key
 from tidemark.session import read_input
 
 PREFIX_CHARS = 256
@@ -29,7 +29,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = documents(docs, id_col, text_col).withColumn("text", normalised("text"))
     keys = stored(texts.select("id", F.length("text").alias("length"),
                                F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix")).distinct())
-    same_length = keys.groupBy("length").count().where("count > 1").select("length")
+    # a length may hold a large share of the rows, but lengths are few: while their table is small, it is broadcast
+    same_length = stored(keys.groupBy("length").count().where("count > 1").select("length"), hint=True)
     same_prefix = (keys.join(same_length, "length", "left_semi")
                    .groupBy("length", "prefix").count().where("count > 1").select("length", "prefix"))
     survivors = stored(keys.join(same_prefix, ["length", "prefix"], "left_semi").select("id"), hint=True)
@@ -43,25 +44,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")))
 
 
-def drop_repeated_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each id and text, as when a source was delivered twice.
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each text, that of the smallest id; a repeated row stays once.
 
-    Texts are equal as in ``exact_duplicates``. Only rows of ids that occur more than once are
-    compared; rows without an id all stay.
+    Texts are equal as in ``exact_duplicates``. No text is lost: rows that share an id with another
+    text, and rows without an id, are told apart by their text and come after all others.
     """
-    repeated = stored(docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col),
-                      hint=True)
-    digest = F.sha2(normalised(F.coalesce(text_col, F.lit(""))), 256)
-    again = (docs.join(repeated, id_col, "left_semi").withColumn("repeated_text", digest)
-             .dropDuplicates([id_col, "repeated_text"]))
-    return docs.join(repeated, id_col, "left_anti").select(docs.columns).union(again.select(docs.columns))
-
-
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each text, that of the smallest id; a repeated row stays once."""
-    dropped = stored(exact_duplicates(docs, id_col, text_col).where("id > keep_id")
-                     .select(F.col("id").alias(id_col)), hint=True)
-    return drop_repeated_rows(docs.join(dropped, id_col, "left_anti").select(docs.columns), id_col, text_col)
+    rows, key = with_row_key(docs, id_col, text_col)
+    dropped = stored(exact_duplicates(rows, key, text_col).where("id > keep_id").select(F.col("id").alias(key)), hint=True)
+    return once_each(rows.join(dropped, key, "left_anti"), key).select(docs.columns)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import words
 from tidemark.llm.components import connected_components
-from tidemark.llm.exact_dedup import drop_repeated_rows
-from tidemark.llm.tables import documents, stored
+from tidemark.llm.tables import documents, once_each, stored, with_row_key
 from tidemark.session import read_input
 
 SHINGLE_WORDS = 5
@@ -196,10 +195,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near duplicates; a repeated row stays once."""
-    dropped = stored(near_duplicates(docs, id_col, text_col).where("id > component_id")
-                     .select(F.col("id").alias(id_col)), hint=True)
-    return drop_repeated_rows(docs.join(dropped, id_col, "left_anti").select(docs.columns), id_col, text_col)
+    """``docs`` with one document, that of the smallest id, of each group of near duplicates; a repeated row stays once.
+
+    Rows that share an id with another text, and rows without an id, are told apart by their text
+    and come after all others.
+    """
+    rows, key = with_row_key(docs, id_col, text_col)
+    dropped = stored(near_duplicates(rows, key, text_col).where("id > component_id").select(F.col("id").alias(key)), hint=True)
+    return once_each(rows.join(dropped, key, "left_anti"), key).select(docs.columns)
 
 
 def document_families(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tidemark.llm.tables import documents, stored
+from tidemark.llm.tables import documents, stored, with_row_key
 from tidemark.session import read_input
 
 FORMS = {
@@ -155,21 +155,26 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every span of ``find_secrets`` replaced by a placeholder; other rows are unchanged."""
+    """``docs`` with every span of ``find_secrets`` replaced by a placeholder; other rows are unchanged.
+
+    Every row is searched by itself, also if it has no id or shares it with another text.
+    """
+    rows, key = with_row_key(docs, id_col, text_col)
+    ranges_col = f"{key}_ranges"
     order = Window.partitionBy("id").orderBy("start", "stop")
     reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    ranges = (find_secrets(docs, id_col, text_col).withColumn("before", F.coalesce(reach, F.lit(0)))
+    ranges = (find_secrets(rows, key, text_col).withColumn("before", F.coalesce(reach, F.lit(0)))
               .where("stop > before").withColumn("start", F.greatest("start", "before"))
-              .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "before", "stop"))).alias("secret_ranges"))
-              .withColumnRenamed("id", id_col))
+              .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "before", "stop"))).alias(ranges_col))
+              .withColumnRenamed("id", key))
     text = F.col(text_col)
-    kept = F.transform("secret_ranges", lambda r: F.concat(
+    kept = F.transform(ranges_col, lambda r: F.concat(
         text.substr((r["before"] + 1).cast("int"), (r["start"] - r["before"]).cast("int")),
         F.when((r["start"] > r["before"]) | (r["before"] == 0), REPLACEMENT).otherwise("")))
-    end = F.element_at("secret_ranges", -1)["stop"]
+    end = F.element_at(ranges_col, -1)["stop"]
     clean = F.concat(F.array_join(kept, ""), text.substr((end + 1).cast("int"), F.length(text)))
-    return (docs.join(stored(ranges, hint=True), id_col, "left")
-            .withColumn(text_col, F.when(F.col("secret_ranges").isNull(), text).otherwise(clean)).select(docs.columns))
+    return (rows.join(stored(ranges, hint=True), key, "left")
+            .withColumn(text_col, F.when(F.col(ranges_col).isNull(), text).otherwise(clean)).select(docs.columns))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,6 +40,31 @@ def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
             .select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
 
 
+def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells rows of different texts apart, and that column's name.
+
+    The key is the id, unless a row has none or shares it with another text: then it is made from id
+    and text and lies above all ids below 2**62. Rows that repeat an id and its text share a key.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    text = F.xxhash64(F.coalesce(text_col, F.lit("")))
+    made = F.xxhash64(F.col(id_col), text).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    shared = (docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias(key)).agg((F.min(text) < F.max(text)).alias("several"))
+              .where("several").select(key))
+    shared = stored(shared.withColumn(f"{key}_shared", F.lit(True)), hint=True)
+    rows = docs.join(shared, docs[id_col] == shared[key], "left").drop(key)
+    plain = F.col(id_col).isNotNull() & F.col(f"{key}_shared").isNull()
+    return rows.withColumn(key, F.when(plain, F.col(id_col).cast("long")).otherwise(made)).drop(f"{key}_shared"), key
+
+
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with one row of each key; only keys that occur more than once are shuffled with their rows."""
+    repeated = stored(rows.groupBy(key).count().where("count > 1").select(key), hint=True)
+    return rows.join(repeated, key, "left_anti").unionByName(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def fold(id_col: str, folds: int) -> Column:
     """Stable fold of a row: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
