@@ -3,6 +3,11 @@
 Toxic documents go, then exact copies, then all but one of each group of near duplicates; secrets
 are replaced in the text, and what is left is packed into token sequences. Every stage reads what
 its predecessor kept, written as Parquet, so a stopped run loses at most one stage.
+
+Null and empty texts pass every filter but count as copies of each other; packing gives them their end
+token. Rows that repeat an id and its text stay once. Rows that share an id with another text, or have
+none, are told apart by their text; packing leaves out those without an id. An empty table gives an
+empty result, and extra columns pass through until packing.
 """
 
 from __future__ import annotations
