@@ -35,7 +35,7 @@ def _picked(batches: Iterator[pa.RecordBatch], weights: Broadcast, turn: int) ->
                 mine = np.concatenate([mine[:PICKED // 2], others[:PICKED - PICKED // 2]])
                 at = start[mine][:, None] + np.arange(recurrent.WINDOW)
                 out.append(rows[np.where(at < end[mine][:, None], at, len(rows) - 1)].astype(np.uint16).tobytes())
-        yield pa.record_batch([batch["label"], pa.array(out, pa.binary())], ["label", "windows"])
+        yield pa.record_batch([pa.array(out, pa.binary()), batch["label"]], ["windows", "label"])
 
 
 def fit_text_classifier(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
@@ -50,16 +50,21 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, label_col: str, id_c
              .select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
              .orderBy(F.xxhash64("id"), "id").limit(fit_rows))
     texts = stored(documents(docs, id_col, text_col).join(stored(known, hint=True), "id").select("text", "label"))
-    trainer, shape = recurrent.Trainer(), (-1, recurrent.WINDOW, recurrent.FEATURES)
+    trainer = recurrent.Trainer()
     for turn in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast(trainer.weights)
-        rows = (texts.mapInArrow(partial(_picked, weights=shared, turn=turn), "label int, windows binary")
-                .orderBy("windows", "label").collect())  # at most fit_rows, each of PICKED windows
-        trainer.train([np.frombuffer(r["windows"], np.uint16).reshape(shape) for r in rows],
-                      np.array([r["label"] for r in rows]), ROUND_STEPS)
+        trainer.train(*_examples(texts, trainer.weights, turn), ROUND_STEPS)
     return trainer.weights
 
 
+def _examples(texts: DataFrame, weights: recurrent.Weights, turn: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The picked windows of each text, and the labels, in an order that does not depend on tasks."""
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+    rows = sorted(texts.mapInArrow(partial(_picked, weights=shared, turn=turn), "windows binary, label int").collect())
+    shared.destroy()
+    shape = (-1, recurrent.WINDOW, recurrent.FEATURES)
+    return [np.frombuffer(r["windows"], np.uint16).reshape(shape) for r in rows], np.array([r["label"] for r in rows])
+
+
 def _score(batches: Iterator[pa.RecordBatch], weights: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores = []
