@@ -27,6 +27,7 @@ SCORES = "risk_scores"
 LOOKUP_STAY = "200010.0"
 LOOKUP_CHARTTIME = 5000004000.0
 
+STATISTICS = ["mean", "median", "min", "max", "std"]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 _FEATURES_SQL = ", ".join(CHART_FEATURES)
@@ -36,7 +37,7 @@ def _nn(col: str) -> str:
     return f"(CASE WHEN isnan({col}::DOUBLE) THEN NULL ELSE {col}::DOUBLE END)"
 
 
-def _round2(col):
+def round2(col):
     """Two decimals, halves to even on the double's scaled value."""
     return F.rint(col * 100.0) / 100.0
 
@@ -125,8 +126,8 @@ STAY_VITAL_SUMMARY_SQL = " UNION ALL ".join(
     for f in CHART_FEATURES)
 
 
-def stay_vital_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per stay and vital: n, mean, median, min, max and sample deviation (2 decimals).
+def vital_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stay and vital with any value: n, mean, median, min, max and sample deviation.
 
     Moments are plain aggregates; the interpolated median comes from distributed ranking of the
     values (``exact_quantiles``), so even a stay holding a large share of the table is never
@@ -138,8 +139,13 @@ def stay_vital_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"), F.stddev_samp("value").alias("std"))
     medians = exact_quantiles(long.select("_g", "value"), "_g", "value", {"median": 0.5}).drop("n")
-    return agg.join(medians, "_g").select(
-        "icustayid", "feature", "n", *[_round2(F.col(c)).alias(c) for c in ["mean", "median", "min", "max", "std"]])
+    return agg.join(medians, "_g").select("icustayid", "feature", "n", *STATISTICS)
+
+
+def stay_vital_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``vital_statistics`` of every stay, rounded to 2 decimals."""
+    return vital_statistics(spark, base_dir).select(
+        "icustayid", "feature", "n", *[round2(F.col(c)).alias(c) for c in STATISTICS])
 
 
 def _stay_order():
