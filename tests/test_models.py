@@ -84,3 +84,30 @@ def test_imputation_keeps_present_cells_and_fills_the_rest(spark, small_dir):
     assert joined.filter(changed > 0).count() == 0
     assert out.agg(F.sum("n_imputed")).collect()[0][0] == rows.select(
         sum((F.col(f).isNull() | F.isnan(f)).cast("int") for f in CHART_FEATURES).alias("m")).agg(F.sum("m")).collect()[0][0]
+
+
+def test_risk_classifier_reports_its_figures_and_bounds_its_rows(spark, tmp_path):
+    """Made-up stays whose outcome shows in one feature; the first stay holds a third of all rows."""
+    from tidemark.functions.vocab import CHART_FEATURES
+    from tidemark.plans import risk
+
+    draw = np.random.default_rng(4)
+    rows = []
+    for stay, n in [(200000, 1000)] + [(200001 + i, 10) for i in range(200)]:
+        died = stay % 2
+        for t in range(n):
+            values = draw.standard_normal(len(CHART_FEATURES))
+            values[6] += 4 * died
+            rows.append((float(stay), float(t), t, *values.tolist(), died))
+    schema = "icustayid double, charttime double, bloc int, " + ", ".join(f"{f} double" for f in CHART_FEATURES) + ", mortality_90d int"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "chart_rows.parquet"))
+    table = spark.read.parquet(str(tmp_path / "chart_rows.parquet"))
+    sizes = {r["split"]: r["count"] for r in table.withColumn("split", risk.stay_split()).groupBy("split").count().collect()}
+    report = risk.train_risk_classifier(spark, str(tmp_path)).first()
+    assert [report[f"n_{s}_rows"] for s in ("train", "val", "test")] == [sizes[s] for s in ("train", "val", "test")]
+    assert 0.95 < report["test_accuracy"] <= 1 and 0.98 < report["test_auc"] <= 1
+
+    drawn = risk.fit_rows(table.select("icustayid", "charttime", "bloc", F.array(*CHART_FEATURES).alias("x"), F.lit(0.0).alias("label")),
+                          len(rows), most=300).collect()
+    big = sum(r["_key"].startswith("200000|") for r in drawn)
+    assert len(drawn) == 300 and 60 < big < 140  # a third of the rows, as in the table

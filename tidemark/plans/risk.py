@@ -4,7 +4,7 @@ Stays (never rows) are split by the seeded hash of the stay id: bucket < 64 trai
 validation, else test. Features are standardised with means and population deviations fitted
 on train+validation stays; missing cells become 0 (the mean) after scaling.
 
-The network is fitted in one task on whole stays chosen by hash, up to a fixed number of rows.
+The network is fitted in one task on single training rows chosen by hash, up to a fixed number of rows.
 Scoring and attributions of all rows run in Arrow-batched Python on executors with broadcast
 weights; accuracy and AUC are Spark aggregates.
 """
@@ -33,7 +33,7 @@ EPOCHS = 20
 BATCH = 32
 LEARNING_RATE = 1e-3
 SEED = 42
-MAX_FIT_ROWS = 1_000_000  # about as many training rows are fitted, as whole stays
+MAX_FIT_ROWS = 1_000_000  # most training rows to fit on
 TREE_DEPTH = 5
 SHAPLEY_PERMUTATIONS = 32
 
@@ -95,6 +95,18 @@ def _prepared(spark: SparkSession, base_dir: str, stats: list) -> DataFrame:
     return standardized(rows, stats).withColumn("label", F.col(CHART_LABEL).cast("double"))
 
 
+def fit_rows(rows: DataFrame, n_rows: int, most: int = MAX_FIT_ROWS) -> DataFrame:
+    """At most ``most`` of ``n_rows`` training rows, chosen by a hash of stay, time and block.
+
+    Single rows are drawn, so a stay of any length is thinned out like the others and the bound holds.
+    """
+    key = F.concat_ws("|", integer_id_text("icustayid"), F.col("charttime").cast("string"), F.col("bloc").cast("string"))
+    keyed = rows.select(F.concat_ws("|", key, F.col("x").cast("string")).alias("_key"), seeded_hash(key, SEED).alias("_draw"), "x", "label")
+    if n_rows > most:  # a little more than wanted passes the filter, so that only that is sorted
+        keyed = keyed.filter(F.col("_draw") < F.lit(1.1 * most / n_rows * 2 ** 32)).orderBy("_draw", "_key").limit(most)
+    return keyed.drop("_draw")
+
+
 def train(spark: SparkSession, base_dir: str) -> dict:
     """Fit (or reuse) the mortality network; writes the scaler, weights and report tables."""
     paths = _paths(spark, base_dir)
@@ -106,13 +118,8 @@ def train(spark: SparkSession, base_dir: str) -> dict:
     stats = stats_df.collect()
     data = _prepared(spark, base_dir, stats)
     counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
-    stay_text = integer_id_text("icustayid")
-    share = MAX_FIT_ROWS / max(counts.get("train", 0), 1)
-    chosen = F.pmod(seeded_hash(stay_text, SEED), F.lit(1_000_000)) < F.lit(share * 1_000_000)
-    fitted = (data.filter((F.col("split") == "train") & chosen)
-              .select(F.concat_ws("|", stay_text, F.col("charttime").cast("string"), F.col("bloc").cast("string"),
-                                  F.col("x").cast("string")).alias("_key"), "x", "label")
-              .repartition(1).mapInPandas(_fit, "history array<double>, blob binary").first())
+    fitted = (fit_rows(data.filter(F.col("split") == "train"), counts.get("train", 0)).repartition(1)
+              .mapInPandas(_fit, "history array<double>, blob binary").first())
     params = pickle.loads(fitted["blob"]) if fitted else mlp.init_params([len(CHART_FEATURES), *HIDDEN, 1], SEED)
     store.write_arrays(spark, params, paths["weights"])
 
