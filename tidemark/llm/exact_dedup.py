@@ -29,10 +29,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = documents(docs, id_col, text_col).withColumn("text", normalised("text"))
     keys = stored(texts.select("id", F.length("text").alias("length"),
                                F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix")).distinct())
-    # a length may hold a large share of the rows, but lengths are few: while their table is small, it is broadcast
+    # one length or prefix may hold a large share of the rows; while the tables of repeated ones are small, they are broadcast
     same_length = stored(keys.groupBy("length").count().where("count > 1").select("length"), hint=True)
-    same_prefix = (keys.join(same_length, "length", "left_semi")
-                   .groupBy("length", "prefix").count().where("count > 1").select("length", "prefix"))
+    same_prefix = stored(keys.join(same_length, "length", "left_semi").groupBy("length", "prefix").count()
+                         .where("count > 1").select("length", "prefix"), hint=True)
     survivors = stored(keys.join(same_prefix, ["length", "prefix"], "left_semi").select("id"), hint=True)
     hashed = stored(texts.join(survivors, "id", "left_semi")
                     .select("id", F.sha2("text", 256).alias("hash")).distinct())
