@@ -36,8 +36,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     survivors = stored(keys.join(same_prefix, ["length", "prefix"], "left_semi").select("id"), hint=True)
     hashed = stored(texts.join(survivors, "id", "left_semi")
                     .select("id", F.sha2("text", 256).alias("hash")).distinct())
-    groups = (hashed.groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    groups = stored(hashed.groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+                    .where("group_size > 1"), hint=True)
     found = hashed.join(groups, "hash").select("id", "keep_id", "group_size")
     return (keys.select("id").join(found, "id", "left")
             .select("id", F.coalesce("keep_id", "id").alias("keep_id"),
