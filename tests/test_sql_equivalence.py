@@ -10,9 +10,9 @@ import os
 import pytest
 
 from oracle import compare, duck_connection
-from tidemark.plans import activity, admissions, charts, evaluation, profiles, quality, records, reports, runs, stations
+from tidemark.plans import activity, admissions, charts, evaluation, profiles, quality, records, reports, reviews, runs, stations
 
-MODULES = [records, charts, evaluation, runs, activity, admissions, stations, quality, profiles, reports]
+MODULES = [records, charts, evaluation, runs, activity, admissions, stations, quality, profiles, reports, reviews]
 
 
 def _jobs():

@@ -6,7 +6,7 @@ broadcast to the observations instead of shuffling the observations to them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE_GUARD = 1e-8
@@ -72,3 +72,14 @@ def fit_standardizer(rows: DataFrame, features: list[str]) -> DataFrame:
     long = wide.selectExpr(f"stack({len(features)}, {stack}) as (feature, mean, std)")
     return long.withColumn("std", F.when(F.col("std").isNull() | (F.col("std") == 0), F.lit(1.0))
                            .otherwise(F.col("std")))
+
+
+def filled_z_scores(names: list[str], stats: list) -> Column:
+    """Array of the standardised columns ``names``; a missing value becomes 0, the mean.
+
+    ``stats`` holds the collected rows of ``fit_standardizer``, one per column. A column without
+    any value to fit on is 0 throughout.
+    """
+    by_name = {r["feature"]: r for r in stats if r["mean"] is not None}
+    return F.array(*[F.coalesce((F.col(n) - by_name[n]["mean"]) / by_name[n]["std"], F.lit(0.0)) if n in by_name else F.lit(0.0)
+                     for n in names])

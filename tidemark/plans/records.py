@@ -8,7 +8,7 @@ same input tables; the test suite runs them in DuckDB against the Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import seeded_hash, three_way_split
@@ -348,6 +348,30 @@ def _dense_vector(map_col: str, names: list[str]):
 
 
 
+def time_points(samples: DataFrame, role: str) -> DataFrame:
+    """Each record's rows of one role as ``pts``: time, values and mask bits of its distinct times, ascending.
+
+    A record without rows of the role has an empty list.
+    """
+    rows = samples.filter(F.col("role") == role)
+    vals, mask = _dense_vector("cells", RECORD_VARIABLES_SORTED)
+    per_time = (_cell_map(rows, ["record_id", "t_scaled"], "variable", "value_scaled")
+                .select("record_id", "t_scaled", vals.alias("v"), mask.alias("m")))
+    per_record = (per_time.groupBy("record_id")
+                  .agg(F.array_sort(F.collect_list(F.struct("t_scaled", "v", "m"))).alias("pts")))
+    return (samples.select("record_id").distinct().join(per_record, "record_id", "left")
+            .withColumn("pts", F.coalesce("pts", F.array().cast(per_record.schema["pts"].dataType))))
+
+
+def right_padded(length: Column) -> list[Column]:
+    """Columns ``tt``, ``vals`` and ``mask`` of a row of ``time_points``, filled up with zeros to ``length``."""
+    pad = F.greatest(length - F.size("pts"), F.lit(0))
+    n = len(RECORD_VARIABLES_SORTED)
+    zeros = {"tt": F.lit(0.0), "vals": F.array_repeat(F.lit(0.0), n), "mask": F.array_repeat(F.lit(0), n)}
+    parts = {"tt": "t_scaled", "vals": "v", "mask": "m"}
+    return [F.concat(F.col("pts")[parts[name]], F.array_repeat(zero, pad)).alias(name) for name, zero in zeros.items()]
+
+
 def padded_sequences(samples: DataFrame, role: str) -> DataFrame:
     """Each record's rows of one role as right-padded ``tt``, ``vals`` and ``mask`` of one length L.
 
@@ -355,27 +379,10 @@ def padded_sequences(samples: DataFrame, role: str) -> DataFrame:
     joined back with a broadcast. Per-record lists are bounded by the distinct times of a record.
     Records without rows of the role get only zeros.
     """
-    names = RECORD_VARIABLES_SORTED
-    rows = samples.filter(F.col("role") == role)
-    per_time = _cell_map(rows, ["record_id", "t_scaled"], "variable", "value_scaled")
-    vals, mask = _dense_vector("cells", names)
-    per_time = per_time.select("record_id", "t_scaled", vals.alias("v"), mask.alias("m"))
-    per_record = (per_time.groupBy("record_id")
-                  .agg(F.array_sort(F.collect_list(F.struct("t_scaled", "v", "m"))).alias("pts")))
-    entities = samples.select("record_id").distinct()
-    longest = per_record.agg(F.max(F.size("pts")).alias("L"))
-    zero_row = F.array_repeat(F.lit(0.0), len(names))
-    zero_mask = F.array_repeat(F.lit(0), len(names))
-    joined = (entities.join(per_record, "record_id", "left")
-              .crossJoin(F.broadcast(longest))
-              .withColumn("pts", F.coalesce("pts", F.array().cast(per_record.schema["pts"].dataType)))
-              .withColumn("pad", F.greatest(F.coalesce(F.col("L"), F.lit(0)) - F.size("pts"), F.lit(0))))
-    return joined.select(
-        "record_id",
-        F.size("pts").cast("int").alias("n_tp"),
-        F.concat(F.transform("pts", lambda p: p["t_scaled"]), F.array_repeat(F.lit(0.0), F.col("pad"))).alias("tt"),
-        F.concat(F.transform("pts", lambda p: p["v"]), F.array_repeat(zero_row, F.col("pad"))).alias("vals"),
-        F.concat(F.transform("pts", lambda p: p["m"]), F.array_repeat(zero_mask, F.col("pad"))).alias("mask"))
+    points = time_points(samples, role)
+    longest = points.agg(F.max(F.size("pts")).alias("L"))
+    return (points.crossJoin(F.broadcast(longest))
+            .select("record_id", F.size("pts").cast("int").alias("n_tp"), *right_padded(F.col("L"))))
 
 
 def pad_target_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
