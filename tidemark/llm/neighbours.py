@@ -23,6 +23,7 @@ PROJECTIONS = 64
 WIDTH, COLLISIONS = 2.719, 45
 GROWTH = 1.25
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 65536
+SEARCHED_AT_ONCE = 1024  # queries whose collision counts are held in memory together
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +65,12 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             for i, d in zip(found, distance, strict=True)]
 
 
-def _search_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    rows = search(*_matrix(vectors), *_matrix(queries), k) if len(vectors) and len(queries) else []
+def _search_block(vectors: pa.Table, queries: pa.Table, k: int, at_once: int) -> pa.Table:
+    rows = []
+    if len(vectors) and len(queries):
+        held, (ids, wanted) = _matrix(vectors), _matrix(queries)
+        for at in range(0, len(ids), at_once):
+            rows += search(*held, ids[at:at + at_once], wanted[at:at + at_once], k)
     columns = zip(*rows, strict=True) if rows else ([], [], [])
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                     ["query_id", "id", "score"])
@@ -101,7 +106,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
                 .groupBy("size", "block", "part"))
 
     found = (dealt(vectors, "block", blocks, "part", parts).cogroup(dealt(queries, "part", parts, "block", blocks))
-             .applyInArrow(partial(_search_block, k=k), "query_id long, id long, score double"))
+             .applyInArrow(partial(_search_block, k=k, at_once=SEARCHED_AT_ONCE), "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
