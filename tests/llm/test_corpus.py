@@ -113,7 +113,9 @@ def test_a_late_passage_of_a_long_text_is_found(spark):
     assert sum((r["score"] >= toxicity.THRESHOLD) == truth[r["id"]] for r in scores) >= 0.97 * len(rows)
 
 
-def test_near_copies(spark, texts):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 3])  # with the small one, most buckets are divided by shingles
+def test_near_copies(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     sets = []
     for text in texts:
         words = split(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -128,6 +130,20 @@ def test_near_copies(spark, texts):
     assert {tuple(r) for r in near_dedup.near_duplicates(made(spark, texts)).collect()} == want
 
 
+def test_texts_that_share_only_a_template_do_not_meet(spark):
+    draw = random.Random(8)
+    template = [f"t{i}" for i in range(200)]
+    made_up = [" ".join(template + [str(draw.random()) for _ in range(100)]) for _ in range(40)]
+    made_up += [f"{made_up[0]} end", f"{made_up[1]} end"]  # the only ones that are similar to another
+    docs = tables.documents(made(spark, made_up))
+    found = near_dedup.rare_buckets(docs, docs.select("id", F.col("id").alias("component"))).collect()
+    members = defaultdict(set)
+    for r in found:
+        members[r["key"]].add(r["id"])
+        assert r["n"] == 2
+    assert sorted(map(sorted, members.values())) == [[0, 40], [1, 41]]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 230)] + [(229, 3), (5, 5)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
@@ -149,7 +165,9 @@ def test_repeated_passages(spark, texts):
     assert {tuple(r) for r in passage_dedup.remove_repeated_passages(made(spark, texts)).collect()} == want
 
 
-def test_nearest_neighbours(spark):
+@pytest.mark.parametrize("at_once", [neighbours.SEARCHED_AT_ONCE, 3])
+def test_nearest_neighbours(spark, monkeypatch, at_once):
+    monkeypatch.setattr(neighbours, "SEARCHED_AT_ONCE", at_once)
     draw = np.random.default_rng(2)
     vectors = draw.standard_normal((400, 12)).round(3)
     vectors[50:60] = vectors[0]

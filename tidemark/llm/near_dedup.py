@@ -3,8 +3,11 @@
 Documents with equal shingle sets form one class, so groups of copies cost one row each. Classes
 that share a band meet in that band's bucket. Each class is first compared with those that are the
 smallest member of several of its buckets. What is linked by then needs no further pair, and only
-members of a bucket that are still in different components are compared with each other, in blocks
-of bounded size.
+members of a bucket that are still in different components are compared with each other.
+
+Documents that share a template fill large buckets without being near duplicates. Members of such
+buckets meet again by their rarest shingles instead: two sets that are similar enough always share
+one of these, while sets that have only the template in common do not.
 """
 
 from __future__ import annotations
@@ -15,11 +18,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm import words
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import documents, once_each, stored, with_row_key
+from tidemark.llm.tables import documents, once_each, small_batches, stored, with_row_key
 from tidemark.session import read_input
 
 SHINGLE_WORDS = 5
@@ -30,7 +33,8 @@ BANDS, ROWS = 32, 4
 SLACK = 4.5
 HUB_BANDS = 3  # buckets of a class in which another must be the smallest to be compared first
 LOWEST = 1024  # smallest shingle hashes that refine the comparison inside a block
-BLOCK = 256  # members of a bucket compared at once
+BLOCK = 256  # members of a bucket compared at once; larger buckets are divided by rare shingles
+BY_SHINGLE = -1  # stands for the band where members meet by a rare shingle
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -104,7 +108,7 @@ def may_link(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
 
 
 def _pairs_in_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Similar pairs across components within each block, given only by the first band they share."""
+    """Similar pairs across components within each block; of the bands that a pair shares, only the first gives it."""
     for batch in batches:
         for row in range(batch.num_rows):
             members = batch["members"][row].values
@@ -116,7 +120,8 @@ def _pairs_in_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterato
             for i in range(len(ids) - 1):
                 other = np.flatnonzero((component[i + 1:] != component[i]) & (whole | (side[i + 1:] != side[i]))) + i + 1
                 other = other[(signatures[other] == signatures[i]).mean(axis=1) >= _cutoff(percent)]
-                other = other[(keys[other] == keys[i]).argmax(axis=1) == band]
+                if band != BY_SHINGLE:
+                    other = other[(keys[other] == keys[i]).argmax(axis=1) == band]
                 mine = lowest[i].values.to_numpy()
                 other = other[[may_link(mine, lowest[int(j)].values.to_numpy(), percent) for j in other]]
                 out.append(np.stack([np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])]))
@@ -125,6 +130,39 @@ def _pairs_in_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterato
                 yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and distinct shingle, with the number of the text's shingles."""
+    for batch in small_batches(batches):
+        found = list(shingle_sets(batch["text"]))
+        sizes = np.array([len(f) for f in found], np.int64)
+        yield pa.record_batch([pa.array(np.repeat(batch["id"].to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                               pa.array(np.concatenate(found).view(np.int64))], ["id", "size", "shingle"])
+
+
+def rare_buckets(texts: DataFrame, components: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Buckets (``key``, ``id``, ``component``, ``n``) of texts that share one of their rarest shingles.
+
+    ``components`` gives each id's component; buckets within one component are left out. Of a
+    set's shingles, ordered by how many texts hold them, all but the last ``percent`` and one more
+    count as its rarest: any two sets similar enough share one of them. A set of which less than
+    ``percent`` occurs in other texts has no bucket at all. Shingles held by the same texts make
+    one bucket.
+    """
+    each = texts.mapInArrow(_each_shingle, "id long, size long, shingle long")
+    shared = stored(each.groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1"), hint=True)
+    needed = F.ceil(F.col("size") * percent / 100)
+    known = each.join(shared, "shingle")
+    able = stored(known.groupBy("id", "size").agg(F.count("*").alias("known")).where(F.col("known") >= needed)
+                  .select("id", (F.col("known") - needed + 1).alias("rarest")), hint=True)
+    order = Window.partitionBy("id").orderBy("held_by", "shingle")
+    rare = stored(known.join(able, "id").withColumn("place", F.row_number().over(order)).where("place <= rarest")
+                  .join(components, "id").select("shingle", "id", "component"))
+    members = [F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"), F.bit_xor(F.xxhash64("id")).alias("all")]
+    buckets = (rare.groupBy("shingle").agg(*members, F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").groupBy("n", "first", "last", "all").agg(F.min("shingle").alias("shingle")).select("shingle", "n"))
+    return rare.join(buckets, "shingle").select(F.col("shingle").alias("key"), "id", "component", "n")
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets are similar enough."""
     for batch in batches:
@@ -174,7 +212,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band", "key"))
-    met = stored(placed.join(mixed, ["band", "key"]))
+    met = stored(placed.join(mixed, ["band", "key"]).select("band", "key", "id", "component", "n"))
+    crowded = stored(met.where(F.col("n") > BLOCK).select("id", "component").distinct(), hint=True)
+    if not crowded.isEmpty():
+        again = rare_buckets(texts.join(crowded, "id", "left_semi").dropDuplicates(["id"]), crowded, percent)
+        met = stored(met.where(F.col("n") <= BLOCK).unionByName(again.withColumn("band", F.lit(BY_SHINGLE))))
     involved = stored(met.select("id").distinct(), hint=True)
     lowest = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"])
                     .mapInArrow(_lowest, "id long, lowest array<long>"))
@@ -185,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .groupBy("band", "key", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"))
               .agg(F.collect_list(F.struct("id", "component", "side", "bands", "lowest")).alias("members"))
               .select("band", "lo", "hi", "members"))
-    rest = stored(blocks.mapInArrow(partial(_pairs_in_blocks, percent=percent), "a long, b long"))
+    rest = stored(blocks.mapInArrow(partial(_pairs_in_blocks, percent=percent), "a long, b long").distinct())
     stars = component.select(F.col("id").alias("a"), F.col("component").alias("b"))
     component = connected_components(stars.union(_links(rest, texts, percent)))
 
