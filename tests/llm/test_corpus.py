@@ -113,9 +113,12 @@ def test_a_late_passage_of_a_long_text_is_found(spark):
     assert sum((r["score"] >= toxicity.THRESHOLD) == truth[r["id"]] for r in scores) >= 0.97 * len(rows)
 
 
-@pytest.mark.parametrize("block", [near_dedup.BLOCK, 3])  # with the small one, most buckets are divided by shingles
-def test_near_copies(spark, texts, monkeypatch, block):
-    monkeypatch.setattr(near_dedup, "BLOCK", block)
+@pytest.mark.parametrize("way", ["small buckets", "blocks", "rare shingles"])
+def test_near_copies(spark, texts, monkeypatch, way):
+    if way != "small buckets":
+        monkeypatch.setattr(near_dedup, "BLOCK", 3)
+        by_band = int(way == "rare shingles")  # the way with fewer copies is taken
+        monkeypatch.setattr(near_dedup, "copies", lambda members: by_band if "band" in members.columns else 1 - by_band)
     sets = []
     for text in texts:
         words = split(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

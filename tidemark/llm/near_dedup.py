@@ -7,7 +7,9 @@ members of a bucket that are still in different components are compared with eac
 
 Documents that share a template fill large buckets without being near duplicates. Members of such
 buckets meet again by their rarest shingles instead: two sets that are similar enough always share
-one of these, while sets that have only the template in common do not.
+one of these, while sets that have only the template in common do not. In a large group of edited
+copies many texts hold each rare shingle, so there whole buckets are compared, in blocks. Both ways
+find every pair; the one that copies fewer rows is taken.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ BANDS, ROWS = 32, 4
 SLACK = 4.5
 HUB_BANDS = 3  # buckets of a class in which another must be the smallest to be compared first
 LOWEST = 1024  # smallest shingle hashes that refine the comparison inside a block
-BLOCK = 256  # members of a bucket compared at once; larger buckets are divided by rare shingles
+BLOCK = 256  # members of a bucket compared at once; larger buckets may be divided by rare shingles
 BY_SHINGLE = -1  # stands for the band where members meet by a rare shingle
 
 _random = np.random.default_rng(7)
@@ -163,6 +165,11 @@ def rare_buckets(texts: DataFrame, components: DataFrame, percent: int = PERCENT
     return rare.join(buckets, "shingle").select(F.col("shingle").alias("key"), "id", "component", "n")
 
 
+def copies(members: DataFrame) -> int:
+    """Rows that the members of these buckets become when every block of a bucket meets every other."""
+    return members.agg(F.sum(F.ceil(F.col("n") / BLOCK))).first()[0] or 0
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets are similar enough."""
     for batch in batches:
@@ -215,8 +222,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = stored(placed.join(mixed, ["band", "key"]).select("band", "key", "id", "component", "n"))
     crowded = stored(met.where(F.col("n") > BLOCK).select("id", "component").distinct(), hint=True)
     if not crowded.isEmpty():
-        again = rare_buckets(texts.join(crowded, "id", "left_semi").dropDuplicates(["id"]), crowded, percent)
-        met = stored(met.where(F.col("n") <= BLOCK).unionByName(again.withColumn("band", F.lit(BY_SHINGLE))))
+        again = stored(rare_buckets(texts.join(crowded, "id", "left_semi").dropDuplicates(["id"]), crowded, percent))
+        if copies(again) < copies(met.where(F.col("n") > BLOCK)):
+            met = stored(met.where(F.col("n") <= BLOCK).unionByName(again.withColumn("band", F.lit(BY_SHINGLE))))
     involved = stored(met.select("id").distinct(), hint=True)
     lowest = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"])
                     .mapInArrow(_lowest, "id long, lowest array<long>"))
