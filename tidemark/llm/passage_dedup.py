@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm import words
-from tidemark.llm.tables import documents, small_batches, stored
+from tidemark.llm.tables import documents, join_spread, small_batches, stored
 from tidemark.session import read_input
 
 WINDOW_WORDS = 50
@@ -60,7 +60,7 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Hash of each single window of the runs listed with each text."""
+    """Anchor and hash of each single window of the runs listed with each text."""
     for batch in batches:
         ids, runs = batch["id"].to_numpy(), batch["runs"]
         for row, offsets, data in words.blocks(batch["text"]):
@@ -68,12 +68,12 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             rolling = words.Rolling(found.hashes())
             part = runs.slice(row, len(offsets) - 1)
             owner = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy())
-            start, count = (part.flatten().field(c).to_numpy() for c in ("start", "n"))
+            start, count, anchor = (part.flatten().field(c).to_numpy() for c in ("start", "n", "anchor"))
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             owner, start = np.repeat(owner, count), np.repeat(start, count) + step
             at = start + found.first[owner]
-            yield pa.record_batch([pa.array(ids[row + owner]), pa.array(start),
-                                   pa.array(rolling.spans(at, at + window).view(np.int64))], ["id", "start", "hash"])
+            yield pa.record_batch([pa.array(ids[row + owner]), pa.array(start), pa.array(np.repeat(anchor, count)),
+                                   pa.array(rolling.spans(at, at + window).view(np.int64))], ["id", "start", "anchor", "hash"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -86,17 +86,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = documents(docs, id_col, text_col)
     runs = stored(texts.mapInArrow(partial(_runs, window=window), "id long, start long, n long, anchor long, key long"))
     shared = (runs.groupBy("anchor").agg((F.min("key") < F.max("key")).alias("mixed"), F.min("id").alias("low"),
-                                         F.max("id").alias("high")).where("low < high").select("anchor", "mixed"))
-    runs = stored(runs.join(shared, "anchor"))
-    owners = runs.groupBy("anchor", "key").agg(F.min("id").alias("owner"))
-    runs = stored(runs.join(owners, ["anchor", "key"]).select("id", "start", "n", "mixed", "owner"))
+                                         F.max("id").alias("high"), F.count("*").alias("rows"))
+              .where("low < high").select("anchor", "mixed", "rows"))
+    runs = stored(join_spread(runs, shared, ["anchor"]))
+    owners = runs.groupBy("anchor", "key").agg(F.min("id").alias("owner"), F.count("*").alias("rows"))
+    runs = stored(join_spread(runs, owners, ["anchor", "key"]).select("id", "start", "n", "anchor", "mixed", "owner"))
 
     single = (runs.where("mixed AND id = owner").groupBy("id")
-              .agg(F.collect_set(F.struct("start", "n")).alias("runs")))
+              .agg(F.collect_set(F.struct("start", "n", "anchor")).alias("runs")))
     windows = stored(texts.join(stored(single, hint=True), "id").select("id", "text", "runs")
-                     .mapInArrow(partial(_windows, window=window), "id long, start long, hash long"))
-    first = windows.groupBy("hash").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    found = (windows.join(first, "hash").where("id > owner").select("id", "start", (F.col("start") + window).alias("stop"))
+                     .mapInArrow(partial(_windows, window=window), "id long, start long, anchor long, hash long"))
+    # Equal windows have equal anchors: with both hashes, different windows practically never match.
+    first = (windows.groupBy("anchor", "hash").agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("*").alias("rows"))
+             .where("owner < last").drop("last"))
+    found = (join_spread(windows, first, ["anchor", "hash"]).where("id > owner")
+             .select("id", "start", (F.col("start") + window).alias("stop"))
              .union(runs.where("id > owner").select("id", "start", F.col("start") + F.col("n") + window - 1)))
 
     order = Window.partitionBy("id").orderBy("start", "stop")

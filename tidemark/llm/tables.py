@@ -13,6 +13,8 @@ from tidemark.session import tables_dir
 
 # Largest stored table, in bytes on disk, that a join may broadcast; larger ones are shuffled.
 BROADCAST_BYTES = 8 << 20
+# A key is common when it holds more than one in this many rows, so there are fewer common keys than this.
+COMMON_SHARE = 10_000
 
 
 def stored(df: DataFrame, hint: bool = False) -> DataFrame:
@@ -28,6 +30,19 @@ def stored(df: DataFrame, hint: bool = False) -> DataFrame:
     return F.broadcast(table) if hint and _bytes(spark, path) <= BROADCAST_BYTES else table
 
 
+def join_spread(table: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of a stored table with one row of ``facts`` per key, without a task that gets all rows of a common key.
+
+    ``facts`` counts the table's rows of each key in its column ``rows``, which the result leaves
+    out. Facts on common keys are broadcast, at most ``COMMON_SHARE`` rows; the others are shuffled.
+    """
+    facts = stored(facts)
+    common = F.col("rows") * COMMON_SHARE > table.count()
+    broadcast = F.broadcast(facts.where(common).drop("rows"))
+    return (table.join(broadcast, keys)
+            .unionByName(table.join(broadcast, keys, "left_anti").join(facts.where(~common).drop("rows"), keys)))
+
+
 def _bytes(spark, path: str) -> int:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
