@@ -245,6 +245,82 @@ def test_personal_data(spark):
     assert (chance[[0, 2]] > 0.9).all() and (chance[[1, 3]] < 0.1).all()
 
 
+def test_surroundings_overrule_close_votes(spark):
+    """Made-up sentences: the labelers know no name here but those after "Mr"; a verb follows people, another word places."""
+    draw = random.Random(6)
+    syllables = ["Bal", "Dor", "Fen", "Gim", "Hul", "Kor", "Lum", "Nar", "Pel", "Rud", "Sol", "Tam", "Vek", "Zor"]
+
+    def pair():
+        return " ".join(draw.choice(syllables) + draw.choice(syllables).lower() for _ in range(2))
+
+    known = [f"then Mr {name} {pair().split()[0]} smiled warmly" for name in sorted(personal.GIVEN_NAMES) * 6]
+    places = [f"trains to {pair()} station closed" for _ in range(400)]
+    people = [f"later {draw.choice(sorted(personal.GIVEN_NAMES))} {pair().split()[0]} smiled warmly" for _ in range(60)]
+    texts = known + places + people
+    found = {r["id"] for r in personal.find_personal_data(made(spark, texts)).where("size(spans) > 0").collect()}
+    assert len([i for i in found if i < len(known)]) >= 0.95 * len(known)
+    assert not [i for i in found if len(known) <= i < len(known) + len(places)]
+    assert len([i for i in found if i >= len(known) + len(places)]) >= 0.9 * len(people)
+
+
+def test_weights_of_surroundings():
+    near = [[3], [3, 9], [5], [5, 9], []] * 40
+    chance = np.array([0.95, 0.95, 0.05, 0.05, 0.5] * 40)
+    weights = personal.context_weights(near, np.ones(len(near), int), chance)
+    assert weights[3] > 1 and weights[5] < -1 and abs(weights[9]) < 0.2 and not weights[[0, 1, 2]].any()
+
+
+def plain_spans(text, forms):
+    """``kind:start:stop`` of every match that passes its kind's check, by start and then kind."""
+    found = [(m.start(), rank, m.end(), kind) for rank, (kind, (form, passes)) in enumerate(forms.items())
+             for m in re.finditer(form, text) if passes(m)]
+    return [f"{kind}:{start}:{stop}" for start, _, stop, kind in sorted(found)]
+
+
+def check_digits(match):
+    digits = [int(c) for c in match[0] if c.isdigit()]
+    doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+    return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+
+SECRET_FORMS = {
+    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+    "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 32)}
+PERSONAL_FORMS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m[0].split("."))) <= 255),
+    "card": (r"[0-9]([\x20-]?[0-9])+", check_digits),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= sum(c.isdigit() for c in m[0]) <= 15)}
+# Made-up secrets and contact data next to what only looks like them.
+NEAR_MISSES = [None, "", "token=token=abcdefgh password:secret=abcdefgh", "API_KEY : 'abc' apikey=\"12345678\"", "AKIAAKIA" + "B2" * 6,
+               "AKIA" + "B2" * 5, "x" + "0a" * 16 + "G" + "0a" * 15, "a@b a@b.c@d.e @x.y é.f@g.h..i", "1.2.3.4.5.6.7.8 300.1.1.1.1 001.02.3.255",
+               "4111-1111 1111--1111 4111 1111 1111 1111 5", "+1 (23) 4567890 +12 +1234567890123456 ++49 30 1234567", "😀 a@b.co 10.0.0.1"]
+
+
+@pytest.mark.parametrize(("job", "forms"), [(secrets.document_secrets, SECRET_FORMS), (personal.document_personal_data, PERSONAL_FORMS)])
+def test_strict_forms_of_whole_tables_against_plain_patterns(spark, tmp_path, job, forms):
+    given = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("doc_id", "text")
+    odd = spark.createDataFrame([(10**9 + i, t) for i, t in enumerate(NEAR_MISSES)], "doc_id long, text string")
+    given.union(odd).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {r["doc_id"]: r["text"] or "" for r in given.union(odd).collect()}
+    found = job(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(texts)
+    for r in found:
+        want = plain_spans(texts[r["doc_id"]], forms)
+        assert r["base_sha256"] == sha256(",".join(want).encode()).hexdigest(), (r["doc_id"], want, r["spans"])
+        assert [r[f"n_{kind}"] for kind in forms] == [sum(w.startswith(f"{kind}:") for w in want) for kind in forms]
+        assert set(want) <= set(r["spans"].split(","))
+
+
+def test_join_with_a_very_common_key(spark):
+    rows = tables.stored(spark.range(30000).selectExpr("id", "IF(id < 20000, 1, id) AS key"))
+    facts = rows.groupBy("key").agg(F.count("*").alias("rows"), F.max("id").alias("last")).where("key < 25000")
+    found = tables.join_spread(rows, facts, ["key"])
+    assert sorted(found.columns) == ["id", "key", "last"]
+    assert found.count() == 25000 and found.where("last = 19999").count() == 20000
+
+
 ODD_TEXTS = [None, "", " ", "  two  spaces ", "a\n\n\nb\t", "héllo wörld 中文 😀", "▁mark", "<s> <unk> <0x0A>", "it's 12345 o'clock",
              "a\xa0\x85b　c", "\x00\x1c", "ab" * 4000, "x <|endoftext|> y"]
 

@@ -3,8 +3,9 @@
 E-mail and network addresses, card and telephone numbers follow strict forms. Names and other
 numbers are only candidates, on which several labelers vote: their form, a list of given names,
 words nearby, and certain finds nearby. Expectation-maximisation over all candidates of the corpus
-estimates how reliable each labeler is, and a logistic classifier trained on the resulting
-probabilities decides on each candidate.
+estimates how reliable each labeler is. A logistic classifier learns from the resulting
+probabilities which other words stand around personal data, words that no labeler reads. Both
+together decide on each candidate, so that its surroundings can overrule close votes.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,9 @@ OTHER_WORDS = re.compile(r"(?i)\b(?:page|figure|fig|table|version|isbn|issn|chap
 NEARBY, BEFORE = 60, 30  # characters
 LABELERS, VOTES = 4, 3  # a vote is 0 (none), 1 (personal) or 2 (other)
 ACCEPTED = 0.7
+WORD_BEFORE, WORD_AFTER = re.compile(r"[^\W\d_]+"), re.compile(r"\W{0,3}([^\W\d_]+)(?:\W{1,3}([^\W\d_]+))?")
+CONTEXT_BUCKETS = 512  # words around a candidate are told apart by a hash with this many values
+MAX_FIT_SPANS = 10_000  # candidates, drawn by hash, that the classifier of surroundings learns from
 
 
 def luhn(digits: str) -> bool:
@@ -112,6 +117,15 @@ def _best_names(names: list[tuple[int, int, int, list[int], bool]]) -> Iterator[
             yield start, stop, votes
 
 
+def surroundings(text: str, start: int, stop: int, kind: str) -> list[int]:
+    """Hashes of up to two words on either side of a span, without those that the labelers look for."""
+    after = WORD_AFTER.match(text, stop, stop + NEARBY)
+    near = [*enumerate(reversed(WORD_BEFORE.findall(text, max(0, start - BEFORE), start)[-2:])),
+            *enumerate(after.groups() if after else (), 2)]
+    return [crc32(f"{kind} {place} {word.lower()}".encode()) % CONTEXT_BUCKETS for place, word in near
+            if word and not PERSONAL_WORDS.fullmatch(word) and not OTHER_WORDS.fullmatch(word)]
+
+
 def candidates(text: str, strict: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str, int]]:
     """Possible names and numbers outside the strict spans, each with its labelers' votes as one number.
 
@@ -148,13 +162,14 @@ def candidates(text: str, strict: list[tuple[int, int, str]]) -> Iterator[tuple[
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("kind", pa.string()), ("votes", pa.int32())])
+    span = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("kind", pa.string()), ("votes", pa.int32()),
+                      ("near", pa.list_(pa.int32()))])
     for batch in small_batches(batches):
         out = []
         for value in batch["text"]:
             strict = strict_spans(text := value.as_py())
-            found = [(*s, None) for s in strict] + list(candidates(text, strict))
-            out.append([dict(zip(("start", "stop", "kind", "votes"), s, strict=True)) for s in found])
+            found = [(*s, None, None) for s in strict] + [(*c, surroundings(text, *c[:3])) for c in candidates(text, strict)]
+            out.append([dict(zip(span.names, s, strict=True)) for s in found])
         yield pa.record_batch([batch["id"], pa.array(out, pa.list_(span))], ["id", "spans"])
 
 
@@ -176,31 +191,45 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.n
     return chance
 
 
-def span_classifier(features: np.ndarray, chance: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Logistic regression on uncertain labels by Newton steps with a small ridge; returns its scores."""
-    weights = np.zeros(features.shape[1])
+def context_weights(near: list[list[int]], name: np.ndarray, chance: np.ndarray, rounds: int = 20) -> np.ndarray:
+    """What each hashed word nearby adds to the log-odds that a candidate is personal.
+
+    Logistic regression on uncertain labels by Newton steps. A ridge keeps words seen a few times
+    near 0; names and numbers have their own base rates, which are not part of the result.
+    """
+    features = np.zeros((len(near), CONTEXT_BUCKETS + 2))
+    features[np.repeat(np.arange(len(near)), [len(n) for n in near]), np.concatenate([[], *near]).astype(int)] = 1
+    features[:, -2], features[:, -1] = name, 1 - name
+    ridge = np.append(np.full(CONTEXT_BUCKETS, 5.0), [0.01, 0.01])
+    weights = np.zeros(len(ridge))
     for _ in range(rounds):
         score = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (counts * (chance - score)) - weights
-        bend = (features * (counts * score * (1 - score))[:, None]).T @ features + np.eye(len(weights))
+        slope = features.T @ (chance - score) - ridge * weights
+        bend = (features * (score * (1 - score))[:, None]).T @ features + np.diag(ridge)
         weights += np.linalg.solve(bend, slope)
-    return 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+    return weights[:CONTEXT_BUCKETS]
 
 
-def _accepted(scanned: DataFrame) -> list[int]:
-    """Vote patterns whose candidates count as personal; at most 2 * 3**4 patterns reach the driver."""
-    rows = (scanned.select(F.explode("spans.votes").alias("votes")).where("votes IS NOT NULL")
-            .groupBy("votes").count().orderBy("votes").collect())
+def _log_odds(scanned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of each vote pattern, and what each hashed word nearby adds.
+
+    At most 2 * 3**4 patterns with their counts and ``MAX_FIT_SPANS`` candidates reach the driver.
+    """
+    spans = scanned.select("id", F.explode("spans").alias("s")).select("id", "s.*").where("votes IS NOT NULL")
+    by_votes, by_word = np.zeros(2 * VOTES ** LABELERS), np.zeros(CONTEXT_BUCKETS)
+    rows = spans.groupBy("votes").count().orderBy("votes").collect()
     if not rows:
-        return []
+        return by_votes, by_word
     patterns, counts = np.array(rows, np.int64).T
     votes = patterns[:, None] // VOTES ** np.arange(LABELERS) % VOTES
     name = patterns // VOTES ** LABELERS
-    chance = np.empty(len(rows))
+    chance = np.empty(len(by_votes))
     for kind in np.unique(name):
-        chance[name == kind] = label_model(votes[name == kind], counts[name == kind])
-    features = np.column_stack([np.ones(len(rows)), name, *((votes == v) * 1.0 for v in (1, 2)), (votes == 1) * name[:, None]])
-    return patterns[span_classifier(features, chance, counts) >= ACCEPTED].tolist()
+        chance[patterns[name == kind]] = label_model(votes[name == kind], counts[name == kind])
+    by_votes[patterns] = np.log(chance[patterns] / (1 - chance[patterns]))
+    drawn = spans.orderBy(F.xxhash64("id", "start"), "id", "start").limit(MAX_FIT_SPANS).select("votes", "near").collect()
+    drawn_votes = np.array([r["votes"] for r in drawn])
+    return by_votes, context_weights([r["near"] for r in drawn], drawn_votes // VOTES ** LABELERS, chance[drawn_votes])
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,9 +240,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     scanned again.
     """
     scanned = stored(documents(docs, id_col, text_col).mapInArrow(
-        _scan, "id long, spans array<struct<start:long,stop:long,kind:string,votes:int>>"))
-    accepted = F.array(*map(F.lit, _accepted(scanned))).cast("array<int>")
-    kept = F.filter("spans", lambda s: s["votes"].isNull() | F.array_contains(accepted, s["votes"]))
+        _scan, "id long, spans array<struct<start:long,stop:long,kind:string,votes:int,near:array<int>>>"))
+    by_votes, by_word = (F.lit(values.tolist()) for values in _log_odds(scanned))
+
+    def personal(span: Column) -> Column:
+        return F.aggregate(span["near"], F.get(by_votes, span["votes"]), lambda total, word: total + F.get(by_word, word))
+
+    least = float(np.log(ACCEPTED / (1 - ACCEPTED)))
+    kept = F.filter("spans", lambda s: s["votes"].isNull() | (personal(s) >= least))
     return scanned.select("id", F.transform(kept, lambda s: F.struct(s["start"], s["stop"], s["kind"])).alias("spans"))
 
 
