@@ -152,13 +152,11 @@ def rare_buckets(texts: DataFrame, components: DataFrame, percent: int = PERCENT
     """
     each = texts.mapInArrow(_each_shingle, "id long, size long, shingle long")
     shared = stored(each.groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1"), hint=True)
-    needed = F.ceil(F.col("size") * percent / 100)
-    known = each.join(shared, "shingle")
-    able = stored(known.groupBy("id", "size").agg(F.count("*").alias("known")).where(F.col("known") >= needed)
-                  .select("id", (F.col("known") - needed + 1).alias("rarest")), hint=True)
-    order = Window.partitionBy("id").orderBy("held_by", "shingle")
-    rare = stored(known.join(able, "id").withColumn("place", F.row_number().over(order)).where("place <= rarest")
-                  .join(components, "id").select("shingle", "id", "component"))
+    needed = F.ceil(F.col("size") * percent / 100).cast("int")
+    known = (each.join(shared, "shingle").groupBy("id", "size").agg(F.collect_list(F.struct("held_by", "shingle")).alias("known"))
+             .where(F.size("known") >= needed))
+    rare = stored(known.select("id", F.slice(F.sort_array("known"), 1, F.size("known") - needed + 1)["shingle"].alias("rare"))
+                  .join(components, "id").select(F.explode("rare").alias("shingle"), "id", "component"))
     members = [F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"), F.bit_xor(F.xxhash64("id")).alias("all")]
     buckets = (rare.groupBy("shingle").agg(*members, F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low < high").groupBy("n", "first", "last", "all").agg(F.min("shingle").alias("shingle")).select("shingle", "n"))
