@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,13 @@ def test_training_batches(spark, small_dir):
     assert seen == len(found)
 
 
+def test_exported_batches_have_small_row_groups(spark, small_dir):
+    files = batches.export_training_batches(spark, small_dir.replace("sf0.001", "sf0.01")).inputFiles()
+    found = [pq.read_metadata(path.removeprefix("file://")) for path in files]
+    assert max(meta.num_rows for meta in found) > records.BATCH_RECORDS
+    assert all(meta.row_group(i).num_rows <= records.BATCH_RECORDS for meta in found for i in range(meta.num_row_groups))
+
+
 def test_positions_around_a_half_second(spark):
     rows = spark.createDataFrame([("a", 100, 0, 1.0), ("a", 700, 0, 4.0), ("a", 1600, 0, 9.0), ("a", 100, 5, 2.0)],
                                  "record_id string, t long, var_idx int, value double")

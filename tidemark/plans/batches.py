@@ -14,6 +14,8 @@ from tidemark.session import input_key, input_path, reuse_or_write, table_path
 
 N_PATCHES = int(records.HISTORY_HOURS // records.PATCH_HOURS)
 N_VARIABLES = len(RECORD_VARIABLES_SORTED)
+# Most records in a row group. Readers hold up to a whole row group of padded arrays at once.
+ROW_GROUP_RECORDS = records.BATCH_RECORDS
 
 
 def batch_members(samples: DataFrame, size: int = records.BATCH_RECORDS) -> DataFrame:
@@ -50,12 +52,14 @@ def training_batches(samples: DataFrame, size: int = records.BATCH_RECORDS) -> D
     """One row per record with its history as patches and its horizon as a sequence, padded to what its batch needs.
 
     Batches in which no record has any history are left out. Lengths are one small row per batch;
-    no list holds more than one record's own readings and its padding.
+    no list holds more than one record's own readings and its padding. Rows come sorted by split,
+    batch and record; they are padded after sorting, so only readings are shuffled.
     """
     rows = (batch_members(samples, size).join(history_cells(samples), "record_id", "left")
             .join(records.time_points(samples, "target"), "record_id"))
     lengths = rows.groupBy("split", "batch_id").agg(F.max("slots").alias("batch_slots"), F.max(F.size("pts")).alias("horizon"))
-    rows = rows.join(lengths.filter(F.col("batch_slots") > 0), ["split", "batch_id"])
+    rows = (rows.join(lengths.filter(F.col("batch_slots") > 0), ["split", "batch_id"])
+            .repartitionByRange("split", "batch_id").sortWithinPartitions("split", "batch_id", "record_id"))
     tt, vals, mask = records.right_padded(F.col("horizon"))
     zero = F.lit(0.0)
     return rows.select(
@@ -69,10 +73,9 @@ def export_training_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the batches sorted by split and number, and return them.
 
     Every batch lies in one file, next to its neighbours, so a reader that asks for one split and
-    batch number skips all other row groups.
+    batch number skips all other row groups. Row groups are as small as a batch: one record's arrays
+    can take megabytes once read.
     """
-    def build() -> DataFrame:
-        return (training_batches(records.physionet_samples(spark, base_dir))
-                .repartitionByRange("split", "batch_id").sortWithinPartitions("split", "batch_id", "record_id"))
-
-    return reuse_or_write(build, spark, table_path(spark, "training_batches", input_key(spark, input_path(base_dir, records.TABLE))))
+    return reuse_or_write(lambda: training_batches(records.physionet_samples(spark, base_dir)), spark,
+                          table_path(spark, "training_batches", input_key(spark, input_path(base_dir, records.TABLE))),
+                          **{"parquet.block.row.count.limit": ROW_GROUP_RECORDS})
