@@ -66,7 +66,7 @@ def merged_observations(df: DataFrame, entity_col: str, t_expr, pairs: list[tupl
     """Per (entity, time, variable): mean of the observed cells and the number of rows merged."""
     timed = df.withColumn("t", t_expr)
     cells = observed_cells(timed, [entity_col, "t"], pairs)
-    return merge_readings(cells, [entity_col, "t", "variable"], count_name="n_rows")
+    return merge_readings(cells, [entity_col, "t", "variable"], count_name="n_rows", n_rows=df.count() * len(pairs))
 
 
 def mask_violations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
