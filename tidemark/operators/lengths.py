@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.spread import spread
 
-def series_lengths(obs: DataFrame, series_cols: list[str], time_col: str, boundary: float) -> DataFrame:
+
+def series_lengths(obs: DataFrame, series_cols: list[str], time_col: str, boundary: float,
+                   n_rows: int | None = None) -> DataFrame:
     """Per series: distinct times before ``boundary`` (``history_len``) and from it on (``target_len``).
 
     Times are made distinct over (series, time), so a long series is spread over all tasks.
+    ``n_rows`` is about the number of observations, if known.
     """
     early = F.col(time_col) < boundary
-    return (obs.select(*series_cols, time_col).distinct().groupBy(*series_cols)
+    points = spread(obs.select(*series_cols, time_col), *series_cols, time_col, n_rows=n_rows)
+    return (points.distinct().groupBy(*series_cols)
             .agg(F.count(F.when(early, 1)).alias("history_len"), F.count(F.when(~early, 1)).alias("target_len")))
 
 

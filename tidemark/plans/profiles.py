@@ -90,15 +90,17 @@ def dataset_sequence_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     Lengths are distinct times before and after 24 hours (3 seconds in sensor chunks); they tell how
     much memory padded batches need. Series without observations count as 0.
     """
+    stays, admitted = records.observations(spark, base_dir), admissions.observations(spark, base_dir)
     sensors = activity.observations(spark, base_dir)
     ends = sensors.groupBy("record_id").agg(F.max("t").alias("end"))
     n_chunks = F.sum(extent_chunk_count(F.col("end"), activity.HISTORY_MS, activity.HORIZON_MS))
     sets = {
-        "physionet": (series_lengths(records.observations(spark, base_dir), ["record_id"], "t", records.HISTORY_HOURS),
+        "physionet": (series_lengths(stays, ["record_id"], "t", records.HISTORY_HOURS, stays.count()),
                       records.lines(spark, base_dir).agg(F.countDistinct("record_id").alias("n_series"))),
-        "mimic": (series_lengths(admissions.observations(spark, base_dir), ["hadm_id"], "t", admissions.HISTORY_HOURS),
+        "mimic": (series_lengths(admitted, ["hadm_id"], "t", admissions.HISTORY_HOURS, admitted.count()),
                   admissions.rows(spark, base_dir).agg(F.countDistinct("hadm_id").alias("n_series"))),
-        "activity": (series_lengths(activity.chunk_rows(sensors), ["chunk_id"], "t_local", activity.HISTORY_MS),
+        "activity": (series_lengths(activity.chunk_rows(sensors), ["chunk_id"], "t_local", activity.HISTORY_MS,
+                                    sensors.count() * (activity.HISTORY_MS // activity.HORIZON_MS + 1)),
                      ends.agg(F.coalesce(n_chunks, F.lit(0)).cast("long").alias("n_series"))),
     }
     lengths = [found.select(F.lit(name).alias("dataset"), "history_len", "target_len") for name, (found, _) in sets.items()]
