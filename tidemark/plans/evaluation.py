@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.vocab import RECORD_VARIABLES, SERIES_VARIABLES
 from tidemark.operators import metrics, scaling
+from tidemark.operators.spread import spread
 from tidemark.plans import records
 from tidemark.session import input_key, input_path, path_has_success, read_input, table_path
 
@@ -177,10 +178,11 @@ def weighted_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_forecast_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write forecasts as a headed CSV folder, one column per series variable; return what was written.
 
-    The pivot is given the variable list, so Spark needs no extra pass to discover it.
+    The pivot is given the variable list, so Spark needs no extra pass to discover it. Rows are
+    shuffled once, by the keys of the result.
     """
     keys = ["run_id", "record_id", "t", "draw"]
-    wide = (read_input(spark, base_dir, FORECASTS)
+    wide = (spread(read_input(spark, base_dir, FORECASTS), *keys)
             .groupBy(*keys).pivot("variable", SERIES_VARIABLES).agg(F.avg("yhat")))
     wide = wide.select(*keys, *SERIES_VARIABLES)
     path = table_path(spark, "forecast_export_csv", input_key(spark, input_path(base_dir, FORECASTS)))
