@@ -53,10 +53,15 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
-def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str) -> None:
-    """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``)."""
+def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str, keep: bool = True) -> None:
+    """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``).
+
+    ``keep`` holds each batch while ``on_batch`` runs, for batches that are written several times.
+    """
     def once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # each batch is written several times
+        if not keep:
+            return on_batch(batch, batch_id)
+        batch.persist()
         try:
             on_batch(batch, batch_id)
         finally:
