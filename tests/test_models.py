@@ -111,3 +111,10 @@ def test_risk_classifier_reports_its_figures_and_bounds_its_rows(spark, tmp_path
                           len(rows), most=300).collect()
     big = sum(r["_key"].startswith("200000|") for r in drawn)
     assert len(drawn) == 300 and 60 < big < 140  # a third of the rows, as in the table
+
+
+def test_rows_of_the_risk_network_carry_no_text_of_their_features(spark):
+    from tidemark.plans import risk
+
+    rows = spark.range(5).selectExpr("200000.0D + id AS icustayid", "1.0D AS charttime", "1 AS bloc", "array_repeat(rand(), 24) AS x", "0.0D AS label")
+    assert sorted(r["_key"] for r in risk.fit_rows(rows, 5).collect()) == [f"{200000 + i}|1.0|1|" for i in range(5)]
