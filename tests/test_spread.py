@@ -58,3 +58,9 @@ def test_forecast_table(spark, tmp_path):
                                 "0 AS draw").write.parquet(f"{tmp_path}/forecasts.parquet")
     table = evaluation.export_forecast_table(spark, str(tmp_path))
     assert len(table.inputFiles()) > 20 and table.filter("HR = 2").count() == 300
+
+
+def test_shared_timelines(spark):
+    readings = spark.range(300).selectExpr("id % 2 AS batch", "string(id % 6) AS record_id", "id AS t", "'HR' AS variable", "1.0 AS value")
+    found = records.shared_timelines(readings, "batch", ["HR"])
+    assert shuffle_tasks(found) == {30} and (found.count(), found.agg(F.sum("mask")).first()[0]) == (900, 300)
