@@ -64,3 +64,10 @@ def test_shared_timelines(spark):
     readings = spark.range(300).selectExpr("id % 2 AS batch", "string(id % 6) AS record_id", "id AS t", "'HR' AS variable", "1.0 AS value")
     found = records.shared_timelines(readings, "batch", ["HR"])
     assert shuffle_tasks(found) == {30} and (found.count(), found.agg(F.sum("mask")).first()[0]) == (900, 300)
+
+
+def test_time_points(spark):
+    samples = spark.range(300).selectExpr("string(id % 6) AS record_id", "id / 300 AS t_scaled", "'HR' AS variable", "1.0D AS value_scaled",
+                                          "IF(id < 150, 'history', 'target') AS role")
+    found = records.time_points(samples, "history")
+    assert 30 in shuffle_tasks(found) and [len(r["pts"]) for r in found.collect()] == [25] * 6
