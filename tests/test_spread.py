@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import spread
 from tidemark.operators.lengths import series_lengths
 from tidemark.operators.merge import merge_readings
-from tidemark.plans import evaluation, records
+from tidemark.plans import evaluation, records, variable_graph
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +71,12 @@ def test_time_points(spark):
                                           "IF(id < 150, 'history', 'target') AS role")
     found = records.time_points(samples, "history")
     assert 30 in shuffle_tasks(found) and [len(r["pts"]) for r in found.collect()] == [25] * 6
+
+
+
+def test_variable_graph(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1)
+    folder = chart_lines(spark, tmp_path)
+    n_test = records.physionet_samples(spark, folder).filter("split = 'test'").select("record_id").distinct().count()
+    graph = variable_graph.variable_graph(spark, folder)
+    assert shuffle_tasks(graph) == {10 * n_test} and graph.count() == n_test * 3 * 41 * 41
