@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import spread
 from tidemark.operators.lengths import series_lengths
 from tidemark.operators.merge import merge_readings
-from tidemark.plans import evaluation, records, variable_graph
+from tidemark.plans import embeddings, evaluation, records, variable_graph
 
 
 @pytest.fixture(autouse=True)
@@ -80,3 +80,12 @@ def test_variable_graph(spark, tmp_path, monkeypatch):
     n_test = records.physionet_samples(spark, folder).filter("split = 'test'").select("record_id").distinct().count()
     graph = variable_graph.variable_graph(spark, folder)
     assert shuffle_tasks(graph) == {10 * n_test} and graph.count() == n_test * 3 * 41 * 41
+
+
+
+def test_patch_vectors(spark, tmp_path):
+    folder = chart_lines(spark, tmp_path)
+    n_test = records.physionet_samples(spark, folder).filter("split = 'test'").select("record_id").distinct().count()
+    vectors = embeddings.embed_patches(spark, folder)
+    assert shuffle_tasks(vectors) == {-(-max(200, n_test * 123) // 10)}
+    assert (vectors.count(), vectors.agg(F.sum("n_obs")).first()[0]) == (n_test * 123, n_test * 10)
