@@ -89,3 +89,9 @@ def test_patch_vectors(spark, tmp_path):
     vectors = embeddings.embed_patches(spark, folder)
     assert shuffle_tasks(vectors) == {-(-max(200, n_test * 123) // 10)}
     assert (vectors.count(), vectors.agg(F.sum("n_obs")).first()[0]) == (n_test * 123, n_test * 10)
+
+
+
+def test_series_features(spark, tmp_path):
+    features = embeddings.series_features(records.physionet_samples(spark, chart_lines(spark, tmp_path)))
+    assert shuffle_tasks(features) == {20} and features.count() == 20 * 41
