@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import spread
 from tidemark.operators.lengths import series_lengths
 from tidemark.operators.merge import merge_readings
-from tidemark.plans import embeddings, evaluation, records, variable_graph
+from tidemark.plans import embeddings, evaluation, linear_forecast, records, variable_graph
 
 
 @pytest.fixture(autouse=True)
@@ -95,3 +95,9 @@ def test_patch_vectors(spark, tmp_path):
 def test_series_features(spark, tmp_path):
     features = embeddings.series_features(records.physionet_samples(spark, chart_lines(spark, tmp_path)))
     assert shuffle_tasks(features) == {20} and features.count() == 20 * 41
+
+
+
+def test_forecast_rows(spark, tmp_path):
+    samples = records.physionet_samples(spark, chart_lines(spark, tmp_path))
+    assert shuffle_tasks(linear_forecast.forecast_rows(samples)) == {20}

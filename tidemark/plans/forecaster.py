@@ -21,7 +21,7 @@ from tidemark.models.store import read_record, write_record
 from tidemark.operators import metrics
 from tidemark.operators.windows import linear_grid
 from tidemark.plans import records
-from tidemark.plans.linear_forecast import INPUTS, forecast_rows, history_summary, usual_values, with_inputs
+from tidemark.plans.linear_forecast import INPUTS, forecast_rows, usual_values, with_history, with_inputs
 from tidemark.session import input_key, input_path, latest_version, reuse_or_write, table_path
 
 MAX_EPOCHS, PATIENCE = 30, 5
@@ -161,7 +161,7 @@ def scored_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every validation and test target with the saved model's forecast ``yhat``."""
     samples, model = records.physionet_samples(spark, base_dir), saved_forecaster(spark, base_dir)
     targets = samples.filter((F.col("role") == "target") & F.col("split").isin("val", "test"))
-    rows = (targets.join(history_summary(samples), ["record_id", "variable"], "left")
+    rows = (with_history(targets, samples)
             .join(F.broadcast(model.select("variable", "weights", "usual")), "variable"))
     return with_inputs(rows).select("record_id", "split", "variable", "t", F.col("value_scaled").alias("y"), forecast().alias("yhat"))
 
@@ -190,8 +190,8 @@ def forecast_at_query_times(spark: SparkSession, base_dir: str, hours: tuple[flo
     samples = samples.filter(F.col("split") == "test")
     time_max = F.broadcast(model.agg(F.max("time_max").alias("span")))
     cells = (samples.select("record_id").distinct()
-             .select("record_id", F.explode(F.array(*[F.lit(v) for v in RECORD_VARIABLES])).alias("variable"))
-             .join(history_summary(samples), ["record_id", "variable"], "left")
+             .select("record_id", F.explode(F.array(*[F.lit(v) for v in RECORD_VARIABLES])).alias("variable")))
+    cells = (with_history(cells, samples)
              .join(F.broadcast(model.select("variable", "weights", "usual")), "variable").crossJoin(time_max))
     points = cells.withColumn("t", F.explode(linear_grid(*hours, n_times)))
     span = F.when(F.col("span") > 0, F.col("span")).otherwise(1e-8)
