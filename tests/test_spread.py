@@ -101,3 +101,13 @@ def test_series_features(spark, tmp_path):
 def test_forecast_rows(spark, tmp_path):
     samples = records.physionet_samples(spark, chart_lines(spark, tmp_path))
     assert shuffle_tasks(linear_forecast.forecast_rows(samples)) == {20}
+
+
+
+def test_padding_is_copied(spark):
+    samples = spark.createDataFrame([("a", 0.1, "HR", 1.0, "history"), ("a", 0.2, "HR", 2.0, "history"), ("b", 0.3, "HR", 3.0, "history"),
+                                     ("c", 0.9, "HR", 4.0, "target")], "record_id string, t_scaled double, variable string, value_scaled double, role string")
+    padded = records.padded_sequences(samples, "history")
+    found = {r["record_id"]: (r["n_tp"], r["tt"], [sum(v) for v in r["vals"]], [sum(m) for m in r["mask"]]) for r in padded.collect()}
+    assert found == {"a": (2, [0.1, 0.2], [1.0, 2.0], [1, 1]), "b": (1, [0.3, 0.0], [3.0, 0.0], [1, 0]), "c": (0, [0.0, 0.0], [0.0, 0.0], [0, 0])}
+    assert "slice(no_vals" in padded._jdf.queryExecution().optimizedPlan().toString()
