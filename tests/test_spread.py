@@ -64,6 +64,7 @@ def test_shared_timelines(spark):
     readings = spark.range(300).selectExpr("id % 2 AS batch", "string(id % 6) AS record_id", "id AS t", "'HR' AS variable", "1.0 AS value")
     found = records.shared_timelines(readings, "batch", ["HR"])
     assert shuffle_tasks(found) == {30} and (found.count(), found.agg(F.sum("mask")).first()[0]) == (900, 300)
+    assert len(re.findall(r"REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())) == 2  # timelines and readings
 
 
 def test_time_points(spark):
@@ -111,3 +112,12 @@ def test_padding_is_copied(spark):
     found = {r["record_id"]: (r["n_tp"], r["tt"], [sum(v) for v in r["vals"]], [sum(m) for m in r["mask"]]) for r in padded.collect()}
     assert found == {"a": (2, [0.1, 0.2], [1.0, 2.0], [1, 1]), "b": (1, [0.3, 0.0], [3.0, 0.0], [1, 0]), "c": (0, [0.0, 0.0], [0.0, 0.0], [0, 0])}
     assert "slice(no_vals" in padded._jdf.queryExecution().optimizedPlan().toString()
+
+
+
+def test_batch_members(spark, tmp_path):
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    aligned = records.align_batch_timelines(spark, chart_lines(spark, tmp_path))
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(record_id#\d+, 20\), REPARTITION_BY_NUM", plan) and aligned.agg(F.sum("mask")).first()[0] == 200
